@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plugwatch.functions.timestamps import utc_date
 from plugwatch.schemas import ENERGY_KEY, MINUTE_ENERGY
@@ -37,7 +38,7 @@ def write_energy(minutes: DataFrame, table_path: str) -> None:
 
 
 def read_energy(spark: SparkSession, table_path: str) -> DataFrame:
-    schema = MINUTE_ENERGY.add(ENERGY_PARTITION, "date")
+    schema = T.StructType(list(MINUTE_ENERGY.fields) + [T.StructField(ENERGY_PARTITION, T.DateType())])
     return spark.read.schema(schema).parquet(table_path).drop(ENERGY_PARTITION)
 
 
