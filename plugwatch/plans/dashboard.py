@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plugwatch.operators import dashboard as db
 from plugwatch.operators.state_logs import parse_state_log_lines
+from plugwatch.plans import sql_views as _v
 from plugwatch.plans.readings import band_states
 from plugwatch.sources.tables import read_table
 
@@ -113,3 +114,95 @@ def device_current_status(spark, tables_dir, as_of=None) -> DataFrame:
     """Each plug's latest served state, flagged when OFF or DISCONNECTED."""
     rows = band_states(spark, tables_dir)
     return db.device_current_status(rows, _as_of(rows, as_of))
+
+
+# DuckDB statements of the same panels at the default as_of, used by the tests.
+_LOGS = _v.with_views(_v.LOG_ROWS_CTE, "panel_time AS (SELECT max(ts) AS as_of, min(ts) AS range_start FROM log_rows)")
+_PLUGS = _v.with_views(_v.DECODED_CTE, _v.REGISTRY_CTE, _v.ENRICHED_CTE, _v.BAND_STATES_CTE,
+                       "panel_time AS (SELECT max(ts) AS as_of, min(ts) AS range_start FROM band_states)")
+_RECENT = "ts BETWEEN (SELECT as_of FROM panel_time) - INTERVAL 12 SECOND AND (SELECT as_of FROM panel_time)"
+
+CURRENT_TOTAL_POWER_SQL = _LOGS + f"""
+SELECT (SELECT as_of FROM panel_time) AS as_of, CASE WHEN sum(power_w) <> 0 THEN sum(power_w) END AS total_power_w,
+       count(*) AS n_readings, 0.0 AS gauge_min, 3000.0 AS gauge_goal, 4500.0 AS gauge_max
+FROM log_rows WHERE {_RECENT}"""
+
+
+def _share_sql(rows: str) -> str:
+    return f""",
+by_name AS (SELECT zone_name, sum(power_w) AS power_w FROM ({rows}) WHERE zone_name IS NOT NULL GROUP BY zone_name),
+ranked AS (SELECT *, row_number() OVER (ORDER BY power_w DESC, zone_name ASC) AS rn FROM by_name),
+out AS (SELECT rn AS rank, zone_name, false AS is_other, power_w FROM ranked WHERE rn <= 10
+        UNION ALL SELECT 11, NULL, true, sum(power_w) FROM ranked WHERE rn > 10 HAVING count(*) > 0)
+SELECT rank::INTEGER AS rank, zone_name, is_other, power_w,
+       CASE WHEN sum(power_w) OVER () <> 0 THEN 100 * power_w / sum(power_w) OVER () END AS share_pct
+FROM out"""
+
+
+_LATEST_RECENT = f"""SELECT * FROM band_states WHERE {_RECENT}
+  QUALIFY row_number() OVER (PARTITION BY zone_id, device_id
+                             ORDER BY ts DESC, broker_partition DESC, record_offset DESC) = 1"""
+
+ZONE_POWER_SHARE_SQL = _LOGS + _share_sql(f"SELECT * FROM log_rows WHERE {_RECENT}")
+ZONE_POWER_SHARE_LATEST_SQL = _PLUGS + _share_sql(_LATEST_RECENT)
+
+
+def _zone_power_sql(current: str, candidates: str) -> str:
+    return f""",
+names AS (SELECT DISTINCT zone_name FROM ({candidates}) WHERE zone_name IS NOT NULL
+          AND ts BETWEEN (SELECT range_start FROM panel_time) AND (SELECT as_of FROM panel_time)),
+cur AS (SELECT zone_name, sum(power_w) AS p FROM ({current}) WHERE zone_name IS NOT NULL GROUP BY zone_name)
+SELECT row_number() OVER (ORDER BY coalesce(cur.p, 0.0) DESC, names.zone_name ASC)::INTEGER AS rank,
+       names.zone_name, coalesce(cur.p, 0.0) AS power_w
+FROM names LEFT JOIN cur USING (zone_name)
+QUALIFY rank <= 6"""
+
+
+CURRENT_ZONE_POWER_SQL = _LOGS + _zone_power_sql(f"SELECT * FROM log_rows WHERE {_RECENT}",
+                                                 "SELECT * FROM log_rows")
+CURRENT_ZONE_POWER_LATEST_SQL = _PLUGS + _zone_power_sql(_LATEST_RECENT, "SELECT * FROM band_states")
+
+IDLE_MEDIAN_POWER_SQL = _LOGS + """
+SELECT (SELECT as_of FROM panel_time) AS as_of, count(*) AS n_idle, median(power_w) AS median_power_w
+FROM log_rows WHERE state = 'Idle' AND power_w IS NOT NULL
+  AND ts BETWEEN (SELECT as_of FROM panel_time) - INTERVAL 1 HOUR AND (SELECT as_of FROM panel_time)"""
+
+IDLE_APPLIANCE_COUNT_SQL = _LOGS + f"""
+SELECT (SELECT as_of FROM panel_time) AS as_of, nullif(count(DISTINCT appliance), 0) AS idle_appliances
+FROM log_rows WHERE state = 'Idle' AND {_RECENT}"""
+
+ESSENTIAL_STATE_SHARE_SQL = _LOGS + f""",
+per_state AS (SELECT state, count(DISTINCT appliance) AS n_appliances FROM log_rows
+              WHERE role = 'essential' AND state IS NOT NULL AND state <> 'Idle' AND {_RECENT}
+              GROUP BY state),
+top AS (SELECT *, row_number() OVER (ORDER BY n_appliances DESC, state ASC) AS rank FROM per_state QUALIFY rank <= 5)
+SELECT rank::INTEGER AS rank, state, n_appliances,
+       CASE WHEN sum(n_appliances) OVER () <> 0 THEN 100.0 * n_appliances / sum(n_appliances) OVER () END AS share_pct
+FROM top"""
+
+ESSENTIAL_LAST_STATE_SQL = _LOGS + """,
+upto AS (SELECT * FROM log_rows WHERE ts <= (SELECT as_of FROM panel_time)),
+names AS (SELECT DISTINCT appliance FROM upto WHERE appliance IS NOT NULL ORDER BY appliance LIMIT 200)
+SELECT appliance, state, ts AS last_ts FROM upto
+WHERE role = 'essential' AND state IS NOT NULL AND appliance IN (SELECT appliance FROM names)
+QUALIFY row_number() OVER (PARTITION BY appliance ORDER BY ts DESC, state DESC) = 1"""
+
+CURRENT_TOTAL_POWER_LATEST_SQL = _PLUGS + f"""
+SELECT (SELECT as_of FROM panel_time) AS as_of, CASE WHEN sum(power_w) <> 0 THEN sum(power_w) END AS total_power_w,
+       count(*) AS n_plugs FROM ({_LATEST_RECENT})"""
+
+IDLE_DEVICE_COUNT_SQL = _PLUGS + f"""
+SELECT (SELECT as_of FROM panel_time) AS as_of, nullif(count(*), 0) AS idle_plugs
+FROM (SELECT DISTINCT zone_id, device_id FROM band_states WHERE state = 'Idle' AND {_RECENT})"""
+
+ESSENTIAL_DEVICE_LAST_STATE_SQL = _PLUGS + """
+SELECT zone_id, device_id, zone_name, appliance, state, ts AS last_ts FROM band_states
+WHERE role = 'essential' AND state IS NOT NULL AND ts <= (SELECT as_of FROM panel_time)
+QUALIFY row_number() OVER (PARTITION BY zone_id, device_id ORDER BY ts DESC, state DESC) = 1"""
+
+DEVICE_CURRENT_STATUS_SQL = _PLUGS + """
+SELECT zone_id, device_id, zone_name, appliance, role, ts AS last_ts, state AS last_state,
+       power_w AS last_power_w, coalesce(state IN ('OFF', 'DISCONNECTED'), false) AS flagged
+FROM band_states WHERE ts <= (SELECT as_of FROM panel_time)
+QUALIFY row_number() OVER (PARTITION BY zone_id, device_id
+                           ORDER BY ts DESC, broker_partition DESC, record_offset DESC) = 1"""

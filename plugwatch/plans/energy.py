@@ -15,6 +15,7 @@ from plugwatch.plans.readings import devices, rooms, valid
 from plugwatch.schemas import ENERGY_KEY
 from plugwatch.session import new_work_dir
 from plugwatch.sources.tables import read_table
+from plugwatch.plans import sql_views as _v
 
 
 def minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,3 +80,47 @@ def energy_backfill_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.write_energy(minutes(spark, tables_dir), table)
     store.upsert_energy(spark, table, replayed_minutes(spark, tables_dir))
     return store.read_energy(spark, table)
+
+
+# DuckDB statements of the same queries, used by the tests as an independent check.
+
+_MINUTES = _v.with_views(_v.DECODED_CTE, _v.REGISTRY_CTE, _v.minutes_cte())
+
+MINUTE_ENERGY_SQL = _MINUTES + "SELECT * FROM minutes"
+
+MINUTE_ENERGY_MIN_SAMPLES_SQL = _MINUTES + "SELECT * FROM minutes WHERE n_samples >= 5"
+
+# The streaming job over one micro-batch: minutes closed under the final watermark.
+CLOSED_MINUTES_SQL = _MINUTES + """
+SELECT * FROM minutes WHERE window_end <= (SELECT max(ts) FROM valid) - INTERVAL 1 MINUTE"""
+
+ROOM_HOURLY_ENERGY_SQL = _v.with_views(_v.DECODED_CTE, _v.REGISTRY_CTE, _v.minutes_cte(),
+                                       _v.HOUR_RANGE_CTE) + """,
+zones AS (SELECT DISTINCT i.zone_id, r.zone_name FROM in_range i JOIN rooms_loaded r ON i.zone_id = r.zone_id),
+sums AS (SELECT zone_id, hour_start, sum(energy_wh) AS energy_wh FROM in_range GROUP BY ALL)
+SELECT z.zone_id, z.zone_name, h.hour_start, s.energy_wh
+FROM zones z CROSS JOIN hours h LEFT JOIN sums s ON s.zone_id = z.zone_id AND s.hour_start = h.hour_start"""
+
+
+def _top_hourly_sql(keys: list[str], k: int) -> str:
+    cols = ", ".join(keys)
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in keys)
+    join = " AND ".join(f"s.{c} = t.{c}" for c in keys)
+    order = ", ".join(f"{c} ASC" for c in keys)
+    return _v.with_views(_v.DECODED_CTE, _v.REGISTRY_CTE, _v.minutes_cte(), _v.HOUR_RANGE_CTE) + f""",
+named AS (SELECT * FROM in_range WHERE {not_null}),
+top AS (SELECT {cols}, row_number() OVER (ORDER BY sum(energy_wh) DESC, {order}) AS rank
+        FROM named GROUP BY {cols} QUALIFY rank <= {k}),
+sums AS (SELECT {cols}, hour_start, sum(energy_wh) AS energy_wh FROM named GROUP BY ALL)
+SELECT {", ".join("t." + c for c in keys)}, t.rank::INTEGER AS rank, h.hour_start,
+       CASE WHEN s.energy_wh <> 0 THEN s.energy_wh END AS energy_wh
+FROM top t CROSS JOIN hours h LEFT JOIN sums s ON {join} AND s.hour_start = h.hour_start"""
+
+
+HOURLY_ZONE_ENERGY_SQL = _top_hourly_sql(["zone_name"], 6)
+HOURLY_APPLIANCE_ENERGY_SQL = _top_hourly_sql(["zone_name", "appliance"], 100)
+
+GATEWAY_GAP_ENERGY_SQL = _v.with_views(
+    _v.DECODED_CTE, _v.replayed_valid_cte(), _v.REGISTRY_CTE,
+    "all_valid AS (SELECT * FROM valid UNION ALL SELECT * FROM replayed_valid)",
+    _v.minutes_cte("all_valid")) + "SELECT * FROM minutes"

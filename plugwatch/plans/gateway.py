@@ -20,3 +20,15 @@ def gateway_replay_job(spark: SparkSession, tables_dir: str, topic_dir: str | No
 def gateway_skip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged gateway events counted by how the replay treats them."""
     return gw.skip_causes(read_table(spark, tables_dir, "gateway_events"))
+
+
+# DuckDB statement of the skip report, used by the tests as an independent check.
+GATEWAY_SKIPS_SQL = """
+SELECT cause, count(*) AS n_events FROM (
+  SELECT CASE WHEN http.method IS DISTINCT FROM 'POST' THEN 'not_post'
+              WHEN message IS NULL OR message = '' THEN 'empty_body'
+              WHEN coalesce(try(json_type(message)) = 'OBJECT', false) = false THEN 'not_json'
+              WHEN list_contains(json_keys(message), 'secr') THEN 'secret_removed'
+              ELSE 'ok' END AS cause
+  FROM gateway_events)
+GROUP BY cause"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plugwatch.functions.bands import band_state
 from plugwatch.operators import model as md
+from plugwatch.plans import sql_views as _v
 from plugwatch.plans.readings import enriched
 from plugwatch.session import new_work_dir
 from plugwatch.sources.tables import read_table
@@ -105,3 +106,32 @@ def model_reload_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.agg(F.sum(F.when(same, 1).otherwise(0)).cast("bigint").alias("n_same")) \
         .select(F.lit(n_rows).cast("bigint").alias("n_rows"), F.coalesce("n_same", F.lit(0)).alias("n_same")) \
         .withColumn("identical", F.col("n_same") == F.col("n_rows"))
+
+
+def training_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows whose stored state disagrees with the bands, or that are incomplete."""
+    rows = training_rows(spark, tables_dir)
+    label = F.when(F.col("appliance").isNotNull() & F.col("power_w").isNotNull(),
+                   band_state(F.col("appliance"), F.col("power_w")))
+    audited = rows.withColumn("band_state", label)
+    incomplete = F.col("appliance").isNull() | F.col("power_w").isNull() | F.col("state").isNull()
+    return audited.filter(incomplete | ~F.col("state").eqNullSafe(F.col("band_state")))
+
+
+# DuckDB statements of the same queries, used by the tests as an independent check.
+APPLIANCE_INDEX_SQL = """
+SELECT appliance, count(*) AS n_rows,
+       (row_number() OVER (ORDER BY count(*) DESC, appliance ASC) - 1)::INTEGER AS idx
+FROM training_rows WHERE appliance IS NOT NULL GROUP BY appliance"""
+
+LABEL_INDEX_SQL = """
+SELECT state, count(*) AS n_rows,
+       (row_number() OVER (ORDER BY count(*) DESC, state ASC) - 1)::INTEGER AS idx
+FROM training_rows WHERE state IS NOT NULL GROUP BY state"""
+
+TRAINING_LABEL_AUDIT_SQL = f"""
+SELECT appliance, power_w, state, band_state FROM (
+  SELECT *, CASE WHEN appliance IS NOT NULL AND power_w IS NOT NULL
+                 THEN {_v.band_state_sql('appliance', 'power_w')} END AS band_state
+  FROM training_rows)
+WHERE appliance IS NULL OR power_w IS NULL OR state IS NULL OR state IS DISTINCT FROM band_state"""

@@ -9,6 +9,7 @@ from plugwatch.operators import enrich as en
 from plugwatch.operators import readings as rd
 from plugwatch.operators import registry as rg
 from plugwatch.sources.tables import read_table
+from plugwatch.plans import sql_views as _v
 
 
 def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,3 +101,45 @@ def enrich_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def band_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched readings labelled from the fixed power bands."""
     return en.band_labels(enriched(spark, tables_dir))
+
+
+# DuckDB statements of the same queries, used by the tests as an independent check.
+
+DECODED_READINGS_SQL = _v.with_views(_v.DECODED_CTE) + """
+SELECT broker_partition, record_offset, broker_ts, ts, zone_id, device_id, value, power_w FROM decoded"""
+
+REJECTION_REASONS_SQL = _v.with_views(_v.DECODED_CTE) + """
+SELECT broker_partition, record_offset, reason FROM checked"""
+
+NUMERIC_VALUES_SQL = _v.with_views(_v.DECODED_CTE) + f"""
+SELECT broker_partition, record_offset, value FROM decoded
+WHERE regexp_matches(value, '{_v.NUMERIC_VALUE_PATTERN}')"""
+
+LOADED_DEVICES_SQL = _v.with_views(_v.REGISTRY_CTE) + "SELECT * FROM devices_loaded"
+
+LOADED_ROOMS_SQL = _v.with_views(_v.REGISTRY_CTE) + "SELECT * FROM rooms_loaded"
+
+REGISTRY_CONFLICTS_SQL = """
+SELECT 'rooms' AS registry, zone_id, NULL::VARCHAR AS device_id, sum(c) AS n_rows, count(*) AS n_distinct
+FROM (SELECT zone_id, zone_name, count(*) AS c FROM plug_rooms GROUP BY ALL) GROUP BY zone_id HAVING sum(c) > 1
+UNION ALL
+SELECT 'plugs', zone_id, device_id, sum(c), count(*)
+FROM (SELECT *, count(*) AS c FROM plug_devices GROUP BY ALL) GROUP BY zone_id, device_id HAVING sum(c) > 1"""
+
+UNREGISTERED_PLUGS_SQL = _v.with_views(_v.DECODED_CTE, _v.REGISTRY_CTE) + """
+SELECT v.zone_id, v.device_id, bool_or(r.zone_id IS NOT NULL) AS zone_known,
+       count(*) AS n_readings, min(v.ts) AS first_ts, max(v.ts) AS last_ts
+FROM valid v
+LEFT JOIN rooms_loaded r ON v.zone_id = r.zone_id
+WHERE NOT EXISTS (SELECT 1 FROM devices_loaded d WHERE d.zone_id = v.zone_id AND d.device_id = v.device_id)
+GROUP BY v.zone_id, v.device_id"""
+
+ENRICHED_READINGS_SQL = _v.with_views(_v.DECODED_CTE, _v.REGISTRY_CTE, _v.ENRICHED_CTE) + """
+SELECT * FROM enriched"""
+
+BAND_LABELS_SQL = _v.with_views(_v.DECODED_CTE, _v.REGISTRY_CTE, _v.ENRICHED_CTE) + f"""
+SELECT broker_partition, record_offset, appliance, power_w,
+       {_v.band_state_sql('appliance', 'power_w')} AS band_state FROM enriched"""
+
+BAND_STATES_SQL = _v.with_views(_v.DECODED_CTE, _v.REGISTRY_CTE, _v.ENRICHED_CTE,
+                                _v.BAND_STATES_CTE) + "SELECT * FROM band_states"

@@ -107,3 +107,91 @@ def registry_update_job(spark: SparkSession, tables_dir: str, snapshot_dir: str
     kept_devices = rg.remove_devices(kept_devices, deletable)
     rg.write_registry(kept_rooms, kept_devices, snapshot_dir or new_work_dir(spark, "registry"))
     return rg.registry_snapshot(kept_rooms, kept_devices)
+
+
+# DuckDB statements of the same queries, used by the tests as an independent check.
+_ADD_DEVICE = "SELECT * FROM registry_requests WHERE action = 'add_device'"
+_ROLES = ", ".join(f"'{r}'" for r in rg.ROLES)
+_CONNECTIONS = ", ".join(f"'{c}'" for c in rg.CONNECTIONS)
+_VALIDATED = f"""validated AS (
+  SELECT r.*, CASE
+    WHEN r.zone_id IS NULL OR r.zone_id NOT IN (SELECT zone_id FROM plug_rooms WHERE zone_id IS NOT NULL) THEN 'unknown_zone'
+    WHEN r.appliance IS NULL OR trim(r.appliance) = '' THEN 'no_appliance'
+    WHEN r.device_ip IS NULL OR trim(r.device_ip) = '' THEN 'no_address'
+    WHEN r.role IS NULL OR r.role NOT IN ({_ROLES}) THEN 'bad_role'
+    WHEN r.connection IS NULL OR r.connection NOT IN ({_CONNECTIONS}) THEN 'bad_connection' END AS reason
+  FROM ({_ADD_DEVICE}) r
+)"""
+
+VALIDATED_DEVICE_REQUESTS_SQL = "WITH " + _VALIDATED + """
+SELECT timezone('UTC', requested_at) AS requested_at, zone_id, appliance, device_ip,
+       reason IS NULL AS valid, reason FROM validated"""
+
+_ZONE_DUPES = """zone_checked AS (
+  SELECT r.*, CASE
+    WHEN r.zone_name IS NULL OR trim(r.zone_name) = '' THEN 'empty_name'
+    WHEN lower(r.zone_name) IN (SELECT lower(zone_name) FROM plug_rooms WHERE zone_name IS NOT NULL)
+      OR row_number() OVER (PARTITION BY lower(r.zone_name) ORDER BY r.requested_at, r.zone_name) > 1
+      THEN 'duplicate_name' END AS reason
+  FROM (SELECT * FROM registry_requests WHERE action = 'add_zone') r
+)"""
+
+ZONE_REQUEST_CHECKS_SQL = "WITH " + _ZONE_DUPES + """
+SELECT timezone('UTC', requested_at) AS requested_at, zone_name, reason IS NULL AS accepted, reason
+FROM zone_checked"""
+
+
+def _device_dupes(source: str) -> str:
+    return f"""device_checked AS (
+  SELECT r.*, CASE
+    WHEN r.appliance IS NOT NULL AND (
+      EXISTS (SELECT 1 FROM plug_devices d WHERE d.zone_id = r.zone_id AND lower(d.appliance) = lower(r.appliance))
+      OR row_number() OVER (PARTITION BY r.zone_id, lower(r.appliance)
+                            ORDER BY r.requested_at, r.appliance, r.device_ip) > 1)
+    THEN 'duplicate_name' END AS dup_reason
+  FROM ({source}) r
+)"""
+
+
+DEVICE_REQUEST_CHECKS_SQL = "WITH " + _device_dupes(_ADD_DEVICE) + """
+SELECT timezone('UTC', requested_at) AS requested_at, zone_id, appliance, dup_reason IS NULL AS accepted,
+       dup_reason AS reason FROM device_checked"""
+
+ASSIGNED_ZONE_IDS_SQL = "WITH " + _ZONE_DUPES + """
+SELECT ((SELECT coalesce(max(CAST(zone_id AS DECIMAL(38,0))), 0) FROM plug_rooms
+         WHERE regexp_matches(zone_id, '^[0-9]+$'))
+        + row_number() OVER (ORDER BY requested_at, zone_name))::DECIMAL(38,0)::VARCHAR AS zone_id,
+       timezone('UTC', requested_at) AS requested_at, zone_name
+FROM zone_checked WHERE reason IS NULL"""
+
+_ASSIGNED_DEVICES = ("WITH " + _VALIDATED + ",\n"
+                     + _device_dupes("SELECT * EXCLUDE (reason) FROM validated WHERE reason IS NULL") + """,
+tops AS (SELECT zone_id, max(CAST(device_id AS DECIMAL(38,0))) AS top FROM plug_devices
+         WHERE regexp_matches(device_id, '^[0-9]+$') GROUP BY zone_id),
+assigned AS (
+  SELECT c.zone_id, (coalesce(t.top, 0) + row_number() OVER (PARTITION BY c.zone_id
+            ORDER BY c.requested_at, c.appliance, c.device_ip))::DECIMAL(38,0)::VARCHAR AS device_id,
+         timezone('UTC', c.requested_at) AS requested_at, c.appliance, c.role, c.connection,
+         c.device_ip, c.device_name
+  FROM device_checked c LEFT JOIN tops t ON t.zone_id = c.zone_id WHERE c.dup_reason IS NULL
+)""")
+
+ASSIGNED_DEVICE_IDS_SQL = _ASSIGNED_DEVICES + "\nSELECT * FROM assigned"
+
+APPENDED_DEVICES_SQL = _ASSIGNED_DEVICES + """
+SELECT * FROM plug_devices
+UNION ALL SELECT zone_id, device_id, appliance, role, connection, device_ip, device_name FROM assigned"""
+
+REMAINING_AFTER_ZONE_DELETES_SQL = """
+WITH gone AS (SELECT DISTINCT zone_id FROM registry_requests WHERE action = 'delete_zone' AND zone_id IS NOT NULL)
+SELECT 'rooms' AS registry, zone_id, zone_name, NULL::VARCHAR AS device_id, NULL::VARCHAR AS appliance,
+       NULL::VARCHAR AS role, NULL::VARCHAR AS connection, NULL::VARCHAR AS device_ip, NULL::VARCHAR AS device_name
+FROM plug_rooms WHERE zone_id IS NULL OR zone_id NOT IN (SELECT zone_id FROM gone)
+UNION ALL
+SELECT 'plugs', zone_id, NULL, device_id, appliance, role, connection, device_ip, device_name
+FROM plug_devices WHERE zone_id IS NULL OR zone_id NOT IN (SELECT zone_id FROM gone)"""
+
+REMAINING_AFTER_DEVICE_DELETES_SQL = """
+SELECT * FROM plug_devices d WHERE NOT EXISTS (
+  SELECT 1 FROM registry_requests r WHERE r.action = 'delete_device'
+    AND r.zone_id = d.zone_id AND r.device_id = d.device_id)"""
