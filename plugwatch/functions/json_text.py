@@ -26,6 +26,11 @@ def member_text(json_text: Column, parsed: Column, key: str) -> Column:
 
     ``parsed`` is the member read by ``from_json`` under a string schema.
     """
+    # Integers keep their spelling in Spark's reader; only a text with a
+    # fraction or an exponent may have been re-spelled, so only such values
+    # look at the raw text.
+    maybe_respelled = parsed.contains(".") | parsed.contains("E") | parsed.contains("e")
     token = member_number_token(json_text, key)
     same_number = token.try_cast("double") == parsed.try_cast("double")
-    return F.when(parsed.isNotNull() & token.isNotNull() & same_number, token).otherwise(parsed)
+    use_token = maybe_respelled & token.isNotNull() & same_number
+    return F.when(F.coalesce(use_token, F.lit(False)), token).otherwise(parsed)

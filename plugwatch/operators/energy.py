@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from plugwatch.functions.power import ENERGY_FACTOR_PER_MINUTE, power_to_energy
 from plugwatch.functions.timestamps import as_utc, floor_time, ts_literal
-from plugwatch.operators.joins import sized_for_broadcast
 from plugwatch.operators.readings import drop_negative_power
 from plugwatch.operators.topk import rank_top
 
@@ -35,8 +34,8 @@ def minute_power(readings: DataFrame, window: str = "1 minute") -> DataFrame:
 def attach_energy_registry(minutes: DataFrame, devices: DataFrame, rooms: DataFrame,
                            factor: float = ENERGY_FACTOR_PER_MINUTE) -> DataFrame:
     """Bill watt-hours and add room name and appliance, null when unregistered."""
-    plugs = sized_for_broadcast(devices.select("zone_id", "device_id", "appliance"))
-    names = sized_for_broadcast(rooms.select("zone_id", "zone_name"))
+    plugs = devices.select("zone_id", "device_id", "appliance")
+    names = rooms.select("zone_id", "zone_name")
     return (minutes.join(plugs, ["zone_id", "device_id"], "left")
             .join(names, "zone_id", "left")
             .withColumn("energy_wh", power_to_energy(F.col("avg_power_w"), factor))
@@ -54,51 +53,56 @@ def require_min_samples(minutes: DataFrame, n: int = 5) -> DataFrame:
     return minutes.filter(F.col("n_samples") >= n)
 
 
-def default_hour_range(minutes: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
-    """From the hour of the earliest window_end to the hour after the latest."""
-    row = minutes.agg(F.min(floor_time(F.col("window_end"), HOUR)).alias("lo"),
-                      F.max(floor_time(F.col("window_end"), HOUR)).alias("hi")).first()
-    if row["lo"] is None:
-        return None
-    return as_utc(row["lo"]), as_utc(row["hi"]) + dt.timedelta(hours=1)
+def _in_range(minutes: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+    if start is not None:
+        minutes = minutes.filter(F.col("window_end") >= ts_literal(start))
+    if end is not None:
+        minutes = minutes.filter(F.col("window_end") < ts_literal(end))
+    return minutes
 
 
-def _hours_in_range(minutes: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Minute rows whose window_end lies in [start, end), with their hour."""
-    return (minutes.filter((F.col("window_end") >= ts_literal(start))
-                           & (F.col("window_end") < ts_literal(end)))
-            .withColumn("hour_start", floor_time(F.col("window_end"), HOUR)))
+def hourly_base(minutes: DataFrame, start: dt.datetime | None = None,
+                end: dt.datetime | None = None):
+    """Energy per (zone_id, zone_name, appliance, hour of window_end), and the hour range.
+
+    A minute belongs to the hour holding its window_end, so 20:59-21:00 counts
+    in the 21:00 hour.  The default range runs from the hour of the earliest
+    window_end to the hour after the latest.  The hourly table is far smaller
+    than the minutes; it is checkpointed, so the readings are decoded and
+    aggregated once even though the range is read from it before the panels
+    are built.  Returns None when there are no minutes.
+    """
+    rows = _in_range(minutes, start, end)
+    base = (rows.withColumn("hour_start", floor_time(F.col("window_end"), HOUR))
+            .groupBy("zone_id", "zone_name", "appliance", "hour_start")
+            .agg(F.sum("energy_wh").alias("energy_wh"))).checkpoint(eager=True)
+    if start is None or end is None:
+        row = base.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
+        if row["lo"] is None:
+            return None
+        start = start or as_utc(row["lo"])
+        end = end or as_utc(row["hi"]) + dt.timedelta(hours=1)
+    return base, as_utc(start), as_utc(end)
 
 
 def _hour_grid(keys: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Every key row repeated for every hour of [start, end)."""
+    """Every key row repeated for every hour of [start, end) (a generator, not a join)."""
     last = as_utc(end) - dt.timedelta(hours=1)
     hours = F.sequence(ts_literal(start), ts_literal(last), F.expr("INTERVAL 1 HOUR"))
     return keys.withColumn("hour_start", F.explode(hours))
 
 
-def _resolve_range(minutes: DataFrame, start, end):
-    if start is None or end is None:
-        default = default_hour_range(minutes)
-        if default is None:
-            return None
-        start = start or default[0]
-        end = end or default[1]
-    return as_utc(start), as_utc(end)
-
-
 def room_hourly_energy(minutes: DataFrame, rooms: DataFrame,
                        start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
-    """Watt-hours of each registered room in every hour of the range."""
-    bounds = _resolve_range(minutes, start, end)
+    """Watt-hours of each registered room in every hour of the range (null when none)."""
     schema = "zone_id string, zone_name string, hour_start timestamp, energy_wh double"
-    if bounds is None:
+    based = hourly_base(minutes, start, end)
+    if based is None:
         return minutes.sparkSession.createDataFrame([], schema)
-    start, end = bounds
-    hourly = (_hours_in_range(minutes, start, end).groupBy("zone_id", "hour_start")
-              .agg(F.sum("energy_wh").alias("energy_wh")))
-    present = hourly.select("zone_id").distinct().join(
-        sized_for_broadcast(rooms.select("zone_id", "zone_name")), "zone_id", "inner")
+    base, start, end = based
+    hourly = base.groupBy("zone_id", "hour_start").agg(F.sum("energy_wh").alias("energy_wh"))
+    present = base.select("zone_id").distinct().join(
+        rooms.select("zone_id", "zone_name"), "zone_id", "inner")
     return (_hour_grid(present, start, end)
             .join(hourly, ["zone_id", "hour_start"], "left")
             .select("zone_id", "zone_name", "hour_start", "energy_wh"))
@@ -110,17 +114,16 @@ def top_hourly_energy(minutes: DataFrame, keys: list[str], k: int,
 
     Rows with a null key are dropped; empty or zero hours show as null.
     """
-    bounds = _resolve_range(minutes, start, end)
     key_schema = ", ".join(f"{c} string" for c in keys)
     schema = f"{key_schema}, rank int, hour_start timestamp, energy_wh double"
-    if bounds is None:
+    based = hourly_base(minutes, start, end)
+    if based is None:
         return minutes.sparkSession.createDataFrame([], schema)
-    start, end = bounds
-    rows = _hours_in_range(minutes.dropna(subset=keys), start, end)
-    hourly = rows.groupBy(*keys, "hour_start").agg(F.sum("energy_wh").alias("energy_wh"))
+    base, start, end = based
+    hourly = base.dropna(subset=keys).groupBy(*keys, "hour_start") \
+        .agg(F.sum("energy_wh").alias("energy_wh"))
     totals = hourly.groupBy(*keys).agg(F.sum("energy_wh").alias("_total"))
     top = rank_top(totals, keys, "_total", k).drop("_total")
-    grid = _hour_grid(top, start, end)
-    return (grid.join(hourly, [*keys, "hour_start"], "left")
-            .select(*keys, "rank", "hour_start",
+    return (_hour_grid(top, start, end).join(hourly, [*keys, "hour_start"], "left")
+            .select(*keys, F.col("rank").cast("int"), "hour_start",
                     F.when(F.col("energy_wh") != 0, F.col("energy_wh")).alias("energy_wh")))

@@ -4,6 +4,8 @@ Readings join the plug registry on (zone_id, device_id) and the room
 registry on zone_id, both left joins on exact text, so an unregistered plug
 in a known room still gets the room name.  Registries are loaded with
 duplicate keys set aside, so the joins keep exactly one row per reading.
+Callers mark a registry for broadcast after checking its size
+(``joins.sized_for_broadcast``).
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from pyspark.sql import functions as F
 
 from plugwatch.functions.bands import OTHER, band_state
 from plugwatch.functions.states import resolve_state, served_power
-from plugwatch.operators.joins import sized_for_broadcast
 
 ENRICHED_COLUMNS = ["broker_partition", "record_offset", "ts", "zone_id", "device_id",
                     "zone_name", "appliance", "role", "power_w"]
@@ -21,8 +22,8 @@ ENRICHED_COLUMNS = ["broker_partition", "record_offset", "ts", "zone_id", "devic
 
 def attach_registry(readings: DataFrame, devices: DataFrame, rooms: DataFrame) -> DataFrame:
     """Left-join appliance, role and room name; no default applied."""
-    plugs = sized_for_broadcast(devices.select("zone_id", "device_id", "appliance", "role"))
-    names = sized_for_broadcast(rooms.select("zone_id", "zone_name"))
+    plugs = devices.select("zone_id", "device_id", "appliance", "role")
+    names = rooms.select("zone_id", "zone_name")
     return (readings.join(plugs, ["zone_id", "device_id"], "left")
             .join(names, "zone_id", "left"))
 

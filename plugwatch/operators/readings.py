@@ -21,19 +21,26 @@ READING_COLUMNS = ["broker_partition", "record_offset", "broker_ts", "ts",
 
 
 def decode_readings(records: DataFrame) -> DataFrame:
-    """One typed reading per broker record, repeated payloads included."""
+    """One typed reading per broker record, repeated payloads included.
+
+    The payload is parsed once per record.  The decoded fields leave through a
+    one-row generator, so later filters (such as the validity check) are
+    evaluated on the decoded columns instead of being pushed below the
+    decoding and parsing the payload again for every field they mention.
+    """
     text = F.col("payload").cast("string")
     parsed = records.select("broker_partition", "record_offset", "broker_ts",
                             text.alias("_text")) \
         .withColumn("_j", F.from_json("_text", READING_KEYS))
     value = member_text(F.col("_text"), F.col("_j.value"), "value")
-    return parsed.select(
-        "broker_partition", "record_offset", "broker_ts",
+    fields = F.struct(
+        F.col("broker_partition"), F.col("record_offset"), F.col("broker_ts"),
         parse_iso_instant(F.col("_j.timestamp")).alias("ts"),
         member_text(F.col("_text"), F.col("_j.zona"), "zona").alias("zone_id"),
         member_text(F.col("_text"), F.col("_j.prodotto_id"), "prodotto_id").alias("device_id"),
-        value.alias("value"),
-    ).withColumn("power_w", parse_power(F.col("value")))
+        value.alias("value"))
+    decoded = parsed.select(F.inline(F.array(fields)))
+    return decoded.withColumn("power_w", parse_power(F.col("value")))
 
 
 def rejection_reason() -> Column:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from plugwatch.operators import enrich as en
 from plugwatch.operators import readings as rd
 from plugwatch.operators import registry as rg
-from plugwatch.sources.tables import read_table
+from plugwatch.operators.joins import sized_for_broadcast
+from plugwatch.sources.tables import read_table, spread_over_cores
 from plugwatch.plans import sql_views as _v
 
 
 def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rd.decode_readings(read_table(spark, tables_dir, "plug_messages"))
+    records = read_table(spark, tables_dir, "plug_messages")
+    return rd.decode_readings(spread_over_cores(records))
 
 
 def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,11 +23,18 @@ def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def devices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rg.load_devices(read_table(spark, tables_dir, "plug_devices"))
+    """Loaded plug registry, marked for broadcast when the raw table is small.
+
+    The raw row count bounds the loaded count and comes from file metadata.
+    """
+    raw = read_table(spark, tables_dir, "plug_devices")
+    return sized_for_broadcast(rg.load_devices(raw), n_rows=raw.count())
 
 
 def rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rg.load_rooms(read_table(spark, tables_dir, "plug_rooms"))
+    """Loaded room registry, marked for broadcast when the raw table is small."""
+    raw = read_table(spark, tables_dir, "plug_rooms")
+    return sized_for_broadcast(rg.load_rooms(raw), n_rows=raw.count())
 
 
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,3 +14,16 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the project's tables; columns are pruned and filters pushed by Spark."""
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer input splits than cores.
+
+    A large table already arrives in many splits and is left alone; a table
+    stored in a few row groups is redistributed round-robin, so CPU-heavy
+    parsing does not run on a handful of cores.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
