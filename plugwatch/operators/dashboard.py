@@ -88,10 +88,45 @@ def latest_per_plug(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*PLUG_KEY).agg(latest).select(*PLUG_KEY, "_last.*")
 
 
-def current_total_power_latest(states: DataFrame, as_of: dt.datetime | None) -> DataFrame:
-    """Sum of each plug's latest reading in the last 12 s."""
-    kept = latest_per_plug(_recent(states, as_of).select(
-        *PLUG_KEY, "ts", "broker_partition", "record_offset", "power_w"))
+def plug_summary(states: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """One row per plug with what every per-plug panel needs, from one pass.
+
+    Over the rows at or before ``as_of`` (all rows when it is None): the
+    latest row by (ts, broker_partition, record_offset), the latest time the
+    plug was served Idle, and its latest essential row with a state (ties by
+    the greater state).  A plug's latest reading in the last 12 s is its
+    latest reading overall when that falls in the window, so the 12-second
+    panels need nothing else.  The summary has one row per plug and is
+    checkpointed, so the readings are read once however many panels use it.
+    """
+    rows = states if as_of is None else states.filter(not_after(F.col("ts"), as_of))
+    essential = (F.col("role") == F.lit("essential")) & F.col("state").isNotNull()
+    summary = rows.groupBy(*PLUG_KEY).agg(
+        F.max(F.struct("ts", "broker_partition", "record_offset", "zone_name", "appliance",
+                       "role", "state", "power_w")).alias("last"),
+        F.max(F.when(F.col("state") == F.lit("Idle"), F.col("ts"))).alias("last_idle_ts"),
+        F.max(F.when(essential, F.struct("ts", "state", "zone_name", "appliance"))).alias("essential"),
+        F.min("ts").alias("first_ts"))
+    return summary.checkpoint(eager=True)
+
+
+def summary_as_of(summary: DataFrame) -> dt.datetime | None:
+    """The default as_of: the latest reading time of any plug."""
+    value = summary.agg(F.max("last.ts")).first()[0]
+    return as_utc(value) if value is not None else None
+
+
+def _recent_latest(summary: DataFrame, as_of: dt.datetime | None) -> DataFrame:
+    """Each plug's latest reading when it lies in the last 12 s."""
+    latest = summary.select(*PLUG_KEY, "last.*")
+    if as_of is None:
+        return latest.limit(0)
+    return latest.filter(within(F.col("ts"), as_of, CURRENT_SECONDS))
+
+
+def current_total_power_latest(summary: DataFrame, as_of: dt.datetime | None) -> DataFrame:
+    """Sum of each plug's latest reading in the last 12 s (from ``plug_summary``)."""
+    kept = _recent_latest(summary, as_of)
     return kept.agg(_null_if_zero(F.sum("power_w")).alias("total_power_w"),
                     F.count(F.lit(1)).alias("n_plugs")) \
         .select(_as_of_col(as_of).alias("as_of"), "total_power_w", "n_plugs")
@@ -110,11 +145,9 @@ def zone_power_share(states: DataFrame, as_of: dt.datetime | None, k: int = 10)
     return _zone_share(_recent(states, as_of).select("zone_name", "power_w"), k)
 
 
-def zone_power_share_latest(states: DataFrame, as_of: dt.datetime | None, k: int = 10) -> DataFrame:
+def zone_power_share_latest(summary: DataFrame, as_of: dt.datetime | None, k: int = 10) -> DataFrame:
     """As zone_power_share, counting each plug's latest recent reading once."""
-    kept = latest_per_plug(_recent(states, as_of).select(
-        *PLUG_KEY, "ts", "broker_partition", "record_offset", "zone_name", "power_w"))
-    return _zone_share(kept, k)
+    return _zone_share(_recent_latest(summary, as_of).select("zone_name", "power_w"), k)
 
 
 def _top_zones(candidates: DataFrame, current: DataFrame, k: int) -> DataFrame:
@@ -138,17 +171,20 @@ def current_zone_power(states: DataFrame, as_of: dt.datetime | None,
     return _top_zones(candidates, current, k)
 
 
-def current_zone_power_latest(states: DataFrame, as_of: dt.datetime | None,
+def current_zone_power_latest(summary: DataFrame, as_of: dt.datetime | None,
                               range_start: dt.datetime | None = None, k: int = 6) -> DataFrame:
-    """As current_zone_power, counting each plug's latest recent reading once."""
+    """As current_zone_power, counting each plug's latest recent reading once.
+
+    A room name is a candidate when one of its plugs has a reading in
+    [range_start, as_of], that is, when the plug's latest reading up to
+    as_of is not before range_start.
+    """
+    plugs = summary.select(*PLUG_KEY, "last.*").filter(F.col("zone_name").isNotNull())
     if as_of is None:
-        return _top_zones(states.limit(0), states.limit(0), k)
-    start = range_start or least_ts(states)
-    candidates = states.filter(F.col("zone_name").isNotNull()
-                               & F.col("ts").between(ts_literal(start), ts_literal(as_of)))
-    kept = latest_per_plug(_recent(states, as_of).select(
-        *PLUG_KEY, "ts", "broker_partition", "record_offset", "zone_name", "power_w"))
-    return _top_zones(candidates, kept.filter(F.col("zone_name").isNotNull()), k)
+        return _top_zones(plugs.limit(0), plugs.limit(0), k)
+    candidates = plugs if range_start is None else plugs.filter(F.col("ts") >= ts_literal(range_start))
+    current = _recent_latest(summary, as_of).filter(F.col("zone_name").isNotNull())
+    return _top_zones(candidates, current, k)
 
 
 def _idle(states: DataFrame) -> DataFrame:
@@ -179,9 +215,12 @@ def idle_appliance_count(states: DataFrame, as_of: dt.datetime | None,
         .select(_as_of_col(as_of).alias("as_of"), "idle_appliances")
 
 
-def idle_device_count(states: DataFrame, as_of: dt.datetime | None) -> DataFrame:
+def idle_device_count(summary: DataFrame, as_of: dt.datetime | None) -> DataFrame:
     """Distinct plugs (by ids, a null id counting as a value) served Idle in the last 12 s."""
-    plugs = _recent(_idle(states), as_of).select(*PLUG_KEY).distinct()
+    if as_of is None:
+        plugs = summary.limit(0)
+    else:
+        plugs = summary.filter(within(F.col("last_idle_ts"), as_of, CURRENT_SECONDS))
     return plugs.agg(_null_if_zero(F.count(F.lit(1))).alias("idle_plugs")) \
         .select(_as_of_col(as_of).alias("as_of"), "idle_plugs")
 
@@ -209,23 +248,17 @@ def essential_last_state(states: DataFrame, as_of: dt.datetime | None, k: int =
         "appliance", F.col("_l.state").alias("state"), F.col("_l.ts").alias("last_ts"))
 
 
-def essential_device_last_state(states: DataFrame, as_of: dt.datetime | None) -> DataFrame:
-    """Latest non-null state of every essential plug, by its ids."""
-    rows = states.filter((F.col("role") == F.lit("essential")) & F.col("state").isNotNull())
-    if as_of is not None:
-        rows = rows.filter(not_after(F.col("ts"), as_of))
-    last = rows.groupBy(*PLUG_KEY).agg(
-        F.max(F.struct("ts", "state", "zone_name", "appliance")).alias("_l"))
-    return last.select(*PLUG_KEY, F.col("_l.zone_name").alias("zone_name"),
-                       F.col("_l.appliance").alias("appliance"), F.col("_l.state").alias("state"),
-                       F.col("_l.ts").alias("last_ts"))
+def essential_device_last_state(summary: DataFrame) -> DataFrame:
+    """Latest non-null state of every essential plug, by its ids (from ``plug_summary``)."""
+    return summary.filter(F.col("essential").isNotNull()).select(
+        *PLUG_KEY, F.col("essential.zone_name").alias("zone_name"),
+        F.col("essential.appliance").alias("appliance"), F.col("essential.state").alias("state"),
+        F.col("essential.ts").alias("last_ts"))
 
 
-def device_current_status(states: DataFrame, as_of: dt.datetime | None) -> DataFrame:
+def device_current_status(summary: DataFrame) -> DataFrame:
     """Each plug's latest served state, flagged when it is OFF or DISCONNECTED."""
-    rows = states if as_of is None else states.filter(not_after(F.col("ts"), as_of))
-    last = latest_per_plug(rows.select(*PLUG_KEY, "ts", "broker_partition", "record_offset",
-                                       "zone_name", "appliance", "role", "state", "power_w"))
+    last = summary.select(*PLUG_KEY, "last.*")
     return last.select(
         *PLUG_KEY, "zone_name", "appliance", "role", F.col("ts").alias("last_ts"),
         F.col("state").alias("last_state"), F.col("power_w").alias("last_power_w"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plugwatch.operators import dashboard as db
 from plugwatch.operators.state_logs import parse_state_log_lines
 from plugwatch.plans import sql_views as _v
-from plugwatch.plans.readings import band_states, valid
+from plugwatch.plans.readings import band_states
 from plugwatch.sources.tables import read_table
 
 
@@ -26,14 +26,10 @@ def _as_of(rows: DataFrame, as_of: dt.datetime | None) -> dt.datetime | None:
     return as_of if as_of is not None else db.latest_ts(rows)
 
 
-def _plug_rows(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None):
-    """Served band states, and the default as_of read from the valid readings.
-
-    Every valid reading gives one state row, so the latest reading time is
-    found without joining the registry.
-    """
-    rows = band_states(spark, tables_dir)
-    return rows, _as_of(valid(spark, tables_dir), as_of)
+def plug_summary(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None):
+    """Per-plug summary of the served band states, and the as_of it answers for."""
+    summary = db.plug_summary(band_states(spark, tables_dir), as_of)
+    return summary, (as_of if as_of is not None else db.summary_as_of(summary))
 
 
 def current_total_power(spark, tables_dir, as_of=None) -> DataFrame:
@@ -92,40 +88,38 @@ def essential_last_state(spark, tables_dir, as_of=None, k: int = 200) -> DataFra
 
 def current_total_power_latest(spark, tables_dir, as_of=None) -> DataFrame:
     """Current load counting each plug's latest recent reading once."""
-    rows, as_of = _plug_rows(spark, tables_dir, as_of)
-    return db.current_total_power_latest(rows, as_of)
+    summary, as_of = plug_summary(spark, tables_dir, as_of)
+    return db.current_total_power_latest(summary, as_of)
 
 
 def zone_power_share_latest(spark, tables_dir, as_of=None, k: int = 10) -> DataFrame:
     """Room shares of current power, each plug counted once."""
-    rows, as_of = _plug_rows(spark, tables_dir, as_of)
-    return db.zone_power_share_latest(rows, as_of, k)
+    summary, as_of = plug_summary(spark, tables_dir, as_of)
+    return db.zone_power_share_latest(summary, as_of, k)
 
 
 def current_zone_power_latest(spark, tables_dir, as_of=None, range_start=None, k: int = 6) -> DataFrame:
     """Room names drawing most, each plug's latest recent reading counted once."""
-    rows, as_of = _plug_rows(spark, tables_dir, as_of)
-    if range_start is None and as_of is not None:
-        range_start = db.least_ts(valid(spark, tables_dir))
-    return db.current_zone_power_latest(rows, as_of, range_start, k)
+    summary, as_of = plug_summary(spark, tables_dir, as_of)
+    return db.current_zone_power_latest(summary, as_of, range_start, k)
 
 
 def idle_device_count(spark, tables_dir, as_of=None) -> DataFrame:
     """Distinct plugs served Idle in the last 12 s."""
-    rows, as_of = _plug_rows(spark, tables_dir, as_of)
-    return db.idle_device_count(rows, as_of)
+    summary, as_of = plug_summary(spark, tables_dir, as_of)
+    return db.idle_device_count(summary, as_of)
 
 
 def essential_device_last_state(spark, tables_dir, as_of=None) -> DataFrame:
     """Latest state of every essential plug, by its ids."""
-    rows, as_of = _plug_rows(spark, tables_dir, as_of)
-    return db.essential_device_last_state(rows, as_of)
+    summary, _ = plug_summary(spark, tables_dir, as_of)
+    return db.essential_device_last_state(summary)
 
 
 def device_current_status(spark, tables_dir, as_of=None) -> DataFrame:
     """Each plug's latest served state, flagged when OFF or DISCONNECTED."""
-    rows, as_of = _plug_rows(spark, tables_dir, as_of)
-    return db.device_current_status(rows, as_of)
+    summary, _ = plug_summary(spark, tables_dir, as_of)
+    return db.device_current_status(summary)
 
 
 # DuckDB statements of the same panels at the default as_of, used by the tests.

@@ -60,7 +60,8 @@ def minute_energy_job(spark: SparkSession, tables_dir: str, work_dir: str | None
     work = work_dir or new_work_dir(spark, "minute-energy")
     query = energy_job.start_energy_job(
         _records_stream(spark, tables_dir), devices(spark, tables_dir), rooms(spark, tables_dir),
-        f"{work}/energy", f"{work}/checkpoint")
+        f"{work}/energy", f"{work}/checkpoint",
+        spread_to=spark.sparkContext.defaultParallelism)
     query.awaitTermination()
     return read_batch_table(spark, f"{work}/energy", MINUTE_ENERGY)
 
@@ -81,7 +82,8 @@ def late_reading_drops(spark: SparkSession, tables_dir: str, n_slices: int = 8,
     n_batches, state_rows = 0, 0
     for _ in replay_in_broker_order(records, source, n_slices):
         query = energy_job.start_energy_job(read_record_stream(spark, source), plugs, names,
-                                            table, checkpoint)
+                                            table, checkpoint,
+                                            spread_to=spark.sparkContext.defaultParallelism)
         query.awaitTermination()
         n_batches += sum(1 for p in query.recentProgress if p["numInputRows"] > 0)
         state_rows += energy_job.dropped_by_watermark(query)

@@ -22,8 +22,16 @@ LATENESS = "1 minute"
 WINDOW = "1 minute"
 
 
-def closed_minutes(records: DataFrame, lateness: str = LATENESS, window: str = WINDOW) -> DataFrame:
-    """Streaming per-plug minute means, emitted once the watermark passes the minute."""
+def closed_minutes(records: DataFrame, lateness: str = LATENESS, window: str = WINDOW,
+                   spread_to: int | None = None) -> DataFrame:
+    """Streaming per-plug minute means, emitted once the watermark passes the minute.
+
+    ``spread_to`` redistributes records round-robin before decoding, for
+    sources that deliver a micro-batch in fewer splits than there are cores
+    (a broker topic is better split with its own ``minPartitions`` option).
+    """
+    if spread_to:
+        records = records.repartition(spread_to)
     # The watermark follows every valid reading, negative ones included; the
     # power filter references ts so the optimizer keeps it above the watermark.
     readings = valid_readings(decode_readings(records)).withWatermark("ts", lateness)
@@ -37,7 +45,8 @@ def closed_minutes(records: DataFrame, lateness: str = LATENESS, window: str = W
 
 def start_energy_job(records: DataFrame, devices: DataFrame, rooms: DataFrame, energy_table: str,
                      checkpoint: str, factor: float = ENERGY_FACTOR_PER_MINUTE,
-                     lateness: str = LATENESS, trigger: dict | None = None) -> StreamingQuery:
+                     lateness: str = LATENESS, trigger: dict | None = None,
+                     spread_to: int | None = None) -> StreamingQuery:
     """Start the streaming energy job in append mode with a checkpoint."""
     plugs, names = devices.persist(), rooms.persist()
 
@@ -45,7 +54,7 @@ def start_energy_job(records: DataFrame, devices: DataFrame, rooms: DataFrame, e
         rows = attach_energy_registry(batch, plugs, names, factor)
         write_batch_partitions(rows, energy_table, batch_id, "window_start")
 
-    writer = (closed_minutes(records, lateness).writeStream.outputMode("append")
+    writer = (closed_minutes(records, lateness, spread_to=spread_to).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
     writer = writer.trigger(**(trigger or {"availableNow": True}))

@@ -1,7 +1,7 @@
 """Served-state job: every valid reading gets a state, logged per run.
 
-Records are decoded and checked in the streaming plan; each micro-batch is
-then persisted once and fanned out: rejects to the quarantine table, state
+Each micro-batch of records is spread over the cores when it arrives in
+fewer splits, decoded and checked, persisted once and fanned out: rejects to the quarantine table, state
 rows to the date-partitioned state table, and the same rows as JSON Lines
 under a folder named for the run's start.  The scorer is either the saved
 classifier (loaded once at start) or the fixed power bands.
@@ -24,6 +24,7 @@ from plugwatch.operators import model as md
 from plugwatch.operators.enrich import enrich_readings
 from plugwatch.operators.readings import decode_readings, with_rejection_reason
 from plugwatch.operators.state_logs import write_state_log
+from plugwatch.sources.tables import spread_over_cores
 from plugwatch.streaming.sinks import write_batch_partitions
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -79,7 +80,8 @@ def start_state_job(records: DataFrame, devices: DataFrame, rooms: DataFrame, sc
     plugs, names = devices.persist(), rooms.persist()
     run_folder = f"{log_root}/{run_id or run_stamp()}" if log_root else None
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(records_batch: DataFrame, batch_id: int) -> None:
+        batch = checked_records(spread_over_cores(records_batch))
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejects = batch.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
@@ -94,7 +96,7 @@ def start_state_job(records: DataFrame, devices: DataFrame, rooms: DataFrame, sc
         finally:
             batch.unpersist()
 
-    writer = (checked_records(records).writeStream
+    writer = (records.writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
