@@ -85,10 +85,15 @@ def hourly_base(minutes: DataFrame, start: dt.datetime | None = None,
     return base, as_utc(start), as_utc(end)
 
 
+def _hour_floor(value: dt.datetime) -> dt.datetime:
+    return as_utc(value).replace(minute=0, second=0, microsecond=0)
+
+
 def _hour_grid(keys: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Every key row repeated for every hour of [start, end) (a generator, not a join)."""
-    last = as_utc(end) - dt.timedelta(hours=1)
-    hours = F.sequence(ts_literal(start), ts_literal(last), F.expr("INTERVAL 1 HOUR"))
+    """Every key row repeated for every hour starting in [start, end) (a generator, not a join)."""
+    first = _hour_floor(start)
+    last = _hour_floor(as_utc(end) - dt.timedelta(microseconds=1))
+    hours = F.sequence(ts_literal(first), ts_literal(last), F.expr("INTERVAL 1 HOUR"))
     return keys.withColumn("hour_start", F.explode(hours))
 
 
@@ -109,14 +114,18 @@ def room_hourly_energy(minutes: DataFrame, rooms: DataFrame,
 
 
 def top_hourly_energy(minutes: DataFrame, keys: list[str], k: int,
-                      start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+                      start: dt.datetime | None = None, end: dt.datetime | None = None,
+                      based=None) -> DataFrame:
     """Hourly watt-hours of the k key groups with the most energy in the range.
 
     Rows with a null key are dropped; empty or zero hours show as null.
+    ``based`` may pass a result of ``hourly_base`` computed once for several
+    panels.
     """
     key_schema = ", ".join(f"{c} string" for c in keys)
     schema = f"{key_schema}, rank int, hour_start timestamp, energy_wh double"
-    based = hourly_base(minutes, start, end)
+    if based is None:
+        based = hourly_base(minutes, start, end)
     if based is None:
         return minutes.sparkSession.createDataFrame([], schema)
     base, start, end = based

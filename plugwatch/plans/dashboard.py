@@ -15,6 +15,7 @@ from plugwatch.operators import dashboard as db
 from plugwatch.operators.state_logs import parse_state_log_lines
 from plugwatch.plans import sql_views as _v
 from plugwatch.plans.readings import band_states
+from plugwatch.session import new_work_dir
 from plugwatch.sources.tables import read_table
 
 
@@ -212,3 +213,49 @@ SELECT zone_id, device_id, zone_name, appliance, role, ts AS last_ts, state AS l
 FROM band_states WHERE ts <= (SELECT as_of FROM panel_time)
 QUALIFY row_number() OVER (PARTITION BY zone_id, device_id
                            ORDER BY ts DESC, broker_partition DESC, record_offset DESC) = 1"""
+
+
+def dashboard_refresh_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Compute every monitoring panel for one as_of and write them as one snapshot.
+
+    Reading panels use the state logs, per-plug panels the served band
+    states, and energy panels the minute energy of the broker records; each
+    source is read once (the per-plug summary and the hourly table are
+    checkpointed and shared by their panels).  Each panel is written as
+    Parquet under ``out_dir/<panel>``; the result lists the panels with their
+    row counts and folders.
+    """
+    from plugwatch.operators import energy as eg
+    from plugwatch.plans.energy import minutes as minute_rows
+
+    out = out_dir or new_work_dir(spark, "dashboard")
+    logs = logged_states(spark, tables_dir)
+    log_as_of = _as_of(logs, as_of)
+    summary, plug_as_of = plug_summary(spark, tables_dir, as_of)
+    based = eg.hourly_base(minute_rows(spark, tables_dir))
+    panels = {
+        "current_total_power": db.current_total_power(logs, log_as_of),
+        "zone_power_share": db.zone_power_share(logs, log_as_of),
+        "current_zone_power": db.current_zone_power(logs, log_as_of),
+        "idle_median_power": db.idle_median_power(logs, log_as_of),
+        "idle_appliance_count": db.idle_appliance_count(logs, log_as_of),
+        "essential_state_share": db.essential_state_share(logs, log_as_of),
+        "essential_last_state": db.essential_last_state(logs, log_as_of),
+        "current_total_power_latest": db.current_total_power_latest(summary, plug_as_of),
+        "zone_power_share_latest": db.zone_power_share_latest(summary, plug_as_of),
+        "current_zone_power_latest": db.current_zone_power_latest(summary, plug_as_of),
+        "idle_device_count": db.idle_device_count(summary, plug_as_of),
+        "essential_device_last_state": db.essential_device_last_state(summary),
+        "device_current_status": db.device_current_status(summary),
+    }
+    if based is not None:
+        panels["hourly_zone_energy"] = eg.top_hourly_energy(None, ["zone_name"], 6, based=based)
+        panels["hourly_appliance_energy"] = eg.top_hourly_energy(
+            None, ["zone_name", "appliance"], 100, based=based)
+    listing = []
+    for name, panel in panels.items():
+        path = f"{out}/{name}"
+        panel.write.mode("overwrite").parquet(path)
+        listing.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(listing, "panel string, n_rows bigint, path string")
