@@ -9,6 +9,8 @@ from plugwatch.operators import enrich as en
 from plugwatch.operators import readings as rd
 from plugwatch.operators import registry as rg
 from plugwatch.operators.joins import sized_for_broadcast
+from plugwatch.session import new_work_dir
+from plugwatch.sources.broker import write_records
 from plugwatch.sources.tables import read_table, spread_over_cores
 from plugwatch.plans import sql_views as _v
 
@@ -64,9 +66,11 @@ def numeric_value_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("broker_partition", "record_offset", "value")
 
 
-def publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid readings as unkeyed wire-format JSON records."""
-    return rd.wire_payload(valid(spark, tables_dir))
+def publish_readings(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Valid readings as unkeyed wire-format JSON records, also written to a file sink."""
+    records = rd.wire_payload(valid(spark, tables_dir))
+    write_records(records, folder or new_work_dir(spark, "published") + "/records")
+    return records
 
 
 def device_registry_load(spark: SparkSession, tables_dir: str) -> DataFrame:

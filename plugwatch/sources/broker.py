@@ -42,3 +42,18 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str,
         F.col("offset").alias("record_offset"), F.col("partition").alias("broker_partition"),
         "topic", F.col("key").alias("record_key"), F.col("value").alias("payload"),
         F.col("timestamp").alias("broker_ts"))
+
+
+def write_records(payloads: DataFrame, folder: str | None = None,
+                  bootstrap_servers: str | None = None, topic: str = READINGS_TOPIC) -> None:
+    """Append unkeyed records (a ``payload`` text column) to a topic or to text files.
+
+    With ``bootstrap_servers`` the records go to the broker topic; otherwise
+    each record becomes one line of text under ``folder``.
+    """
+    values = payloads.select(F.col("payload").cast("string").alias("value"))
+    if bootstrap_servers:
+        (values.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+         .option("topic", topic).save())
+    else:
+        values.write.mode("append").text(folder)
