@@ -133,8 +133,9 @@ def current_total_power_latest(summary: DataFrame, as_of: dt.datetime | None) ->
 
 
 def _zone_share(recent: DataFrame, k: int) -> DataFrame:
+    # One row per room; read twice (top k and remainder), so it is checkpointed.
     by_name = recent.filter(F.col("zone_name").isNotNull()) \
-        .groupBy("zone_name").agg(F.sum("power_w").alias("power_w"))
+        .groupBy("zone_name").agg(F.sum("power_w").alias("power_w")).checkpoint(eager=True)
     rows = top_with_remainder(by_name, "zone_name", "power_w", k)
     return percent_of_total(rows, "power_w").select(
         F.col("rank").cast("int"), "zone_name", "is_other", "power_w", "share_pct")

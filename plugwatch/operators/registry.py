@@ -61,8 +61,13 @@ def requests_of(requests: DataFrame, action: str) -> DataFrame:
     return requests.filter(F.col("action") == F.lit(action))
 
 
+# White space for "empty after trimming": space, tab, line feed, vertical tab,
+# form feed and carriage return.
+BLANK_TEXT = r"^[ \t\n\x0B\f\r]*$"
+
+
 def _blank(c: Column) -> Column:
-    return c.isNull() | (F.regexp_replace(c, r"^\s+|\s+$", "") == F.lit(""))
+    return c.isNull() | c.rlike(BLANK_TEXT)
 
 
 def validate_device_requests(requests: DataFrame, rooms: DataFrame) -> DataFrame:

@@ -29,8 +29,12 @@ def is_log_file(file_name: Column) -> Column:
     return F.coalesce(file_name.rlike(LOG_FILE_PATTERN), F.lit(False))
 
 
+# A blank line: empty or only space, tab, line feed, vertical tab, form feed, carriage return.
+BLANK_LINE = r"^[ \t\n\x0B\f\r]*$"
+
+
 def is_blank(line: Column) -> Column:
-    return F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
+    return F.coalesce(line.rlike(BLANK_LINE), F.lit(True))
 
 
 def is_json_object(line: Column) -> Column:

@@ -37,7 +37,8 @@ def exact_median(values: DataFrame, column: str, max_candidates: int = MAX_CANDI
     the count is even.
     """
     col = F.col(column)
-    values = values.select(column).filter(col.isNotNull())
+    # The values are read several times below; a checkpoint reads the source once.
+    values = values.select(column).filter(col.isNotNull()).checkpoint(eager=True)
     n = values.count()
     if n == 0:
         return 0, None

@@ -38,14 +38,14 @@ SELECT ts AS timestamp, zone_name AS nome_zona, appliance AS elettrodomestico,
        power_w AS potenza_istantanea, confidence_pct AS probability_percentages, state, role
 FROM log_rows"""
 
-STATE_LOG_SKIPS_SQL = """
+STATE_LOG_SKIPS_SQL = f"""
 SELECT run_id, count(*) AS n_lines,
   count(*) FILTER (WHERE is_log AND NOT blank AND is_obj) AS n_read,
   count(*) FILTER (WHERE NOT is_log) AS n_stray,
   count(*) FILTER (WHERE is_log AND blank) AS n_blank,
   count(*) FILTER (WHERE is_log AND NOT blank AND NOT is_obj) AS n_broken
 FROM (SELECT run_id, coalesce(regexp_matches(file_name, '^part-.*\\.json$'), false) AS is_log,
-             coalesce(regexp_matches(line, '^\\s*$'), true) AS blank,
+             coalesce(regexp_matches(line, '{sl.BLANK_LINE}'), true) AS blank,
              coalesce(try(json_type(line)) = 'OBJECT', false) AS is_obj
       FROM state_log_lines)
 GROUP BY run_id"""

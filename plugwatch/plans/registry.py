@@ -116,8 +116,8 @@ _CONNECTIONS = ", ".join(f"'{c}'" for c in rg.CONNECTIONS)
 _VALIDATED = f"""validated AS (
   SELECT r.*, CASE
     WHEN r.zone_id IS NULL OR r.zone_id NOT IN (SELECT zone_id FROM plug_rooms WHERE zone_id IS NOT NULL) THEN 'unknown_zone'
-    WHEN r.appliance IS NULL OR trim(r.appliance) = '' THEN 'no_appliance'
-    WHEN r.device_ip IS NULL OR trim(r.device_ip) = '' THEN 'no_address'
+    WHEN r.appliance IS NULL OR regexp_matches(r.appliance, '{rg.BLANK_TEXT}') THEN 'no_appliance'
+    WHEN r.device_ip IS NULL OR regexp_matches(r.device_ip, '{rg.BLANK_TEXT}') THEN 'no_address'
     WHEN r.role IS NULL OR r.role NOT IN ({_ROLES}) THEN 'bad_role'
     WHEN r.connection IS NULL OR r.connection NOT IN ({_CONNECTIONS}) THEN 'bad_connection' END AS reason
   FROM ({_ADD_DEVICE}) r
@@ -127,9 +127,9 @@ VALIDATED_DEVICE_REQUESTS_SQL = "WITH " + _VALIDATED + """
 SELECT timezone('UTC', requested_at) AS requested_at, zone_id, appliance, device_ip,
        reason IS NULL AS valid, reason FROM validated"""
 
-_ZONE_DUPES = """zone_checked AS (
+_ZONE_DUPES = f"""zone_checked AS (
   SELECT r.*, CASE
-    WHEN r.zone_name IS NULL OR trim(r.zone_name) = '' THEN 'empty_name'
+    WHEN r.zone_name IS NULL OR regexp_matches(r.zone_name, '{rg.BLANK_TEXT}') THEN 'empty_name'
     WHEN lower(r.zone_name) IN (SELECT lower(zone_name) FROM plug_rooms WHERE zone_name IS NOT NULL)
       OR row_number() OVER (PARTITION BY lower(r.zone_name) ORDER BY r.requested_at, r.zone_name) > 1
       THEN 'duplicate_name' END AS reason
