@@ -32,6 +32,19 @@ GAUGE_MIN_W, GAUGE_GOAL_W, GAUGE_MAX_W = 0.0, 3000.0, 4500.0
 PLUG_KEY = ["zone_id", "device_id"]
 
 
+def filter_terms(rows: DataFrame, column: str, include: list[str] | None = None,
+                 exclude: list[str] | None = None, exists: bool = False) -> DataFrame:
+    """Exact-match panel filters: value in ``include``, not in ``exclude``, field present."""
+    c = F.col(column)
+    if exists:
+        rows = rows.filter(c.isNotNull())
+    if include is not None:
+        rows = rows.filter(c.isin(*include))
+    if exclude:
+        rows = rows.filter(c.isNull() | ~c.isin(*exclude))
+    return rows
+
+
 def latest_ts(states: DataFrame) -> dt.datetime | None:
     """The default as_of: the greatest ts of the rows."""
     value = states.agg(F.max("ts")).first()[0]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugwatch.functions.power import ENERGY_FACTOR_PER_MINUTE, power_to_energy
-from plugwatch.functions.timestamps import as_utc, floor_time, ts_literal
+from plugwatch.functions.timestamps import as_utc, floor_time, ts_literal, utc_date
 from plugwatch.operators.readings import drop_negative_power
 from plugwatch.operators.topk import rank_top
 
@@ -53,6 +53,20 @@ def require_min_samples(minutes: DataFrame, n: int = 5) -> DataFrame:
     return minutes.filter(F.col("n_samples") >= n)
 
 
+def daily_room_energy(minutes: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Kilowatt-hours of each registered room per UTC day of window_end.
+
+    A minute ending at midnight counts in the day that begins then, as it
+    counts in that day's first hour.  Days without minutes give no row.
+    """
+    day = utc_date(F.col("window_end"))
+    per_day = minutes.groupBy("zone_id", day.alias("day")).agg(
+        (F.sum("energy_wh") / F.lit(1000.0)).alias("energy_kwh"),
+        F.count(F.lit(1)).alias("n_minutes"))
+    return per_day.join(rooms.select("zone_id", "zone_name"), "zone_id", "inner") \
+        .select("zone_id", "zone_name", "day", "energy_kwh", "n_minutes")
+
+
 def _in_range(minutes: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
     if start is not None:
         minutes = minutes.filter(F.col("window_end") >= ts_literal(start))

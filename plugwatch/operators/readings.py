@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plugwatch.functions.json_text import member_text
 from plugwatch.functions.power import is_finite, is_unsigned_decimal, parse_power
-from plugwatch.functions.timestamps import parse_iso_instant
+from plugwatch.functions.timestamps import parse_iso_instant, utc_date
 from plugwatch.schemas import READING_KEYS
 
 READING_COLUMNS = ["broker_partition", "record_offset", "broker_ts", "ts",
@@ -67,6 +67,13 @@ def rejected_readings(readings: DataFrame) -> DataFrame:
     return with_rejection_reason(readings).filter(F.col("reason").isNotNull())
 
 
+def daily_rejections(readings: DataFrame) -> DataFrame:
+    """Rejected records per UTC broker day and reason, for watching data quality."""
+    rejects = rejected_readings(readings)
+    return rejects.groupBy(utc_date(F.col("broker_ts")).alias("day"), "reason") \
+        .agg(F.count(F.lit(1)).alias("n_records"))
+
+
 def keep_numeric_values(readings: DataFrame) -> DataFrame:
     """Optional gateway check: keep unsigned decimal value text only."""
     return readings.filter(is_unsigned_decimal(F.col("value")))

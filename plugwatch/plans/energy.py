@@ -40,6 +40,11 @@ def room_hourly_energy_job(spark: SparkSession, tables_dir: str,
     return eg.room_hourly_energy(minutes(spark, tables_dir), rooms(spark, tables_dir), start, end)
 
 
+def daily_room_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kilowatt-hours per registered room and UTC day, for splitting the bill."""
+    return eg.daily_room_energy(minutes(spark, tables_dir), rooms(spark, tables_dir))
+
+
 def hourly_zone_energy(spark: SparkSession, tables_dir: str, k: int = 6,
                        start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
     """Hourly watt-hours of the k room names with the most energy in the range."""
@@ -120,6 +125,12 @@ FROM top t CROSS JOIN hours h LEFT JOIN sums s ON {join} AND s.hour_start = h.ho
 HOURLY_ZONE_ENERGY_SQL = _top_hourly_sql(["zone_name"], 6)
 HOURLY_APPLIANCE_ENERGY_SQL = _top_hourly_sql(["zone_name", "appliance"], 100)
 
+DAILY_ROOM_ENERGY_SQL = _MINUTES + """
+SELECT m.zone_id, r.zone_name, CAST(m.window_end AS DATE) AS day, sum(m.energy_wh) / 1000.0 AS energy_kwh,
+       count(*) AS n_minutes
+FROM minutes m JOIN rooms_loaded r ON m.zone_id = r.zone_id
+GROUP BY m.zone_id, r.zone_name, CAST(m.window_end AS DATE)"""
+
 GATEWAY_GAP_ENERGY_SQL = _v.with_views(
     _v.DECODED_CTE, _v.replayed_valid_cte(), _v.REGISTRY_CTE,
     "all_valid AS (SELECT * FROM valid UNION ALL SELECT * FROM replayed_valid)",

@@ -60,6 +60,11 @@ def quarantine_bad_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("broker_partition", "record_offset", "reason")
 
 
+def quarantine_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected broker records per UTC day and reason."""
+    return rd.daily_rejections(decoded(spark, tables_dir))
+
+
 def numeric_value_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded records whose raw value text is an unsigned decimal."""
     return rd.keep_numeric_values(decoded(spark, tables_dir)) \
@@ -124,6 +129,10 @@ SELECT broker_partition, record_offset, broker_ts, ts, zone_id, device_id, value
 REJECTION_REASONS_SQL = _v.with_views(_v.DECODED_CTE) + """
 SELECT broker_partition, record_offset, reason FROM checked"""
 
+DAILY_REJECTIONS_SQL = _v.with_views(_v.DECODED_CTE) + """
+SELECT CAST(broker_ts AS DATE) AS day, reason, count(*) AS n_records FROM checked
+WHERE reason IS NOT NULL GROUP BY ALL"""
+
 NUMERIC_VALUES_SQL = _v.with_views(_v.DECODED_CTE) + f"""
 SELECT broker_partition, record_offset, value FROM decoded
 WHERE regexp_matches(value, '{_v.NUMERIC_VALUE_PATTERN}')"""

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plugwatch.functions.power import ENERGY_FACTOR_PER_MINUTE
 from plugwatch.operators.energy import attach_energy_registry
 from plugwatch.operators.readings import decode_readings, valid_readings
-from plugwatch.streaming.sinks import write_batch_partitions
+from plugwatch.streaming.sinks import write_energy_batch
 
 LATENESS = "1 minute"
 WINDOW = "1 minute"
@@ -52,7 +52,7 @@ def start_energy_job(records: DataFrame, devices: DataFrame, rooms: DataFrame, e
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = attach_energy_registry(batch, plugs, names, factor)
-        write_batch_partitions(rows, energy_table, batch_id, "window_start")
+        write_energy_batch(rows, energy_table, batch_id)
 
     writer = (closed_minutes(records, lateness, spread_to=spread_to).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)

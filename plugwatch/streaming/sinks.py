@@ -1,28 +1,68 @@
-"""Idempotent micro-batch writes.
+"""Idempotent micro-batch writes, fan-out to several sinks, and stored series.
 
 A micro-batch that is re-run after a failure must replace what its first
 attempt wrote.  Each batch therefore writes its own partitions, keyed by the
-UTC date and the batch id, with dynamic partition overwrite.
+UTC date and the batch id, with dynamic partition overwrite.  Readers of the
+stored series filter on the date partition as well as on the time column,
+so only the days a query covers are listed and read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable, Sequence
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plugwatch.functions.timestamps import utc_date
+from plugwatch.functions.timestamps import as_utc, ts_literal, utc_date
 
 BATCH_COLUMN = "batch_id"
 DATE_COLUMN = "date"
 
+BatchSink = Callable[[DataFrame, int], None]
+
 
-def write_batch_partitions(rows: DataFrame, table_path: str, batch_id: int, time_column: str) -> None:
+def write_batch_partitions(rows: DataFrame, table_path: str, batch_id: int, time_column: str,
+                           fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Write one micro-batch into (date, batch_id) partitions, replacing a retried batch."""
     (rows.withColumn(DATE_COLUMN, utc_date(F.col(time_column)))
      .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DATE_COLUMN, BATCH_COLUMN).parquet(table_path))
+     .write.format(fmt).options(**(options or {})).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(DATE_COLUMN, BATCH_COLUMN).save(table_path))
+
+
+def write_states(rows: DataFrame, table_path: str, batch_id: int, fmt: str = "parquet",
+                 options: dict[str, str] | None = None) -> None:
+    """Append served state rows (Parquet by default; any file format by option)."""
+    write_batch_partitions(rows, table_path, batch_id, "ts", fmt, options)
+
+
+def write_energy_batch(rows: DataFrame, table_path: str, batch_id: int, fmt: str = "parquet",
+                       options: dict[str, str] | None = None) -> None:
+    """Append closed energy minutes (Parquet by default; any file format by option)."""
+    write_batch_partitions(rows, table_path, batch_id, "window_start", fmt, options)
+
+
+def fan_out(sinks: Sequence[BatchSink],
+            prepare: Callable[[DataFrame], DataFrame] | None = None) -> BatchSink:
+    """A ``foreachBatch`` function handing each micro-batch to several sinks in order.
+
+    The batch (after ``prepare``) is persisted once, so the sinks do not
+    recompute it; a lost executor's blocks are rebuilt from the batch itself.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = prepare(batch) if prepare else batch
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for sink in sinks:
+                sink(rows, batch_id)
+        finally:
+            rows.unpersist()
+    return handle
 
 
 def read_batch_table(spark: SparkSession, table_path: str, schema) -> DataFrame:
@@ -30,3 +70,19 @@ def read_batch_table(spark: SparkSession, table_path: str, schema) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField(DATE_COLUMN, T.DateType()),
                                                 T.StructField(BATCH_COLUMN, T.LongType())])
     return spark.read.schema(full).parquet(table_path).drop(DATE_COLUMN, BATCH_COLUMN)
+
+
+def read_series_window(spark: SparkSession, table_path: str, schema, time_column: str,
+                       start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Rows of a stored series with ``time_column`` in [start, end].
+
+    The date filter prunes partitions; the time filter is pushed to the
+    Parquet scan.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField(DATE_COLUMN, T.DateType()),
+                                                T.StructField(BATCH_COLUMN, T.LongType())])
+    first, last = as_utc(start).date(), as_utc(end).date()
+    rows = (spark.read.schema(full).parquet(table_path)
+            .filter(F.col(DATE_COLUMN).between(F.lit(first), F.lit(last)))
+            .filter(F.col(time_column).between(ts_literal(start), ts_literal(end))))
+    return rows.drop(DATE_COLUMN, BATCH_COLUMN)

@@ -25,7 +25,7 @@ from plugwatch.operators.enrich import enrich_readings
 from plugwatch.operators.readings import decode_readings, with_rejection_reason
 from plugwatch.operators.state_logs import write_state_log
 from plugwatch.sources.tables import spread_over_cores
-from plugwatch.streaming.sinks import write_batch_partitions
+from plugwatch.streaming.sinks import fan_out, write_batch_partitions, write_states
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -80,21 +80,25 @@ def start_state_job(records: DataFrame, devices: DataFrame, rooms: DataFrame, sc
     plugs, names = devices.persist(), rooms.persist()
     run_folder = f"{log_root}/{run_id or run_stamp()}" if log_root else None
 
-    def write_batch(records_batch: DataFrame, batch_id: int) -> None:
-        batch = checked_records(spread_over_cores(records_batch))
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
+    def rejects(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+        write_batch_partitions(rows, quarantine_table, batch_id, "broker_ts")
+
+    def states(batch: DataFrame, batch_id: int) -> None:
+        valid = batch.filter(F.col("reason").isNull()).drop("reason")
+        served = served_states(enrich_readings(valid, plugs, names), scorer).select(*columns)
+        if run_folder is None:
+            write_states(served, state_table, batch_id)
+            return
+        served.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rejects = batch.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-            write_batch_partitions(rejects, quarantine_table, batch_id, "broker_ts")
-            valid = batch.filter(F.col("reason").isNull()).drop("reason")
-            states = served_states(enrich_readings(valid, plugs, names), scorer).select(*columns)
-            states = states.persist(StorageLevel.MEMORY_AND_DISK)
-            write_batch_partitions(states, state_table, batch_id, "ts")
-            if run_folder:
-                write_state_log(states, f"{run_folder}/batch-{batch_id:06d}")
-            states.unpersist()
+            write_states(served, state_table, batch_id)
+            write_state_log(served, f"{run_folder}/batch-{batch_id:06d}")
         finally:
-            batch.unpersist()
+            served.unpersist()
+
+    write_batch = fan_out([rejects, states],
+                          prepare=lambda batch: checked_records(spread_over_cores(batch)))
 
     writer = (records.writeStream
               .option("checkpointLocation", checkpoint)

@@ -58,6 +58,8 @@ CASES = {
     "remove_devices": (registry.remove_devices, registry.REMAINING_AFTER_DEVICE_DELETES_SQL),
     "minute_energy_job": (streams.minute_energy_job, energy.CLOSED_MINUTES_SQL),
     "band_state_job": (streams.band_state_job, readings.BAND_STATES_SQL),
+    "daily_room_energy": (energy.daily_room_energy, energy.DAILY_ROOM_ENERGY_SQL),
+    "quarantine_daily_report": (readings.quarantine_daily_report, readings.DAILY_REJECTIONS_SQL),
 }
 
 
