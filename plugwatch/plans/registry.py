@@ -42,8 +42,14 @@ def _accepted_zones(requests, rooms):
 
 
 def _accepted_devices(requests, rooms, devices):
-    valid = rg.validate_device_requests(requests, rooms).filter("valid")
-    return rg.reject_duplicate_devices(valid.drop("reason", "valid"), devices).filter("accepted")
+    """add_device requests that pass validation and the duplicate check.
+
+    Both checks see every add_device request, so an earlier invalid request
+    still makes a later one with the same name in that room a duplicate.
+    """
+    checked = rg.validate_device_requests(requests, rooms).withColumnRenamed("reason", "invalid_reason")
+    both = rg.reject_duplicate_devices(checked, devices)
+    return both.filter(F.col("valid") & F.col("accepted")).drop("invalid_reason", "valid")
 
 
 def assign_zone_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,7 +171,7 @@ SELECT ((SELECT coalesce(max(CAST(zone_id AS DECIMAL(38,0))), 0) FROM plug_rooms
 FROM zone_checked WHERE reason IS NULL"""
 
 _ASSIGNED_DEVICES = ("WITH " + _VALIDATED + ",\n"
-                     + _device_dupes("SELECT * EXCLUDE (reason) FROM validated WHERE reason IS NULL") + """,
+                     + _device_dupes("SELECT * FROM validated") + """,
 tops AS (SELECT zone_id, max(CAST(device_id AS DECIMAL(38,0))) AS top FROM plug_devices
          WHERE regexp_matches(device_id, '^[0-9]+$') GROUP BY zone_id),
 assigned AS (
@@ -173,7 +179,8 @@ assigned AS (
             ORDER BY c.requested_at, c.appliance, c.device_ip))::DECIMAL(38,0)::VARCHAR AS device_id,
          timezone('UTC', c.requested_at) AS requested_at, c.appliance, c.role, c.connection,
          c.device_ip, c.device_name
-  FROM device_checked c LEFT JOIN tops t ON t.zone_id = c.zone_id WHERE c.dup_reason IS NULL
+  FROM device_checked c LEFT JOIN tops t ON t.zone_id = c.zone_id
+  WHERE c.dup_reason IS NULL AND c.reason IS NULL
 )""")
 
 ASSIGNED_DEVICE_IDS_SQL = _ASSIGNED_DEVICES + "\nSELECT * FROM assigned"

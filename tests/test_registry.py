@@ -131,3 +131,13 @@ def test_snapshot_written_with_header_even_when_empty(spark, scratch):
     assert read_back.columns == ["zone_id", "device_id", "appliance", "role", "connection",
                                  "device_ip", "device_name"]
     assert read_back.count() == 0
+
+
+def test_invalid_earlier_request_still_counts_as_duplicate(spark):
+    from plugwatch.plans.registry import _accepted_devices
+    room_rows, plug_rows = _kitchen(spark)
+    good = {"action": "add_device", "zone_id": "2", "appliance": "Forno", "role": "utility",
+            "connection": "tapo", "device_ip": "10.0.0.9"}
+    reqs = _requests(spark, [{**good, "role": "nope"}, good, {**good, "zone_id": "1"}])
+    got = sorted((r.zone_id, r.appliance) for r in _accepted_devices(reqs, room_rows, plug_rows).collect())
+    assert got == [("1", "Forno")]
