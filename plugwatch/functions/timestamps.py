@@ -44,6 +44,24 @@ def as_utc(value: dt.datetime) -> dt.datetime:
     return value.astimezone(dt.timezone.utc)
 
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def from_micros(micros: int | None) -> dt.datetime | None:
+    """An aware UTC datetime from microseconds since the epoch."""
+    return None if micros is None else EPOCH + dt.timedelta(microseconds=int(micros))
+
+
+def collect_instants(rows, *columns: Column) -> list[dt.datetime | None]:
+    """Aggregate timestamp expressions over ``rows`` and bring them back as UTC instants.
+
+    They travel as epoch microseconds, because Spark hands timestamps to
+    Python as naive local times of the driver machine.
+    """
+    row = rows.agg(*[F.unix_micros(c).alias(f"_{i}") for i, c in enumerate(columns)]).first()
+    return [from_micros(row[f"_{i}"]) for i in range(len(columns))]
+
+
 def ts_literal(value: dt.datetime) -> Column:
     """A timestamp literal for an instant, whatever the session time zone."""
     micros = round(as_utc(value).timestamp() * MICROS_PER_SECOND)

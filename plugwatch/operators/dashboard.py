@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugwatch.functions.timestamps import as_utc, seconds_before, ts_literal
+from plugwatch.functions.timestamps import as_utc, collect_instants, seconds_before, ts_literal
 from plugwatch.operators import stats
 from plugwatch.operators.topk import first_keys, percent_of_total, rank_top, top_with_remainder
 
@@ -47,13 +47,11 @@ def filter_terms(rows: DataFrame, column: str, include: list[str] | None = None,
 
 def latest_ts(states: DataFrame) -> dt.datetime | None:
     """The default as_of: the greatest ts of the rows."""
-    value = states.agg(F.max("ts")).first()[0]
-    return as_utc(value) if value is not None else None
+    return collect_instants(states, F.max("ts"))[0]
 
 
 def least_ts(states: DataFrame) -> dt.datetime | None:
-    value = states.agg(F.min("ts")).first()[0]
-    return as_utc(value) if value is not None else None
+    return collect_instants(states, F.min("ts"))[0]
 
 
 def within(ts: Column, as_of: dt.datetime, seconds: float) -> Column:
@@ -125,8 +123,7 @@ def plug_summary(states: DataFrame, as_of: dt.datetime | None = None) -> DataFra
 
 def summary_as_of(summary: DataFrame) -> dt.datetime | None:
     """The default as_of: the latest reading time of any plug."""
-    value = summary.agg(F.max("last.ts")).first()[0]
-    return as_utc(value) if value is not None else None
+    return collect_instants(summary, F.max("last.ts"))[0]
 
 
 def _recent_latest(summary: DataFrame, as_of: dt.datetime | None) -> DataFrame:

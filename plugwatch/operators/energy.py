@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugwatch.functions.power import ENERGY_FACTOR_PER_MINUTE, power_to_energy
-from plugwatch.functions.timestamps import as_utc, floor_time, ts_literal, utc_date
+from plugwatch.functions.timestamps import as_utc, collect_instants, floor_time, ts_literal, utc_date
 from plugwatch.operators.readings import drop_negative_power
 from plugwatch.operators.topk import rank_top
 
@@ -91,11 +91,11 @@ def hourly_base(minutes: DataFrame, start: dt.datetime | None = None,
             .groupBy("zone_id", "zone_name", "appliance", "hour_start")
             .agg(F.sum("energy_wh").alias("energy_wh"))).checkpoint(eager=True)
     if start is None or end is None:
-        row = base.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
-        if row["lo"] is None:
+        lo, hi = collect_instants(base, F.min("hour_start"), F.max("hour_start"))
+        if lo is None:
             return None
-        start = start or as_utc(row["lo"])
-        end = end or as_utc(row["hi"]) + dt.timedelta(hours=1)
+        start = start or lo
+        end = end or hi + dt.timedelta(hours=1)
     return base, as_utc(start), as_utc(end)
 
 

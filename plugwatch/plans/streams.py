@@ -8,10 +8,13 @@ returns the table it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plugwatch.functions.timestamps import collect_instants, ts_literal
 from plugwatch.operators.energy import minute_power
 from plugwatch.operators.readings import drop_negative_power
 from plugwatch.plans.model import saved_model
@@ -89,13 +92,14 @@ def late_reading_drops(spark: SparkSession, tables_dir: str, n_slices: int = 8,
         state_rows += energy_job.dropped_by_watermark(query)
 
     readings = valid(spark, tables_dir)
-    final_watermark = readings.agg(F.max("ts")).first()[0]
+    final_watermark = collect_instants(readings, F.max("ts"))[0]
     billable = minute_power(drop_negative_power(readings))
     emitted = read_batch_table(spark, table, MINUTE_ENERGY)
     if final_watermark is None:
         closed = billable.limit(0)
     else:
-        closed = billable.filter(F.col("window_end") <= F.lit(final_watermark) - F.expr("INTERVAL 1 MINUTE"))
+        cutoff = final_watermark - dt.timedelta(minutes=1)
+        closed = billable.filter(F.col("window_end") <= ts_literal(cutoff))
     closed_sum = closed.agg(F.coalesce(F.sum("n_samples"), F.lit(0)).alias("n")).first()["n"]
     totals = emitted.agg(F.count(F.lit(1)).alias("m"), F.coalesce(F.sum("n_samples"), F.lit(0)).alias("n")).first()
     open_sum = billable.agg(F.coalesce(F.sum("n_samples"), F.lit(0)).alias("n")).first()["n"] - closed_sum

@@ -14,15 +14,14 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugwatch.functions.timestamps import as_utc, ts_literal
+from plugwatch.functions.timestamps import collect_instants, ts_literal
 
 
 def broker_time_slices(records: DataFrame, n_slices: int) -> list[tuple[dt.datetime, dt.datetime]]:
     """n equal broker-time intervals covering every record ([lo, hi), last one closed)."""
-    row = records.agg(F.min("broker_ts").alias("lo"), F.max("broker_ts").alias("hi")).first()
-    if row["lo"] is None:
+    lo, hi = collect_instants(records, F.min("broker_ts"), F.max("broker_ts"))
+    if lo is None:
         return []
-    lo, hi = as_utc(row["lo"]), as_utc(row["hi"])
     step = (hi - lo) / n_slices
     edges = [lo + step * i for i in range(n_slices)] + [hi + dt.timedelta(microseconds=1)]
     return list(zip(edges[:-1], edges[1:]))

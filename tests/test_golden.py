@@ -134,3 +134,23 @@ def test_device_status_flags(golden):
     assert status[("2", "2")] == ("DISCONNECTED", True, "Study")
     assert status[("9", "9")] == ("Active", False, None)
     assert len(status) == 5
+
+
+def test_default_as_of_ignores_driver_time_zone(golden):
+    import os
+    import time
+    states, _, _ = golden
+    before = os.environ.get("TZ")
+    os.environ["TZ"] = "Asia/Tokyo"
+    time.tzset()
+    try:
+        as_of = db.latest_ts(states)
+        [total] = db.current_total_power(states, as_of).collect()
+    finally:
+        if before is None:
+            os.environ.pop("TZ", None)
+        else:
+            os.environ["TZ"] = before
+        time.tzset()
+    assert as_of == dt.datetime(2025, 1, 21, 21, 0, 10, tzinfo=dt.timezone.utc)
+    assert total.n_readings == 6
