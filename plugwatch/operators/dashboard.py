@@ -210,7 +210,7 @@ def idle_median_power(states: DataFrame, as_of: dt.datetime | None, approximate:
     rows = _recent(_idle(states), as_of, STANDBY_SECONDS).filter(F.col("power_w").isNotNull())
     if approximate:
         return rows.agg(F.count(F.lit(1)).alias("n_idle"),
-                        F.percentile_approx("power_w", 0.5, accuracy).alias("median_power_w")) \
+                        stats.approx_median("power_w", accuracy).alias("median_power_w")) \
             .select(_as_of_col(as_of).alias("as_of"), "n_idle", "median_power_w")
     n, median = stats.exact_median(rows, "power_w")
     return spark.createDataFrame([(as_utc(as_of) if as_of else None, n, median)], schema)

@@ -16,8 +16,8 @@ APPROX_ACCURACY = 10_000
 MAX_CANDIDATES = 200_000
 
 
-def approx_median(values: DataFrame, column: str, accuracy: int = APPROX_ACCURACY):
-    """A value whose rank is within n / accuracy of the middle."""
+def approx_median(column: str, accuracy: int = APPROX_ACCURACY):
+    """Aggregate: a value of ``column`` whose rank is within n / accuracy of the middle."""
     return F.percentile_approx(column, 0.5, accuracy)
 
 

@@ -29,14 +29,21 @@ def read_record_stream(spark: SparkSession, folder: str, file_glob: str | None =
 
 def read_topic_stream(spark: SparkSession, bootstrap_servers: str,
                       topic: str = READINGS_TOPIC, starting_offsets: str = "earliest",
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to the readings topic; columns match the offline tables."""
+                      max_offsets_per_trigger: int | None = None,
+                      min_partitions: int | None = None) -> DataFrame:
+    """Subscribe to the readings topic; columns match the offline tables.
+
+    ``min_partitions`` splits the topic's partitions into more Spark tasks,
+    so decoding uses every core even when the topic has few partitions.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     raw = reader.load()
     return raw.select(
         F.col("offset").alias("record_offset"), F.col("partition").alias("broker_partition"),
