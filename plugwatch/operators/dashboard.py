@@ -255,6 +255,7 @@ def essential_last_state(states: DataFrame, as_of: dt.datetime | None, k: int =
     names = first_keys(upto, "appliance", k)
     essential = upto.filter((F.col("role") == F.lit("essential")) & F.col("state").isNotNull())
     last = essential.groupBy("appliance").agg(F.max(F.struct("ts", "state")).alias("_l"))
+    # names holds at most k rows, so it is always small enough to broadcast.
     return last.join(F.broadcast(names), "appliance", "left_semi").select(
         "appliance", F.col("_l.state").alias("state"), F.col("_l.ts").alias("last_ts"))
 
