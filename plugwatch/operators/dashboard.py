@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from plugwatch.functions.timestamps import as_utc, collect_instants, seconds_before, ts_literal
 from plugwatch.operators import stats
 from plugwatch.operators.topk import first_keys, percent_of_total, rank_top, top_with_remainder
+from plugwatch.session import reliable_checkpoint
 
 CURRENT_SECONDS = 12
 STANDBY_SECONDS = 3600
@@ -118,7 +119,7 @@ def plug_summary(states: DataFrame, as_of: dt.datetime | None = None) -> DataFra
         F.max(F.when(F.col("state") == F.lit("Idle"), F.col("ts"))).alias("last_idle_ts"),
         F.max(F.when(essential, F.struct("ts", "state", "zone_name", "appliance"))).alias("essential"),
         F.min("ts").alias("first_ts"))
-    return summary.checkpoint(eager=True)
+    return reliable_checkpoint(summary)
 
 
 def summary_as_of(summary: DataFrame) -> dt.datetime | None:
@@ -145,7 +146,8 @@ def current_total_power_latest(summary: DataFrame, as_of: dt.datetime | None) ->
 def _zone_share(recent: DataFrame, k: int) -> DataFrame:
     # One row per room; read twice (top k and remainder), so it is checkpointed.
     by_name = recent.filter(F.col("zone_name").isNotNull()) \
-        .groupBy("zone_name").agg(F.sum("power_w").alias("power_w")).checkpoint(eager=True)
+        .groupBy("zone_name").agg(F.sum("power_w").alias("power_w"))
+    by_name = reliable_checkpoint(by_name)
     rows = top_with_remainder(by_name, "zone_name", "power_w", k)
     return percent_of_total(rows, "power_w").select(
         F.col("rank").cast("int"), "zone_name", "is_other", "power_w", "share_pct")

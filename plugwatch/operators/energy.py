@@ -17,6 +17,7 @@ from plugwatch.functions.power import ENERGY_FACTOR_PER_MINUTE, power_to_energy
 from plugwatch.functions.timestamps import as_utc, collect_instants, floor_time, ts_literal, utc_date
 from plugwatch.operators.readings import drop_negative_power
 from plugwatch.operators.topk import rank_top
+from plugwatch.session import reliable_checkpoint
 
 ENERGY_COLUMNS = ["zone_id", "device_id", "window_start", "window_end", "zone_name",
                   "appliance", "avg_power_w", "n_samples", "energy_wh"]
@@ -89,7 +90,8 @@ def hourly_base(minutes: DataFrame, start: dt.datetime | None = None,
     rows = _in_range(minutes, start, end)
     base = (rows.withColumn("hour_start", floor_time(F.col("window_end"), HOUR))
             .groupBy("zone_id", "zone_name", "appliance", "hour_start")
-            .agg(F.sum("energy_wh").alias("energy_wh"))).checkpoint(eager=True)
+            .agg(F.sum("energy_wh").alias("energy_wh")))
+    base = reliable_checkpoint(base)
     if start is None or end is None:
         lo, hi = collect_instants(base, F.min("hour_start"), F.max("hour_start"))
         if lo is None:

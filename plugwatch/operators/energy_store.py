@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from plugwatch.functions.timestamps import utc_date
 from plugwatch.schemas import ENERGY_KEY, MINUTE_ENERGY
+from plugwatch.session import reliable_checkpoint
 
 ENERGY_PARTITION = "date"
 
@@ -48,9 +49,9 @@ def upsert_energy(spark: SparkSession, table_path: str, new: DataFrame) -> None:
     The merged rows are checkpointed to the session's checkpoint folder
     before the rewrite, so the write never reads the files it replaces.
     """
-    new = with_partition(new).checkpoint(eager=True)
+    new = reliable_checkpoint(with_partition(new))
     dates = new.select(ENERGY_PARTITION).distinct()
     stored = with_partition(read_energy(spark, table_path)).join(dates, ENERGY_PARTITION, "left_semi")
-    merged = merge_by_key(stored, new, ENERGY_KEY + [ENERGY_PARTITION]).checkpoint(eager=True)
+    merged = reliable_checkpoint(merge_by_key(stored, new, ENERGY_KEY + [ENERGY_PARTITION]))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(ENERGY_PARTITION).parquet(table_path))

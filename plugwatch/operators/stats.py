@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from plugwatch.session import reliable_checkpoint
 
 APPROX_ACCURACY = 10_000
 MAX_CANDIDATES = 200_000
@@ -38,7 +39,7 @@ def exact_median(values: DataFrame, column: str, max_candidates: int = MAX_CANDI
     """
     col = F.col(column)
     # The values are read several times below; a checkpoint reads the source once.
-    values = values.select(column).filter(col.isNotNull()).checkpoint(eager=True)
+    values = reliable_checkpoint(values.select(column).filter(col.isNotNull()))
     n = values.count()
     if n == 0:
         return 0, None

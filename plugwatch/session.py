@@ -65,6 +65,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def reliable_checkpoint(rows):
+    """Checkpoint ``rows`` into the session's checkpoint folder and cut their lineage."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
