@@ -67,6 +67,12 @@ def rejected_readings(readings: DataFrame) -> DataFrame:
     return with_rejection_reason(readings).filter(F.col("reason").isNotNull())
 
 
+def write_quarantine(rejects: DataFrame, table_path: str) -> None:
+    """Append rejected readings, with their reason, partitioned by UTC broker day."""
+    (rejects.withColumn("day", utc_date(F.col("broker_ts")))
+     .write.mode("append").partitionBy("day").parquet(table_path))
+
+
 def daily_rejections(readings: DataFrame) -> DataFrame:
     """Rejected records per UTC broker day and reason, for watching data quality."""
     rejects = rejected_readings(readings)

@@ -10,11 +10,11 @@ from plugwatch.operators import energy as eg
 from plugwatch.operators import energy_store as store
 from plugwatch.operators import gateway as gw
 from plugwatch.operators import readings as rd
+from plugwatch.plans import sql_views as _v
 from plugwatch.plans.readings import devices, rooms, valid
 from plugwatch.schemas import ENERGY_KEY
 from plugwatch.session import new_work_dir
 from plugwatch.sources.tables import read_table
-from plugwatch.plans import sql_views as _v
 
 
 def minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,9 +22,15 @@ def minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
                             rooms(spark, tables_dir))
 
 
-def minute_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per plug and UTC minute: mean power, samples and watt-hours."""
-    return minutes(spark, tables_dir)
+def minute_energy(spark: SparkSession, tables_dir: str, energy_table: str | None = None) -> DataFrame:
+    """Per plug and UTC minute: mean power, samples and watt-hours, stored and read back.
+
+    The minutes go to a table partitioned by UTC day; rewriting a day
+    replaces it, so a rerun over the same records does not duplicate rows.
+    """
+    table = energy_table or new_work_dir(spark, "minute-energy") + "/table"
+    store.write_energy(minutes(spark, tables_dir), table)
+    return store.read_energy(spark, table)
 
 
 def minute_energy_min_samples(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

@@ -9,10 +9,10 @@ from plugwatch.operators import enrich as en
 from plugwatch.operators import readings as rd
 from plugwatch.operators import registry as rg
 from plugwatch.operators.joins import sized_for_broadcast
+from plugwatch.plans import sql_views as _v
 from plugwatch.session import new_work_dir
 from plugwatch.sources.broker import write_records
 from plugwatch.sources.tables import read_table, spread_over_cores
-from plugwatch.plans import sql_views as _v
 
 
 def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,10 +54,17 @@ def decode_plug_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded(spark, tables_dir).select(*rd.READING_COLUMNS)
 
 
-def quarantine_bad_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every decoded record with its rejection reason (null when valid)."""
-    return rd.with_rejection_reason(decoded(spark, tables_dir)) \
-        .select("broker_partition", "record_offset", "reason")
+def quarantine_bad_readings(spark: SparkSession, tables_dir: str,
+                            quarantine_table: str | None = None) -> DataFrame:
+    """Every decoded record with its rejection reason (null when valid).
+
+    The rejected records, with every decoded field and the reason, are
+    written to a quarantine table partitioned by UTC broker day.
+    """
+    checked = rd.with_rejection_reason(decoded(spark, tables_dir))
+    target = quarantine_table or new_work_dir(spark, "quarantine") + "/table"
+    rd.write_quarantine(checked.filter(F.col("reason").isNotNull()), target)
+    return checked.select("broker_partition", "record_offset", "reason")
 
 
 def quarantine_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:

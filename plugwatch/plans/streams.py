@@ -9,6 +9,7 @@ returns the table it wrote.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from plugwatch.streaming.replay import replay_in_broker_order
 from plugwatch.streaming.sinks import read_batch_table
 
 RECORDS_FILE = "plug_messages.parquet"
+LOG = logging.getLogger(__name__)
 
 
 def _records_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,6 +68,8 @@ def minute_energy_job(spark: SparkSession, tables_dir: str, work_dir: str | None
         f"{work}/energy", f"{work}/checkpoint",
         spread_to=spark.sparkContext.defaultParallelism)
     query.awaitTermination()
+    LOG.info("minute energy stream %s: %d late rows dropped by the watermark",
+             query.id, energy_job.dropped_by_watermark(query))
     return read_batch_table(spark, f"{work}/energy", MINUTE_ENERGY)
 
 
