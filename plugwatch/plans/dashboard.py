@@ -131,7 +131,8 @@ _RECENT = "ts BETWEEN (SELECT as_of FROM panel_time) - INTERVAL 12 SECOND AND (S
 
 CURRENT_TOTAL_POWER_SQL = _LOGS + f"""
 SELECT (SELECT as_of FROM panel_time) AS as_of, CASE WHEN sum(power_w) <> 0 THEN sum(power_w) END AS total_power_w,
-       count(*) AS n_readings, 0.0 AS gauge_min, 3000.0 AS gauge_goal, 4500.0 AS gauge_max
+       count(*) AS n_readings, 0.0::DOUBLE AS gauge_min, 3000.0::DOUBLE AS gauge_goal,
+       4500.0::DOUBLE AS gauge_max
 FROM log_rows WHERE {_RECENT}"""
 
 

@@ -149,10 +149,10 @@ LOADED_DEVICES_SQL = _v.with_views(_v.REGISTRY_CTE) + "SELECT * FROM devices_loa
 LOADED_ROOMS_SQL = _v.with_views(_v.REGISTRY_CTE) + "SELECT * FROM rooms_loaded"
 
 REGISTRY_CONFLICTS_SQL = """
-SELECT 'rooms' AS registry, zone_id, NULL::VARCHAR AS device_id, sum(c) AS n_rows, count(*) AS n_distinct
+SELECT 'rooms' AS registry, zone_id, NULL::VARCHAR AS device_id, sum(c)::BIGINT AS n_rows, count(*) AS n_distinct
 FROM (SELECT zone_id, zone_name, count(*) AS c FROM plug_rooms GROUP BY ALL) GROUP BY zone_id HAVING sum(c) > 1
 UNION ALL
-SELECT 'plugs', zone_id, device_id, sum(c), count(*)
+SELECT 'plugs', zone_id, device_id, sum(c)::BIGINT, count(*)
 FROM (SELECT *, count(*) AS c FROM plug_devices GROUP BY ALL) GROUP BY zone_id, device_id HAVING sum(c) > 1"""
 
 UNREGISTERED_PLUGS_SQL = _v.with_views(_v.DECODED_CTE, _v.REGISTRY_CTE) + """
