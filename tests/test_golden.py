@@ -154,3 +154,11 @@ def test_default_as_of_ignores_driver_time_zone(golden):
         time.tzset()
     assert as_of == dt.datetime(2025, 1, 21, 21, 0, 10, tzinfo=dt.timezone.utc)
     assert total.n_readings == 6
+
+
+def test_filter_terms(golden):
+    states, _, _ = golden
+    assert db.filter_terms(states, "state", include=["Idle"]).count() == 3
+    assert db.filter_terms(states, "role", include=["essential"], exclude=None).count() == 6
+    assert db.filter_terms(states, "zone_name", exists=True).count() == 10
+    assert db.filter_terms(states, "state", exclude=["Active", "Idle"]).count() == 3

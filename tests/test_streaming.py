@@ -12,7 +12,9 @@ from plugwatch.operators.state_logs import read_state_log_files
 from plugwatch.schemas import MINUTE_ENERGY, STATE_ROWS
 from plugwatch.sources.broker import read_record_stream
 from plugwatch.streaming import energy_job, state_job
-from plugwatch.streaming.sinks import read_batch_table, write_batch_partitions
+from plugwatch.operators.enrich import enrich_readings
+from plugwatch.streaming.sinks import (fan_out, read_batch_table, read_series_window,
+                                       write_batch_partitions, write_states)
 from tests.builders import devices, reading, records, rooms
 
 UTC = dt.timezone.utc
@@ -100,3 +102,29 @@ def test_rerun_of_a_batch_replaces_its_rows(spark, scratch):
     write_batch_partitions(rows, f"{scratch}/t", 8, "ts")
     assert spark.read.parquet(f"{scratch}/t").groupBy("batch_id").count().orderBy("batch_id") \
         .collect() == [(7, 1), (8, 1)]
+
+
+def test_fan_out_hands_the_batch_to_every_sink(spark):
+    seen = []
+    handle = fan_out(
+        [lambda df, i: seen.append(("a", i, df.count())), lambda df, i: seen.append(("b", i, df.count()))],
+        prepare=lambda df: df.filter("id % 2 = 0"))
+    handle(spark.range(10), 3)
+    assert seen == [("a", 3, 5), ("b", 3, 5)]
+
+
+def test_series_window_prunes_by_day(spark, scratch):
+    payloads = [reading("1", "1", 5, t) for t in
+                ("2025-10-20T23:59:59Z", "2025-10-21T00:00:05Z", "2025-10-22T12:00:00Z")]
+    plugs, names = _registry(spark)
+    valid = rd.valid_readings(rd.decode_readings(records(spark, payloads)))
+    served = state_job.served_states(
+        enrich_readings(valid, plugs, names),
+        state_job.band_scorer()).select(*state_job.STATE_COLUMNS)
+    write_states(served, f"{scratch}/states", 0)
+    start = dt.datetime(2025, 10, 20, 23, 59, 50, tzinfo=UTC)
+    end = dt.datetime(2025, 10, 21, 0, 0, 10, tzinfo=UTC)
+    window = read_series_window(spark, f"{scratch}/states", STATE_ROWS, "ts", start, end)
+    assert window.count() == 2
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan or "partition" in plan.lower()
