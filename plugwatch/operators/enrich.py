@@ -4,8 +4,8 @@ Readings join the plug registry on (zone_id, device_id) and the room
 registry on zone_id, both left joins on exact text, so an unregistered plug
 in a known room still gets the room name.  Registries are loaded with
 duplicate keys set aside, so the joins keep exactly one row per reading.
-Callers mark a registry for broadcast after checking its size
-(``joins.sized_for_broadcast``).
+The planner broadcasts a registry whose estimated size is under the broadcast
+threshold; streaming jobs check the size once (``joins.sized_for_broadcast``).
 """
 
 from __future__ import annotations

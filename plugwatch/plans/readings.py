@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugwatch.operators import enrich as en
 from plugwatch.operators import readings as rd
 from plugwatch.operators import registry as rg
-from plugwatch.operators.joins import sized_for_broadcast
 from plugwatch.plans import sql_views as _v
 from plugwatch.session import new_work_dir
 from plugwatch.sources.broker import write_records
@@ -25,18 +25,19 @@ def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def devices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loaded plug registry, marked for broadcast when the raw table is small.
+    """Loaded plug registry.
 
-    The raw row count bounds the loaded count and comes from file metadata.
+    Batch joins leave the broadcast decision to the planner: it broadcasts
+    the registry only when its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution checks
+    the real size at run time; otherwise the join shuffles.
     """
-    raw = read_table(spark, tables_dir, "plug_devices")
-    return sized_for_broadcast(rg.load_devices(raw), n_rows=raw.count())
+    return rg.load_devices(read_table(spark, tables_dir, "plug_devices"))
 
 
 def rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loaded room registry, marked for broadcast when the raw table is small."""
-    raw = read_table(spark, tables_dir, "plug_rooms")
-    return sized_for_broadcast(rg.load_rooms(raw), n_rows=raw.count())
+    """Loaded room registry (broadcast decided by the planner, as for plugs)."""
+    return rg.load_rooms(read_table(spark, tables_dir, "plug_rooms"))
 
 
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,13 +59,22 @@ def quarantine_bad_readings(spark: SparkSession, tables_dir: str,
                             quarantine_table: str | None = None) -> DataFrame:
     """Every decoded record with its rejection reason (null when valid).
 
-    The rejected records, with every decoded field and the reason, are
-    written to a quarantine table partitioned by UTC broker day.
+    The records are decoded once; the rejected ones, with every decoded field
+    and the reason, are written to a quarantine table partitioned by UTC
+    broker day, and the reason of every record to a narrow table that is
+    read back as the result.
     """
-    checked = rd.with_rejection_reason(decoded(spark, tables_dir))
-    target = quarantine_table or new_work_dir(spark, "quarantine") + "/table"
-    rd.write_quarantine(checked.filter(F.col("reason").isNotNull()), target)
-    return checked.select("broker_partition", "record_offset", "reason")
+    work = new_work_dir(spark, "quarantine")
+    checked = rd.with_rejection_reason(decoded(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rd.write_quarantine(checked.filter(F.col("reason").isNotNull()),
+                            quarantine_table or f"{work}/table")
+        checked.select("broker_partition", "record_offset", "reason") \
+            .write.mode("errorifexists").parquet(f"{work}/reasons")
+    finally:
+        checked.unpersist()
+    return spark.read.schema("broker_partition int, record_offset bigint, reason string") \
+        .parquet(f"{work}/reasons")
 
 
 def quarantine_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC session time, adaptive execution with
@@ -20,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -66,9 +68,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(rows):
-    """Checkpoint ``rows`` into the session's checkpoint folder and cut their lineage."""
+    """Checkpoint ``rows`` into the session's checkpoint folder and cut their lineage.
+
+    Writing a checkpoint runs the plan a second time after the job that
+    materialises it; persisting first lets that write read the cached rows
+    instead of recomputing them.
+    """
     checkpoint_root(rows.sparkSession)
-    return rows.checkpoint(eager=True)
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return rows.checkpoint(eager=True)
+    finally:
+        rows.unpersist()
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plugwatch.functions.power import ENERGY_FACTOR_PER_MINUTE
 from plugwatch.operators.energy import attach_energy_registry
+from plugwatch.operators.joins import sized_for_broadcast
 from plugwatch.operators.readings import decode_readings, valid_readings
 from plugwatch.streaming.sinks import write_energy_batch
 
@@ -48,7 +49,9 @@ def start_energy_job(records: DataFrame, devices: DataFrame, rooms: DataFrame, e
                      lateness: str = LATENESS, trigger: dict | None = None,
                      spread_to: int | None = None) -> StreamingQuery:
     """Start the streaming energy job in append mode with a checkpoint."""
-    plugs, names = devices.persist(), rooms.persist()
+    # The registry is joined in every micro-batch: its size is checked once here.
+    plugs = sized_for_broadcast(devices).persist()
+    names = sized_for_broadcast(rooms).persist()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = attach_energy_registry(batch, plugs, names, factor)

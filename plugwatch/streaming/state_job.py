@@ -22,6 +22,7 @@ from plugwatch.functions.bands import band_state
 from plugwatch.functions.states import resolve_state, served_power
 from plugwatch.operators import model as md
 from plugwatch.operators.enrich import enrich_readings
+from plugwatch.operators.joins import sized_for_broadcast
 from plugwatch.operators.readings import decode_readings, with_rejection_reason
 from plugwatch.operators.state_logs import write_state_log
 from plugwatch.sources.tables import spread_over_cores
@@ -77,7 +78,9 @@ def start_state_job(records: DataFrame, devices: DataFrame, rooms: DataFrame, sc
                     columns: list[str] = STATE_COLUMNS,
                     trigger: dict | None = None) -> StreamingQuery:
     """Start the streaming state job; ``records`` is a stream of broker records."""
-    plugs, names = devices.persist(), rooms.persist()
+    # The registry is joined in every micro-batch: its size is checked once here.
+    plugs = sized_for_broadcast(devices).persist()
+    names = sized_for_broadcast(rooms).persist()
     run_folder = f"{log_root}/{run_id or run_stamp()}" if log_root else None
 
     def rejects(batch: DataFrame, batch_id: int) -> None:
