@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugwatch.functions.timestamps import as_utc, collect_instants, seconds_before, ts_literal
+from plugwatch.functions.timestamps import as_utc, collect_instants, seconds_before, ts_literal, utc_date
 from plugwatch.operators import stats
 from plugwatch.operators.topk import first_keys, percent_of_total, rank_top, top_with_remainder
 from plugwatch.session import reliable_checkpoint
@@ -46,6 +46,23 @@ def filter_terms(rows: DataFrame, column: str, include: list[str] | None = None,
     return rows
 
 
+def plug_availability(states: DataFrame) -> DataFrame:
+    """Per plug and UTC day: readings served, how many were OFF or DISCONNECTED.
+
+    Partial aggregation per (plug, day) runs before the shuffle, so a plug
+    that sends many records adds no skew.
+    """
+    def n(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+    per_day = states.groupBy(*PLUG_KEY, utc_date(F.col("ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        n(F.col("state") == F.lit("OFF")).alias("n_off"),
+        n(F.col("state") == F.lit("DISCONNECTED")).alias("n_disconnected"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return per_day.withColumn("disconnected_share",
+                              F.col("n_disconnected") / F.col("n_readings"))
+
+
 def latest_ts(states: DataFrame) -> dt.datetime | None:
     """The default as_of: the greatest ts of the rows."""
     return collect_instants(states, F.max("ts"))[0]

@@ -208,6 +208,14 @@ SELECT zone_id, device_id, zone_name, appliance, state, ts AS last_ts FROM band_
 WHERE role = 'essential' AND state IS NOT NULL AND ts <= (SELECT as_of FROM panel_time)
 QUALIFY row_number() OVER (PARTITION BY zone_id, device_id ORDER BY ts DESC, state DESC) = 1"""
 
+PLUG_AVAILABILITY_SQL = _PLUGS + """
+SELECT zone_id, device_id, CAST(ts AS DATE) AS day, count(*) AS n_readings,
+       count(*) FILTER (WHERE state = 'OFF') AS n_off,
+       count(*) FILTER (WHERE state = 'DISCONNECTED') AS n_disconnected,
+       min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) FILTER (WHERE state = 'DISCONNECTED') / count(*) AS disconnected_share
+FROM band_states GROUP BY zone_id, device_id, CAST(ts AS DATE)"""
+
 DEVICE_CURRENT_STATUS_SQL = _PLUGS + """
 SELECT zone_id, device_id, zone_name, appliance, role, ts AS last_ts, state AS last_state,
        power_w AS last_power_w, coalesce(state IN ('OFF', 'DISCONNECTED'), false) AS flagged
@@ -216,6 +224,11 @@ QUALIFY row_number() OVER (PARTITION BY zone_id, device_id
                            ORDER BY ts DESC, broker_partition DESC, record_offset DESC) = 1"""
 
 
+def plug_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plug and UTC day: readings served and how many were OFF or DISCONNECTED."""
+    return db.plug_availability(band_states(spark, tables_dir))
+
+
 def dashboard_refresh_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
                           out_dir: str | None = None) -> DataFrame:
     """Compute every monitoring panel for one as_of and write them as one snapshot.

@@ -60,6 +60,7 @@ CASES = {
     "band_state_job": (streams.band_state_job, readings.BAND_STATES_SQL),
     "daily_room_energy": (energy.daily_room_energy, energy.DAILY_ROOM_ENERGY_SQL),
     "quarantine_daily_report": (readings.quarantine_daily_report, readings.DAILY_REJECTIONS_SQL),
+    "plug_availability": (dashboard.plug_availability, dashboard.PLUG_AVAILABILITY_SQL),
 }
 
 
@@ -76,3 +77,16 @@ def test_query_matches_sql_odd_tables(spark, name):
     query, sql = CASES[name]
     odd = f"{data_root()}/odd"
     compare_with_sql(query(spark, odd), duck(odd), sql)
+
+
+LAZY_QUERIES = [readings.decode_plug_messages, readings.enrich_readings, readings.band_labels,
+                readings.unregistered_plug_readings, energy.gateway_gap_energy, dashboard.zone_power_share,
+                dashboard.current_zone_power, dashboard.essential_last_state, dashboard.plug_availability,
+                logs.read_state_logs, logs.state_log_skip_report, gateway.gateway_skip_report,
+                model.training_label_audit, registry.remove_zones_cascade]
+
+
+@pytest.mark.parametrize("query", LAZY_QUERIES, ids=lambda q: q.__name__)
+def test_plans_have_no_python_udfs(spark, tables_small, query):
+    plan = query(spark, tables_small)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
