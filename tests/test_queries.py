@@ -111,3 +111,25 @@ def test_record_jobs_keep_every_row(spark, tables_small, name):
         posts = events.filter("http.method = 'POST' AND message IS NOT NULL AND message != ''")
         assert out.count() == posts.count()
         assert out.filter(F.col("payload").contains('"secr"')).count() == 0
+
+
+def test_hourly_room_totals_equal_minute_totals(spark, tables_mid):
+    hourly = energy.room_hourly_energy_job(spark, tables_mid)
+    total_hourly = hourly.agg(F.sum("energy_wh")).first()[0]
+    rooms = readings.rooms(spark, tables_mid).select("zone_id")
+    minutes = energy.minutes(spark, tables_mid).join(rooms, "zone_id", "left_semi")
+    assert total_hourly == pytest.approx(minutes.agg(F.sum("energy_wh")).first()[0], rel=1e-9)
+    n_zones = hourly.select("zone_id").distinct().count()
+    n_hours = hourly.select("hour_start").distinct().count()
+    assert hourly.count() == n_zones * n_hours
+
+
+@pytest.mark.parametrize("query", [dashboard.zone_power_share, dashboard.zone_power_share_latest],
+                         ids=lambda q: q.__name__)
+def test_room_shares_total_one_hundred(spark, tables_mid, query):
+    rows = query(spark, tables_mid).collect()
+    shares = [r.share_pct for r in rows if r.share_pct is not None]
+    if shares:
+        assert sum(shares) == pytest.approx(100.0)
+    assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
+    assert sum(1 for r in rows if r.is_other) <= 1 and len(rows) <= 11
