@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plugwatch.operators.numbering import number_in_order
 from plugwatch.schemas import DEVICE_FIELDS
 
 DEVICE_KEY = ["zone_id", "device_id"]
@@ -118,13 +119,12 @@ def _numeric_id(c: Column) -> Column:
 def assign_zone_ids(accepted: DataFrame, rooms: DataFrame) -> DataFrame:
     """New room ids continuing after the numerically largest existing id.
 
-    The accepted requests of one change batch are numbered in one ordered
-    window; such batches are posted by people and stay small.
+    Accepted requests are numbered by (requested_at, zone_name) with a
+    distributed ordered numbering, so a large batch is not numbered in one task.
     """
     top = rooms.agg(F.max(_numeric_id(F.col("zone_id"))).alias("_max")).first()["_max"]
     start = F.lit(str(top or 0)).cast("decimal(38,0)")
-    order = Window.orderBy("requested_at", "zone_name")
-    numbered = accepted.withColumn("_i", F.row_number().over(order))
+    numbered = number_in_order(accepted, ["requested_at", "zone_name"], "_i")
     return numbered.select(
         (start + F.col("_i")).cast("decimal(38,0)").cast("string").alias("zone_id"),
         "requested_at", "zone_name")
