@@ -13,10 +13,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugwatch.functions.states import confidence_pct
+from plugwatch.operators.numbering import number_in_order
 
 SEED = 42
 HOLDOUT_PCT = 20
@@ -34,15 +35,11 @@ def complete_rows(rows: DataFrame) -> DataFrame:
 
 
 def frequency_index(rows: DataFrame, column: str) -> DataFrame:
-    """Distinct non-null values with their count and 0-based frequency rank.
-
-    A categorical column has few distinct values (the indexer keeps them all
-    in its model), so one ordered window over them is small.
-    """
+    """Distinct non-null values with their count and 0-based frequency rank (ties by value)."""
     counts = rows.filter(F.col(column).isNotNull()).groupBy(column) \
         .agg(F.count(F.lit(1)).alias("n_rows"))
-    order = Window.orderBy(F.col("n_rows").desc(), F.col(column).asc())
-    return counts.withColumn("idx", (F.row_number().over(order) - 1).cast("int"))
+    numbered = number_in_order(counts, [F.col("n_rows").desc(), F.col(column).asc()], "_pos")
+    return numbered.withColumn("idx", (F.col("_pos") - 1).cast("int")).drop("_pos")
 
 
 def is_holdout(seed: int = SEED, pct: int = HOLDOUT_PCT):

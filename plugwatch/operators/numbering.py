@@ -8,15 +8,19 @@ partition, are ordered in a single window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugwatch.session import reliable_checkpoint
 
 
-def number_in_order(rows: DataFrame, order_cols: list[str], out: str = "position",
+def number_in_order(rows: DataFrame, order_cols: list[str | Column], out: str = "position",
                     n_partitions: int | None = None) -> DataFrame:
-    """``rows`` with ``out`` = 1-based position in ``order_cols`` order (ties in any order)."""
+    """``rows`` with ``out`` = 1-based position in ``order_cols`` order (ties in any order).
+
+    ``order_cols`` are column names (ascending) or sort expressions such as
+    ``F.col("n").desc()``.
+    """
     n = n_partitions or rows.sparkSession.sparkContext.defaultParallelism
     # The partition of every row is fixed by the checkpoint, so the counts and
     # the local numbers below agree even if a stage is recomputed.

@@ -21,3 +21,11 @@ def test_empty_and_single_partition(spark):
     assert number_in_order(empty, ["a"]).count() == 0
     one = spark.createDataFrame([(3,), (1,), (2,)], "a int")
     assert [r.position for r in number_in_order(one, ["a"], n_partitions=1).orderBy("a").collect()] == [1, 2, 3]
+
+
+def test_descending_order_expressions(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("a", 3), ("b", 5), ("c", 3), ("d", 1)], "k string, n int")
+    got = [r.k for r in number_in_order(df, [F.col("n").desc(), F.col("k").asc()], n_partitions=3)
+           .orderBy("position").collect()]
+    assert got == ["b", "a", "c", "d"]
