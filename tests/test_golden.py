@@ -16,6 +16,7 @@ from plugwatch.operators import registry as rg
 from plugwatch.operators.enrich import band_served_states, enrich_readings
 from tests.builders import devices, reading, records, rooms
 
+# made-up readings for the test
 DAY = "2025-01-21"
 READINGS = [
     ("20:59:10", "1", "1", 120, "Active"),

@@ -12,6 +12,7 @@ GOOD = {"timestamp": "2025-10-13T05:33:46.508Z", "nome_zona": "Cucina", "elettro
 
 
 def _lines(spark):
+    # made-up log lines for the test, including a blank, a truncated and a non-object line
     no_zone = {k: v for k, v in GOOD.items() if k not in ("nome_zona", "role")}
     rows = [
         ("20251012230000", "part-00000-a.json", 1, json.dumps(GOOD)),

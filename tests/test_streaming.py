@@ -80,6 +80,7 @@ def test_state_job_restart_adds_no_duplicates(spark, scratch):
     _file(spark, source, [(10, 150), (20, -1), (30, 0.5)], 0)
     run("20251020000000")
     _file(spark, source, [(40, 5), (50, 250)], 100)
+    # a made-up unparsable record for the test
     records_bad = records(spark, ["not json"]).withColumn("record_offset", F.lit(200).cast("bigint"))
     records_bad.write.mode("append").parquet(source)
     run("20251020000100")
