@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,15 +37,27 @@ def _records_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_record_stream(spark, tables_dir, file_glob=RECORDS_FILE)
 
 
+@contextmanager
+def _cached_registry(spark: SparkSession, tables_dir: str):
+    """The loaded registry, persisted while a streaming query joins it in every batch."""
+    plugs, names = devices(spark, tables_dir).persist(), rooms(spark, tables_dir).persist()
+    try:
+        yield plugs, names
+    finally:
+        plugs.unpersist()
+        names.unpersist()
+
+
 def reading_state_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream records through decoding, quarantine, enrichment and the saved model."""
     work = work_dir or new_work_dir(spark, "reading-states")
     scorer = state_job.model_scorer(saved_model(spark, tables_dir))
-    query = state_job.start_state_job(
-        _records_stream(spark, tables_dir), devices(spark, tables_dir), rooms(spark, tables_dir),
-        scorer, f"{work}/states", f"{work}/quarantine", f"{work}/checkpoint",
-        log_root=f"{work}/logs")
-    query.awaitTermination()
+    with _cached_registry(spark, tables_dir) as (plugs, names):
+        query = state_job.start_state_job(
+            _records_stream(spark, tables_dir), plugs, names,
+            scorer, f"{work}/states", f"{work}/quarantine", f"{work}/checkpoint",
+            log_root=f"{work}/logs")
+        query.awaitTermination()
     return read_batch_table(spark, f"{work}/states", STATE_ROWS)
 
 
@@ -52,22 +65,24 @@ def band_state_job(spark: SparkSession, tables_dir: str, work_dir: str | None =
     """The served-state stream with the power bands standing in for the model."""
     work = work_dir or new_work_dir(spark, "band-states")
     schema = T.StructType([f for f in STATE_ROWS.fields if f.name != "confidence_pct"])
-    query = state_job.start_state_job(
-        _records_stream(spark, tables_dir), devices(spark, tables_dir), rooms(spark, tables_dir),
-        state_job.band_scorer(), f"{work}/states", f"{work}/quarantine", f"{work}/checkpoint",
-        columns=state_job.BAND_STATE_COLUMNS)
-    query.awaitTermination()
+    with _cached_registry(spark, tables_dir) as (plugs, names):
+        query = state_job.start_state_job(
+            _records_stream(spark, tables_dir), plugs, names,
+            state_job.band_scorer(), f"{work}/states", f"{work}/quarantine", f"{work}/checkpoint",
+            columns=state_job.BAND_STATE_COLUMNS)
+        query.awaitTermination()
     return read_batch_table(spark, f"{work}/states", schema)
 
 
 def minute_energy_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream records into closed per-plug minutes, appended once each."""
     work = work_dir or new_work_dir(spark, "minute-energy")
-    query = energy_job.start_energy_job(
-        _records_stream(spark, tables_dir), devices(spark, tables_dir), rooms(spark, tables_dir),
-        f"{work}/energy", f"{work}/checkpoint",
-        spread_to=spark.sparkContext.defaultParallelism)
-    query.awaitTermination()
+    with _cached_registry(spark, tables_dir) as (plugs, names):
+        query = energy_job.start_energy_job(
+            _records_stream(spark, tables_dir), plugs, names,
+            f"{work}/energy", f"{work}/checkpoint",
+            spread_to=spark.sparkContext.defaultParallelism)
+        query.awaitTermination()
     LOG.info("minute energy stream %s: %d late rows dropped by the watermark",
              query.id, energy_job.dropped_by_watermark(query))
     return read_batch_table(spark, f"{work}/energy", MINUTE_ENERGY)
@@ -85,15 +100,15 @@ def late_reading_drops(spark: SparkSession, tables_dir: str, n_slices: int = 8,
     work = work_dir or new_work_dir(spark, "late-drops")
     source, table, checkpoint = f"{work}/topic", f"{work}/energy", f"{work}/checkpoint"
     records = read_table(spark, tables_dir, "plug_messages")
-    plugs, names = devices(spark, tables_dir), rooms(spark, tables_dir)
     n_batches, state_rows = 0, 0
-    for _ in replay_in_broker_order(records, source, n_slices):
-        query = energy_job.start_energy_job(read_record_stream(spark, source), plugs, names,
-                                            table, checkpoint,
-                                            spread_to=spark.sparkContext.defaultParallelism)
-        query.awaitTermination()
-        n_batches += sum(1 for p in query.recentProgress if p["numInputRows"] > 0)
-        state_rows += energy_job.dropped_by_watermark(query)
+    with _cached_registry(spark, tables_dir) as (plugs, names):
+        for _ in replay_in_broker_order(records, source, n_slices):
+            query = energy_job.start_energy_job(read_record_stream(spark, source), plugs, names,
+                                                table, checkpoint,
+                                                spread_to=spark.sparkContext.defaultParallelism)
+            query.awaitTermination()
+            n_batches += sum(1 for p in query.recentProgress if p["numInputRows"] > 0)
+            state_rows += energy_job.dropped_by_watermark(query)
 
     readings = valid(spark, tables_dir)
     final_watermark = collect_instants(readings, F.max("ts"))[0]

@@ -49,9 +49,10 @@ def start_energy_job(records: DataFrame, devices: DataFrame, rooms: DataFrame, e
                      lateness: str = LATENESS, trigger: dict | None = None,
                      spread_to: int | None = None) -> StreamingQuery:
     """Start the streaming energy job in append mode with a checkpoint."""
-    # The registry is joined in every micro-batch: its size is checked once here.
-    plugs = sized_for_broadcast(devices).persist()
-    names = sized_for_broadcast(rooms).persist()
+    # The registry is joined in every micro-batch: its size is checked once
+    # here.  Callers keep the registry frames persisted while the query runs.
+    plugs = sized_for_broadcast(devices)
+    names = sized_for_broadcast(rooms)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = attach_energy_registry(batch, plugs, names, factor)

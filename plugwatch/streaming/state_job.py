@@ -78,9 +78,10 @@ def start_state_job(records: DataFrame, devices: DataFrame, rooms: DataFrame, sc
                     columns: list[str] = STATE_COLUMNS,
                     trigger: dict | None = None) -> StreamingQuery:
     """Start the streaming state job; ``records`` is a stream of broker records."""
-    # The registry is joined in every micro-batch: its size is checked once here.
-    plugs = sized_for_broadcast(devices).persist()
-    names = sized_for_broadcast(rooms).persist()
+    # The registry is joined in every micro-batch: its size is checked once
+    # here.  Callers keep the registry frames persisted while the query runs.
+    plugs = sized_for_broadcast(devices)
+    names = sized_for_broadcast(rooms)
     run_folder = f"{log_root}/{run_id or run_stamp()}" if log_root else None
 
     def rejects(batch: DataFrame, batch_id: int) -> None:
