@@ -29,6 +29,9 @@ BLOCKS = 4
 # Runs of words whose bit sums are held at a time; with the longest item they
 # must stay below 2^16.
 STEP = 8192
+# With no more items of a length, a run found in a block table is compared with
+# all of them; with more, only with those that its blocks name.
+FEW = 64
 # Benchmark text sent to the executors at once; a larger benchmark is searched
 # in several passes over the documents.
 ITEM_BYTES = 16 << 20
@@ -102,17 +105,21 @@ class ItemIndex:
                 if len(sums) <= length:
                     continue
                 found = fingerprints(sums[:step + length], length, stride)
-                blocks = found.view(np.uint16).astype(np.intp).reshape(-1, BLOCKS).T
-                any_hit = np.flatnonzero(np.logical_or.reduce([t[0].take(b) for t, b in zip(tables, blocks)]))
-                starts, items = [], []
-                for block, (_, begins, owners) in zip(blocks, tables):
-                    value = block[any_hit]
-                    first, count = begins[value], begins[value + 1] - begins[value]
-                    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                    starts.append(np.repeat(any_hit, count))
-                    items.append(owners[np.repeat(first, count) + place])
-                start, item = np.concatenate(starts), np.concatenate(items)
-                distance = np.bitwise_count(found[start] ^ prints[item])
+                blocks = np.ascontiguousarray(found.view(np.uint16).reshape(-1, BLOCKS).T).astype(np.intp)
+                hit = np.flatnonzero(np.logical_or.reduce([t[0].take(b) for t, b in zip(tables, blocks)]))
+                if len(members) <= FEW:
+                    start, item = np.tile(hit, len(members)), np.repeat(np.arange(len(members)), len(hit))
+                    distance = np.bitwise_count(found[hit] ^ prints[:, None]).ravel()
+                else:
+                    starts, items = [], []
+                    for block, (_, begins, owners) in zip(blocks, tables):
+                        value = block[hit]
+                        first, count = begins[value], begins[value + 1] - begins[value]
+                        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                        starts.append(np.repeat(hit, count))
+                        items.append(owners[np.repeat(first, count) + place])
+                    start, item = np.concatenate(starts), np.concatenate(items)
+                    distance = np.bitwise_count(found[start] ^ prints[item])
                 close = distance <= RADIUS
                 if close.any():
                     yield length, start[close] * stride + begin, members[item[close]], distance[close]
