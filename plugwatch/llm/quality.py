@@ -77,8 +77,9 @@ class LabelledSpace:
         basis = np.random.default_rng(1).normal(size=(TERMS, DIMENSIONS + 8)).astype(np.float32)
         for _ in range(4):
             basis = np.linalg.qr(matrix.T @ (matrix @ basis))[0] if len(rows) else basis
-        turn = np.linalg.svd(matrix @ basis, full_matrices=False)[2] if len(rows) else np.eye(len(basis.T))
-        self.vectors = (rarity[:, None] * (basis @ turn.T[:, :DIMENSIONS])).astype(np.float32)
+        placed = matrix @ basis
+        turn = np.linalg.eigh(placed.T @ placed)[1][:, ::-1]  # strongest directions first
+        self.vectors = (rarity[:, None] * (basis @ turn[:, :DIMENSIONS])).astype(np.float32)
         self.known = self._unit(rows)
         self.labels, self.weights = labels.astype(np.float32), weights.astype(np.float32)
 

@@ -143,7 +143,7 @@ def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: int =
         return network
     draw = np.random.default_rng(seed)
     order = draw.permutation(len(texts))
-    kept_out, fitted = order[:len(order) // 4], order[len(order) // 4:]
+    kept_out, fitted = np.split(order, [max(1, len(order) // 4)])
     parameters = [network.embedding, *network.filters, network.output, network.bias]
     squares = [np.full(p.shape, 1e-6, dtype=np.float32) for p in parameters]
     for epoch in range(EPOCHS):
