@@ -98,7 +98,7 @@ class LabelledSpace:
             cosine = block @ self.known.T
             k = min(NEIGHBOURS, len(self.known))
             near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-            vote = np.maximum(np.take_along_axis(cosine, near, 1), 1e-6) ** 8 * self.weights[near]
+            vote = np.maximum(np.take_along_axis(cosine, near, 1), 1e-3) ** 8 * self.weights[near]
             found.append((vote * self.labels[near]).sum(1) / vote.sum(1))
         return np.concatenate(found)
 
