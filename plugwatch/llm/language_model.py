@@ -281,8 +281,9 @@ def text_log_probability(documents: DataFrame, trained, id_col: str = "doc_id",
     answer = "chunk long, kind int, owner int, counts binary, seen binary, covered binary"
 
     words = stored(
-        chunks.groupBy("chunk").applyInPandas(
-            lambda chunk: _ask_words(chunk, owners), "owner int, chunk long, keys binary, counts binary")
+        chunks.mapInPandas(
+            lambda batches: (_ask_words(batch.iloc[k:k + 1], owners) for batch in batches for k in range(len(batch))),
+            "owner int, chunk long, keys binary, counts binary")
         .groupBy("owner").applyInPandas(_answer_words, answer), "word-counts")
     facts = _facts(words, 0)
     facts = facts if len(facts) > 1 else np.zeros(RELIABLE + 4, dtype=np.int64)
