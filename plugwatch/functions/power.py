@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 ENERGY_FACTOR_PER_MINUTE = 0.0167
 
 # Power value text read as a number: decimals and exponents, plus "NaN".
-NUMBER_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The optional gateway check: an unsigned decimal, which also rejects -1.
-UNSIGNED_DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?$"
+UNSIGNED_DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?\z"
 
 # Power a plug reports when it cannot be reached.
 UNREACHABLE_W = -1.0

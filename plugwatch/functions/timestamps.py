@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date and time with an optional fraction and an optional offset.
 ISO_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-               r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$")
-_HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+               r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
+_HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 MICROS_PER_SECOND = 1_000_000
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from plugwatch.functions.timestamps import utc_date
 from plugwatch.schemas import ENERGY_KEY, MINUTE_ENERGY
 from plugwatch.session import reliable_checkpoint
+from plugwatch.sources.tables import path_exists
 
 ENERGY_PARTITION = "date"
 
@@ -32,15 +33,20 @@ def with_partition(minutes: DataFrame) -> DataFrame:
 
 
 def write_energy(minutes: DataFrame, table_path: str) -> None:
-    """Write minutes into their date partitions, replacing those dates."""
-    (with_partition(minutes).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(ENERGY_PARTITION).parquet(table_path))
+    """Store minutes: into a new table as they are, into an existing one by key."""
+    if path_exists(minutes.sparkSession, table_path):
+        upsert_energy(minutes.sparkSession, table_path, minutes)
+    else:
+        with_partition(minutes).write.partitionBy(ENERGY_PARTITION).parquet(table_path)
 
 
-def read_energy(spark: SparkSession, table_path: str) -> DataFrame:
+def _read_partitioned(spark: SparkSession, table_path: str) -> DataFrame:
     schema = T.StructType(list(MINUTE_ENERGY.fields) + [T.StructField(ENERGY_PARTITION, T.DateType())])
-    return spark.read.schema(schema).parquet(table_path).drop(ENERGY_PARTITION)
+    return spark.read.schema(schema).parquet(table_path)
+
+
+def read_energy(spark: SparkSession, table_path: str) -> DataFrame:
+    return _read_partitioned(spark, table_path).drop(ENERGY_PARTITION)
 
 
 def upsert_energy(spark: SparkSession, table_path: str, new: DataFrame) -> None:
@@ -50,8 +56,8 @@ def upsert_energy(spark: SparkSession, table_path: str, new: DataFrame) -> None:
     before the rewrite, so the write never reads the files it replaces.
     """
     new = reliable_checkpoint(with_partition(new))
-    dates = new.select(ENERGY_PARTITION).distinct()
-    stored = with_partition(read_energy(spark, table_path)).join(dates, ENERGY_PARTITION, "left_semi")
+    dates = [row[0] for row in new.select(ENERGY_PARTITION).distinct().collect()]  # one a day
+    stored = _read_partitioned(spark, table_path).filter(F.col(ENERGY_PARTITION).isin(dates))
     merged = reliable_checkpoint(merge_by_key(stored, new, ENERGY_KEY + [ENERGY_PARTITION]))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(ENERGY_PARTITION).parquet(table_path))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from plugwatch.operators.numbering import number_in_order
 from plugwatch.schemas import DEVICE_FIELDS
+from plugwatch.sources.csv_text import CSV_WRITE
 
 DEVICE_KEY = ["zone_id", "device_id"]
 ROOM_KEY = ["zone_id"]
@@ -22,7 +23,7 @@ ROOM_KEY = ["zone_id"]
 ROLES = ("essential", "utility", "svago", "other")
 CONNECTIONS = ("simulation", "tapo", "meross")
 
-_PLAIN_INTEGER = r"^[0-9]+$"
+_PLAIN_INTEGER = r"^[0-9]+\z"
 
 
 def _unique_keys(rows: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
@@ -167,9 +168,10 @@ def append_devices(devices: DataFrame, assigned: DataFrame) -> DataFrame:
     return devices.select(*DEVICE_FIELDS).unionByName(assigned.select(*DEVICE_FIELDS))
 
 
-def write_registry(rooms: DataFrame, devices: DataFrame, snapshot_dir: str) -> None:
-    """Write both registry files as header CSV into a new snapshot folder."""
-    rooms.select("zone_id", "zone_name").coalesce(1).write.mode("errorifexists") \
-        .option("header", True).csv(f"{snapshot_dir}/rooms")
-    devices.select(*DEVICE_FIELDS).coalesce(1).write.mode("errorifexists") \
-        .option("header", True).csv(f"{snapshot_dir}/plugs")
+def write_registry(rooms: DataFrame, devices: DataFrame, snapshot_dir: str,
+                   single_file: bool = False) -> None:
+    """Write rooms and plugs as header CSV into a new snapshot folder; one file each only on request."""
+    tables = {"rooms": rooms.select("zone_id", "zone_name"), "plugs": devices.select(*DEVICE_FIELDS)}
+    for name, rows in tables.items():
+        (rows.coalesce(1) if single_file else rows).write.mode("errorifexists") \
+            .options(**CSV_WRITE).csv(f"{snapshot_dir}/{name}")

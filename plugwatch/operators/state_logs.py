@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from plugwatch.functions.timestamps import parse_iso_instant
 from plugwatch.schemas import STATE_LOG_RECORD
+from plugwatch.sources.csv_text import CSV_WRITE
 
-LOG_FILE_PATTERN = r"^part-.*\.json$"
+LOG_FILE_PATTERN = r"^part-.*\.json\z"
 LOG_FILE_GLOB = "part-*.json"
 
 # Wire names of the seven state-log fields, in export order.
@@ -108,7 +109,7 @@ def export_state_csv(states: DataFrame, path: str, single_file: bool = False) ->
     out = export_columns(states)
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode("errorifexists").option("header", True)
+    (out.write.mode("errorifexists").options(**CSV_WRITE)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 

@@ -20,9 +20,9 @@ def state_log_skip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sl.skip_report(read_table(spark, tables_dir, "state_log_lines"))
 
 
-def state_log_export_job(spark: SparkSession, tables_dir: str, single_file: bool = True,
+def state_log_export_job(spark: SparkSession, tables_dir: str, single_file: bool = False,
                          out_dir: str | None = None) -> DataFrame:
-    """Write every counted log line as one seven-column header CSV; return its rows."""
+    """Write every counted log line as seven-column header CSV (one file on request); return its rows."""
     rows = sl.export_columns(read_state_logs(spark, tables_dir))
     target = out_dir or new_work_dir(spark, "state-export") + "/states.csv"
     sl.export_state_csv(read_state_logs(spark, tables_dir), target, single_file)

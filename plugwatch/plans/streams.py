@@ -24,17 +24,18 @@ from plugwatch.plans.readings import devices, rooms, valid
 from plugwatch.schemas import MINUTE_ENERGY, STATE_ROWS
 from plugwatch.session import new_work_dir
 from plugwatch.sources.broker import read_record_stream
-from plugwatch.sources.tables import read_table
+from plugwatch.sources.tables import read_table, table_path
 from plugwatch.streaming import energy_job, state_job
 from plugwatch.streaming.replay import replay_in_broker_order
 from plugwatch.streaming.sinks import read_batch_table
 
-RECORDS_FILE = "plug_messages.parquet"
 LOG = logging.getLogger(__name__)
 
 
-def _records_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_record_stream(spark, tables_dir, file_glob=RECORDS_FILE)
+def _records_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The broker table as a stream, whether it is one file or a folder of part files."""
+    return read_record_stream(spark, table_path(tables_dir, "plug_messages"),
+                              max_files_per_trigger=files_per_batch)
 
 
 @contextmanager
@@ -48,26 +49,31 @@ def _cached_registry(spark: SparkSession, tables_dir: str):
         names.unpersist()
 
 
-def reading_state_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream records through decoding, quarantine, enrichment and the saved model."""
+def reading_state_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Stream records through decoding, quarantine, enrichment and the saved model.
+
+    ``files_per_batch`` bounds what one micro-batch reads of a long backlog.
+    """
     work = work_dir or new_work_dir(spark, "reading-states")
     scorer = state_job.model_scorer(saved_model(spark, tables_dir))
     with _cached_registry(spark, tables_dir) as (plugs, names):
         query = state_job.start_state_job(
-            _records_stream(spark, tables_dir), plugs, names,
+            _records_stream(spark, tables_dir, files_per_batch), plugs, names,
             scorer, f"{work}/states", f"{work}/quarantine", f"{work}/checkpoint",
             log_root=f"{work}/logs")
         query.awaitTermination()
     return read_batch_table(spark, f"{work}/states", STATE_ROWS)
 
 
-def band_state_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def band_state_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                   files_per_batch: int | None = None) -> DataFrame:
     """The served-state stream with the power bands standing in for the model."""
     work = work_dir or new_work_dir(spark, "band-states")
     schema = T.StructType([f for f in STATE_ROWS.fields if f.name != "confidence_pct"])
     with _cached_registry(spark, tables_dir) as (plugs, names):
         query = state_job.start_state_job(
-            _records_stream(spark, tables_dir), plugs, names,
+            _records_stream(spark, tables_dir, files_per_batch), plugs, names,
             state_job.band_scorer(), f"{work}/states", f"{work}/quarantine", f"{work}/checkpoint",
             columns=state_job.BAND_STATE_COLUMNS)
         query.awaitTermination()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plugwatch.functions.timestamps import as_utc, ts_literal, utc_date
+from plugwatch.sources.tables import path_exists
 
 BATCH_COLUMN = "batch_id"
 DATE_COLUMN = "date"
@@ -69,6 +70,8 @@ def read_batch_table(spark: SparkSession, table_path: str, schema) -> DataFrame:
     """Rows of a table written by micro-batches, without the partition columns."""
     full = T.StructType(list(schema.fields) + [T.StructField(DATE_COLUMN, T.DateType()),
                                                 T.StructField(BATCH_COLUMN, T.LongType())])
+    if not path_exists(spark, table_path):  # no batch had rows
+        return spark.createDataFrame([], full).drop(DATE_COLUMN, BATCH_COLUMN)
     return spark.read.schema(full).parquet(table_path).drop(DATE_COLUMN, BATCH_COLUMN)
 
 
