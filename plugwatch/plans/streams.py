@@ -34,7 +34,8 @@ LOG = logging.getLogger(__name__)
 
 def _records_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The broker table as a stream, whether it is one file or a folder of part files."""
-    return read_record_stream(spark, table_path(tables_dir, "plug_messages"),
+    # A plain path would have to be a folder; a pattern may match a file as well.
+    return read_record_stream(spark, table_path(tables_dir, "{plug_messages}"),
                               max_files_per_trigger=files_per_batch)
 
 
