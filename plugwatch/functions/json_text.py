@@ -10,11 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A JSON number token.
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
+def as_elements(json_text: Column, schema: T.StructType) -> Column:
+    """The text read as the elements of an array: exactly one, not null, if it is a JSON object.
+
+    Spark's reader stops at an object's end; within an array it also rejects
+    what follows the object.
+    """
+    return F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), T.ArrayType(schema),
+                       {"allowSingleQuotes": "false"})
+
+
 def member_number_token(json_text: Column, key: str) -> Column:
     """The number written for member ``key`` of an object, or null."""
     pattern = r'[{,]\s*"' + key + r'"\s*:\s*(' + JSON_NUMBER + r')\s*[,}]'

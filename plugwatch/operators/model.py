@@ -16,7 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugwatch.functions.states import confidence_pct
+from plugwatch.functions.bands import OTHER
+from plugwatch.functions.power import is_finite
+from plugwatch.functions.states import confidence_pct, resolve_state
 from plugwatch.operators.numbering import number_in_order
 
 SEED = 42
@@ -107,6 +109,27 @@ def predict_states(rows: DataFrame, model: PipelineModel) -> DataFrame:
         .drop(*[c for c in _MODEL_COLUMNS if c != "probabilities"])
 
 
+def rescore_states(states: DataFrame, model: PipelineModel) -> DataFrame:
+    """Logged states next to the states that ``model`` gives for the same readings.
+
+    Logs store 0 W for an unreachable plug, so DISCONNECTED stays.  A reading
+    without a finite power has no new state.
+    """
+    power, usable = F.col("_power"), F.col("_power").isNotNull() & is_finite(F.col("_power"))
+    asked = states.select(
+        "run_id", "file_name", "line_no", "ts", F.col("appliance").alias("_appliance"),
+        F.col("power_w").alias("_power"), F.col("state").alias("old_state"),
+        F.coalesce("appliance", F.lit(OTHER)).alias("appliance")) \
+        .withColumn("power_w", F.when(usable, power).otherwise(0.0))
+    state = F.when(F.col("old_state") == "DISCONNECTED", F.lit("DISCONNECTED")) \
+        .otherwise(resolve_state(power, F.col("appliance"), F.col("predicted")))
+    return predict_states(asked, model).select(
+        "run_id", "file_name", "line_no", "ts", F.col("_appliance").alias("appliance"), power.alias("power_w"),
+        "old_state", F.when(usable, state).alias("new_state"),
+        F.when(usable, F.col("confidence_pct")).alias("confidence_pct")) \
+        .withColumn("changed", ~F.col("new_state").eqNullSafe(F.col("old_state")))
+
+
 def accuracy(predictions: DataFrame) -> DataFrame:
     """Per-state and overall (state null) counts and share of correct predictions."""
     correct = F.when(F.col("predicted") == F.col("state"), 1).otherwise(0)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugwatch.functions.json_text import member_text
+from plugwatch.functions.json_text import as_elements, member_text
 from plugwatch.functions.power import is_finite, is_unsigned_decimal, parse_power
 from plugwatch.functions.timestamps import parse_iso_instant, utc_date
 from plugwatch.schemas import READING_KEYS
@@ -31,7 +31,8 @@ def decode_readings(records: DataFrame) -> DataFrame:
     text = F.col("payload").cast("string")
     parsed = records.select("broker_partition", "record_offset", "broker_ts",
                             text.alias("_text")) \
-        .withColumn("_j", F.from_json("_text", READING_KEYS))
+        .withColumn("_found", as_elements(F.col("_text"), READING_KEYS)) \
+        .withColumn("_j", F.when(F.size("_found") == 1, F.col("_found")[0]))
     value = member_text(F.col("_text"), F.col("_j.value"), "value")
     fields = F.struct(
         F.col("broker_partition"), F.col("record_offset"), F.col("broker_ts"),

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from plugwatch.functions.json_text import as_elements
 from plugwatch.functions.timestamps import parse_iso_instant
 from plugwatch.schemas import STATE_LOG_RECORD
 from plugwatch.sources.csv_text import CSV_WRITE
@@ -39,7 +41,10 @@ def is_blank(line: Column) -> Column:
 
 
 def is_json_object(line: Column) -> Column:
-    return F.json_object_keys(line).isNotNull()
+    """Whether the whole text is one JSON object."""
+    found = as_elements(line, T.StructType([STATE_LOG_RECORD[0]]))
+    objects = F.aggregate(found, F.lit(0), lambda n, x: n + F.when(x.isNull(), 2).otherwise(1))
+    return F.coalesce(objects == 1, F.lit(False))
 
 
 def _typed_fields(record: Column) -> list[Column]:

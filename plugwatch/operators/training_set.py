@@ -10,7 +10,7 @@ seeded hash of the row id, so the set does not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plugwatch.functions.bands import OTHER, POWER_BANDS
@@ -96,3 +96,38 @@ def balanced_training_set(spark: SparkSession, n_per_state: int = 3000, seed: in
     return joined.select(
         "appliance", (F.col("lo") + position * (F.col("hi") - F.col("lo"))).alias("power_w"),
         draws.state.alias("state"))
+
+
+def even_shares(available: dict[str, int], total: int) -> dict[str, int]:
+    """Split ``total`` as evenly as what each name has ``available`` allows."""
+    shares = {}
+    for name in sorted(available, key=lambda n: (available[n], n)):
+        shares[name] = min(available[name], (total - sum(shares.values())) // (len(available) - len(shares)))
+    return shares
+
+
+def fleet_training_set(labelled: DataFrame, n_per_state: int = 3000, seed: int = 42) -> DataFrame:
+    """Up to ``n_per_state`` band-labelled readings of each state, the same number of each.
+
+    Within a state the appliances share the rows evenly.  A seeded hash of the
+    reading's key decides which are drawn, whatever the order of the input;
+    each appliance's readings are first narrowed in 256 parts, so that no task
+    orders all readings of a common one.  ``labelled`` is read twice.
+    """
+    low, high = SAMPLING_RANGES["Active"]
+    candidates = labelled.filter(F.col("band_state").isin(*SAMPLING_RANGES) & F.col("power_w").between(low, high)) \
+        .withColumnRenamed("band_state", "state")
+    counts = {state: {} for state in SAMPLING_RANGES}
+    for row in candidates.groupBy("state", "appliance").count().collect():  # one row for each band at most
+        counts[row["state"]][row["appliance"]] = row["count"]
+    most = min(n_per_state, *(sum(c.values()) for c in counts.values()))
+    shares = labelled.sparkSession.createDataFrame(
+        [(state, name, share) for state, c in counts.items() for name, share in even_shares(c, most).items()],
+        "state string, appliance string, _share int")
+    keys, order = ["state", "appliance"], ["_draw", "broker_partition", "record_offset"]
+    drawn = candidates.join(F.broadcast(shares), keys) \
+        .withColumn("_draw", F.xxhash64(F.lit(seed), "broker_partition", "record_offset"))
+    for group in ([*keys, F.pmod("_draw", F.lit(256))], keys):
+        drawn = drawn.withColumn("_place", F.row_number().over(Window.partitionBy(*group).orderBy(*order))) \
+            .filter("_place <= _share")
+    return drawn.select("broker_partition", "record_offset", "appliance", "power_w", "state")

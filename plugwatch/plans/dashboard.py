@@ -10,12 +10,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plugwatch.functions.timestamps import ts_literal
 from plugwatch.operators import dashboard as db
-from plugwatch.operators.state_logs import parse_state_log_lines
+from plugwatch.operators.state_logs import STATE_COLUMNS, parse_state_log_lines
 from plugwatch.plans import sql_views as _v
 from plugwatch.plans.readings import band_states
-from plugwatch.session import new_work_dir
+from plugwatch.session import new_work_dir, written_once
 from plugwatch.sources.tables import read_table
 
 
@@ -233,33 +235,39 @@ def dashboard_refresh_job(spark: SparkSession, tables_dir: str, as_of: dt.dateti
                           out_dir: str | None = None) -> DataFrame:
     """Compute every monitoring panel for one as_of and write them as one snapshot.
 
-    Reading panels use the state logs, per-plug panels the served band
-    states, and energy panels the minute energy of the broker records; each
-    source is read once (the per-plug summary and the hourly table are
-    checkpointed and shared by their panels).  Each panel is written as
-    Parquet under ``out_dir/<panel>``; the result lists the panels with their
-    row counts and folders.
+    All panels answer for ``as_of`` (default: the latest reading).  Reading
+    panels use one series, the logged states followed by the served band
+    states of the broker records, which is written once and read by each of
+    them.  Per-plug panels use the broker records' states, and energy panels
+    the minutes that had ended by then.  Each panel is written as Parquet
+    under ``out_dir/<panel>``; the result lists the panels with their row
+    counts and folders.
     """
     from plugwatch.operators import energy as eg
     from plugwatch.plans.energy import minutes as minute_rows
 
     out = out_dir or new_work_dir(spark, "dashboard")
-    logs = logged_states(spark, tables_dir)
-    log_as_of = _as_of(logs, as_of)
-    summary, plug_as_of = plug_summary(spark, tables_dir, as_of)
-    based = eg.hourly_base(minute_rows(spark, tables_dir))
+    served = band_states(spark, tables_dir).withColumn("confidence_pct", F.lit(None).cast("double"))
+    series = written_once(logged_states(spark, tables_dir).select(*STATE_COLUMNS)
+                          .unionByName(served.select(*STATE_COLUMNS)), "dashboard-series")
+    as_of = _as_of(series, as_of)
+    summary, _ = plug_summary(spark, tables_dir, as_of)
+    ended = minute_rows(spark, tables_dir)
+    if as_of is not None:
+        ended = ended.filter(F.col("window_end") <= ts_literal(as_of))
+    based = eg.hourly_base(ended)
     panels = {
-        "current_total_power": db.current_total_power(logs, log_as_of),
-        "zone_power_share": db.zone_power_share(logs, log_as_of),
-        "current_zone_power": db.current_zone_power(logs, log_as_of),
-        "idle_median_power": db.idle_median_power(logs, log_as_of),
-        "idle_appliance_count": db.idle_appliance_count(logs, log_as_of),
-        "essential_state_share": db.essential_state_share(logs, log_as_of),
-        "essential_last_state": db.essential_last_state(logs, log_as_of),
-        "current_total_power_latest": db.current_total_power_latest(summary, plug_as_of),
-        "zone_power_share_latest": db.zone_power_share_latest(summary, plug_as_of),
-        "current_zone_power_latest": db.current_zone_power_latest(summary, plug_as_of),
-        "idle_device_count": db.idle_device_count(summary, plug_as_of),
+        "current_total_power": db.current_total_power(series, as_of),
+        "zone_power_share": db.zone_power_share(series, as_of),
+        "current_zone_power": db.current_zone_power(series, as_of),
+        "idle_median_power": db.idle_median_power(series, as_of),
+        "idle_appliance_count": db.idle_appliance_count(series, as_of),
+        "essential_state_share": db.essential_state_share(series, as_of),
+        "essential_last_state": db.essential_last_state(series, as_of),
+        "current_total_power_latest": db.current_total_power_latest(summary, as_of),
+        "zone_power_share_latest": db.zone_power_share_latest(summary, as_of),
+        "current_zone_power_latest": db.current_zone_power_latest(summary, as_of),
+        "idle_device_count": db.idle_device_count(summary, as_of),
         "essential_device_last_state": db.essential_device_last_state(summary),
         "device_current_status": db.device_current_status(summary),
     }

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugwatch.functions.bands import band_state
+from plugwatch.functions.timestamps import utc_date
 from plugwatch.operators import model as md
+from plugwatch.operators.state_logs import parse_state_log_lines
+from plugwatch.operators.training_set import fleet_training_set
 from plugwatch.plans import sql_views as _v
-from plugwatch.plans.readings import enriched
-from plugwatch.session import new_work_dir
+from plugwatch.plans.readings import band_labels, enriched
+from plugwatch.session import new_work_dir, written_once
 from plugwatch.sources.tables import read_table
+from plugwatch.sources.training import write_training_csv
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,10 +32,9 @@ def fit_and_save(spark: SparkSession, tables_dir: str, model_dir: str | None = N
     return path, model, train, holdout
 
 
-def saved_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """Train, save and reload the model, as the scoring job loads it at start."""
-    path, _, _, _ = fit_and_save(spark, tables_dir)
-    return md.load_model(path)
+def saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> PipelineModel:
+    """The model saved in ``model_dir``; without one, a new model is trained, saved and reloaded."""
+    return md.load_model(model_dir or fit_and_save(spark, tables_dir)[0])
 
 
 def index_appliances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,17 +74,42 @@ def state_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.accuracy(md.predict_states(holdout, model))
 
 
-def predict_reading_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_reading_states(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Enriched readings scored by the saved model."""
-    model = saved_model(spark, tables_dir)
+    model = saved_model(spark, tables_dir, model_dir)
     return md.predict_states(enriched(spark, tables_dir), model).select(
         "broker_partition", "record_offset", "appliance", "power_w", "predicted",
         "probabilities", "confidence_pct")
 
 
-def model_band_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def state_log_rescore_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                          states_table: str | None = None) -> DataFrame:
+    """Give the logged state history new states from a saved model, and mark what changed.
+
+    The new states are written as a table partitioned by UTC day and read back.
+    """
+    logged = parse_state_log_lines(read_table(spark, tables_dir, "state_log_lines"))
+    rows = md.rescore_states(logged, saved_model(spark, tables_dir, model_dir))
+    table = states_table or new_work_dir(spark, "rescored-states")
+    rows.withColumn("day", utc_date(F.col("ts"))).write.partitionBy("day").parquet(table)
+    return spark.read.schema(rows.schema).parquet(table).select(*rows.columns)
+
+
+def fleet_training_set_job(spark: SparkSession, tables_dir: str, csv_path: str | None = None,
+                           n_per_state: int = 3000, seed: int = 42) -> DataFrame:
+    """A balanced labelled training set drawn from the fleet's own readings, also written as CSV.
+
+    Fails when ``csv_path`` exists.
+    """
+    labelled = written_once(band_labels(spark, tables_dir), "band-labels")
+    drawn = written_once(fleet_training_set(labelled, n_per_state, seed), "fleet-training-set")
+    write_training_csv(drawn, csv_path or new_work_dir(spark, "fleet-training-csv"))
+    return drawn
+
+
+def model_band_agreement(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per appliance, how often the model agrees with the band label."""
-    model = saved_model(spark, tables_dir)
+    model = saved_model(spark, tables_dir, model_dir)
     rows = enriched(spark, tables_dir).withColumn(
         "band_state", band_state(F.col("appliance"), F.col("power_w"))) \
         .filter(F.col("band_state") != F.lit("Unknown"))

@@ -51,13 +51,14 @@ def _cached_registry(spark: SparkSession, tables_dir: str):
 
 
 def reading_state_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                      files_per_batch: int | None = None) -> DataFrame:
+                      files_per_batch: int | None = None, model_dir: str | None = None) -> DataFrame:
     """Stream records through decoding, quarantine, enrichment and the saved model.
 
+    Without ``model_dir``, the folder of a saved model, a new one is trained.
     ``files_per_batch`` bounds what one micro-batch reads of a long backlog.
     """
     work = work_dir or new_work_dir(spark, "reading-states")
-    scorer = state_job.model_scorer(saved_model(spark, tables_dir))
+    scorer = state_job.model_scorer(saved_model(spark, tables_dir, model_dir))
     with _cached_registry(spark, tables_dir) as (plugs, names):
         query = state_job.start_state_job(
             _records_stream(spark, tables_dir, files_per_batch), plugs, names,

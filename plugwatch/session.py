@@ -82,6 +82,13 @@ def reliable_checkpoint(rows):
         rows.unpersist()
 
 
+def written_once(rows, purpose: str):
+    """``rows`` as a Parquet table in a new work folder, for jobs that read them several times."""
+    folder = new_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

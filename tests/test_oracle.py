@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from plugwatch.plans import dashboard, energy, gateway, logs, model, readings, registry, streams
+from plugwatch.plans import dashboard, energy, gateway, history, logs, model, readings, registry, streams
 from tests.frames import compare_with_sql, duck
 
 CASES = {
@@ -60,6 +60,9 @@ CASES = {
     "band_state_job": (streams.band_state_job, readings.BAND_STATES_SQL),
     "daily_room_energy": (energy.daily_room_energy, energy.DAILY_ROOM_ENERGY_SQL),
     "quarantine_daily_report": (readings.quarantine_daily_report, readings.DAILY_REJECTIONS_SQL),
+    "essential_outage_job": (history.essential_outage_job, history.ESSENTIAL_OUTAGES_SQL),
+    "state_energy_job": (history.state_energy_job, history.STATE_ENERGY_SQL),
+    "plug_clock_report": (history.plug_clock_report, history.PLUG_CLOCKS_SQL),
     "plug_availability": (dashboard.plug_availability, dashboard.PLUG_AVAILABILITY_SQL),
 }
 
@@ -71,7 +74,8 @@ def test_query_matches_sql(spark, tables_small, name):
 
 
 @pytest.mark.parametrize("name", ["decode_plug_messages", "minute_energy", "room_hourly_energy_job",
-                                  "zone_power_share", "device_current_status", "registry_key_conflicts"])
+                                  "zone_power_share", "device_current_status", "registry_key_conflicts",
+                                  "essential_outage_job", "state_energy_job", "plug_clock_report"])
 def test_query_matches_sql_odd_tables(spark, name):
     from tests.conftest import data_root
     query, sql = CASES[name]

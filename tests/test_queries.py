@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from plugwatch.functions.bands import band_state
 from plugwatch.operators import dashboard as db
-from plugwatch.plans import dashboard, energy, model, readings, registry, streams
+from plugwatch.operators.training_set import even_shares, fleet_training_set
+from plugwatch.plans import dashboard, energy, logs, model, readings, registry, streams
 from plugwatch.streaming.state_job import model_scorer, served_states
 
 
@@ -78,16 +81,27 @@ def test_registry_update_leaves_unique_new_keys(spark, tables_mid):
 
 
 def test_dashboard_refresh_matches_single_panels(spark, tables_small):
-    listing = {r.panel: r for r in dashboard.dashboard_refresh_job(spark, tables_small).collect()}
-    singles = {
-        "current_total_power": dashboard.current_total_power,
-        "zone_power_share": dashboard.zone_power_share,
-        "device_current_status": dashboard.device_current_status,
-        "hourly_zone_energy": energy.hourly_zone_energy,
-    }
-    for name, query in singles.items():
-        stored = sorted(map(tuple, spark.read.parquet(listing[name].path).collect()), key=str)
-        assert stored == sorted(map(tuple, query(spark, tables_small).collect()), key=str), name
+    def panels(as_of, queries):
+        listing = {r.panel: r for r in dashboard.dashboard_refresh_job(spark, tables_small, as_of).collect()}
+        for name, query in queries.items():
+            stored = sorted(map(tuple, spark.read.parquet(listing[name].path).collect()), key=str)
+            assert stored == sorted(map(tuple, query(as_of).collect()), key=str), name
+        return listing
+
+    # At the end of the logs only they have readings.
+    logged = db.latest_ts(dashboard.logged_states(spark, tables_small))
+    panels(logged, {
+        "current_total_power": lambda t: dashboard.current_total_power(spark, tables_small, t),
+        "zone_power_share": lambda t: dashboard.zone_power_share(spark, tables_small, t),
+    })
+    # In the middle of the broker records, energy ends there too.
+    middle = dt.datetime(2025, 10, 24, 12, 0, tzinfo=dt.timezone.utc)
+    listing = panels(middle, {
+        "device_current_status": lambda t: dashboard.device_current_status(spark, tables_small, t),
+        "current_total_power_latest": lambda t: dashboard.current_total_power_latest(spark, tables_small, t),
+    })
+    last = spark.read.parquet(listing["hourly_zone_energy"].path).agg(F.max("hour_start").cast("long")).first()[0]
+    assert middle.timestamp() - 2 * 3600 < last <= middle.timestamp()
 
 
 def test_late_drop_accounting(spark, tables_small):
@@ -133,3 +147,33 @@ def test_room_shares_total_one_hundred(spark, tables_mid, query):
         assert sum(shares) == pytest.approx(100.0)
     assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
     assert sum(1 for r in rows if r.is_other) <= 1 and len(rows) <= 11
+
+
+def test_logged_states_rescored_by_a_given_model(spark, tables_small, scratch):
+    path = model.fit_and_save(spark, tables_small, f"{scratch}/model")[0]
+    rows = model.state_log_rescore_job(spark, tables_small, path, f"{scratch}/states").persist()
+    assert rows.count() == logs.read_state_logs(spark, tables_small).count()
+    assert rows.filter("changed != (NOT new_state <=> old_state)").count() == 0
+    assert rows.filter("old_state = 'DISCONNECTED' AND power_w IS NOT NULL AND new_state != old_state").count() == 0
+    assert rows.filter("power_w IS NULL AND (new_state IS NOT NULL OR confidence_pct IS NOT NULL)").count() == 0
+    on = rows.filter("power_w >= 1 AND old_state != 'DISCONNECTED'")
+    assert on.filter("coalesce(appliance, 'Other') IN ('Other', 'Lampade', 'Luci') AND new_state != 'Active'").count() == 0
+    assert on.filter("new_state NOT IN ('Active', 'Idle', 'Strange')").count() == 0
+    rows.unpersist()
+
+
+def test_fleet_training_set_is_balanced_and_repeatable(spark, tables_small):
+    labelled = readings.band_labels(spark, tables_small).persist()
+    drawn = fleet_training_set(labelled, 50, seed=7)
+    rows = set(map(tuple, drawn.collect()))
+    assert rows == set(map(tuple, fleet_training_set(labelled.repartition(5), 50, seed=7).collect()))
+    sizes = Counter(state for *_, state in rows)
+    assert len(sizes) == 3 and len(set(sizes.values())) == 1
+    assert drawn.join(labelled, ["broker_partition", "record_offset"]).filter("state = band_state").count() == len(rows)
+    labelled.unpersist()
+
+
+def test_even_shares():
+    assert even_shares({"a": 1, "b": 9, "c": 9}, 8) == {"a": 1, "b": 3, "c": 4}
+    assert even_shares({"a": 2, "b": 2}, 4) == {"a": 2, "b": 2}
+    assert even_shares({}, 0) == {}

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from plugwatch.operators import readings as rd
+from plugwatch.operators.state_logs import is_json_object
 from tests.builders import UTC, records, reading
 
 
@@ -135,3 +136,12 @@ def test_instants_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert r.us == int(dt.datetime(2025, 10, 20, 21, 0, 1, tzinfo=UTC).timestamp()) * 1_000_000
+
+
+def test_only_whole_json_objects_are_read(spark):
+    good = '{"zona": "1", "prodotto_id": "2", "value": "5", "timestamp": "2025-10-20T12:00:00Z"}'
+    texts = [good, good + " junk", good.replace('"', "'"), good + "," + good, f"[{good}]", "null", "", "{}"]
+    got = [r.zone_id for r in rd.decode_readings(records(spark, texts)).orderBy("record_offset").collect()]
+    assert got == ["1"] + [None] * 7
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    assert [r[0] for r in lines.select(is_json_object(lines.line)).collect()] == [True] + [False] * 6 + [True]
