@@ -1,20 +1,19 @@
 """Exact and approximate medians that never gather a whole group in one task.
 
 Spark's exact ``median`` keeps every distinct value of a group in one
-aggregation buffer.  ``exact_median`` instead narrows the candidates with
-``percentile_approx`` bounds until at most ``max_candidates`` rows remain
-between them, and then takes the middle ranks of that bounded slice.  Each
-pass is a distributed aggregate; only a few scalars reach the driver.
+aggregation buffer.  ``exact_median`` instead counts each value once, so that
+any number of equal readings is a single row, range-partitions the values, and
+finds the middle rank through the partitions' totals.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
 from plugwatch.session import reliable_checkpoint
 
 APPROX_ACCURACY = 10_000
-MAX_CANDIDATES = 200_000
 
 
 def approx_median(column: str, accuracy: int = APPROX_ACCURACY):
@@ -22,46 +21,31 @@ def approx_median(column: str, accuracy: int = APPROX_ACCURACY):
     return F.percentile_approx(column, 0.5, accuracy)
 
 
-def _kth_smallest(values: DataFrame, column: str, ranks: list[int]) -> list[float]:
-    ordered = values.select(column).withColumn(
-        "_r", F.row_number().over(Window.orderBy(column)))
-    rows = ordered.filter(F.col("_r").isin(ranks)).collect()
-    by_rank = {row["_r"]: row[column] for row in rows}
-    return [by_rank[r] for r in ranks]
+def value_counts(values: DataFrame, column: str) -> DataFrame:
+    """Each non-null value with its count ``n`` and its range partition ``part``, in value order."""
+    return reliable_checkpoint(
+        values.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        .repartitionByRange(column).withColumn("part", F.spark_partition_id()))
 
 
-def exact_median(values: DataFrame, column: str, max_candidates: int = MAX_CANDIDATES,
-                 accuracy: int = APPROX_ACCURACY) -> tuple[int, float | None]:
+def exact_median(values: DataFrame, column: str) -> tuple[int, float | None]:
     """(count, median) of the non-null values of ``column``.
 
     The median is the middle value, or the mean of the two middle values when
     the count is even.
     """
-    col = F.col(column)
-    # The values are read several times below; a checkpoint reads the source once.
-    values = reliable_checkpoint(values.select(column).filter(col.isNotNull()))
-    n = values.count()
+    counted = value_counts(values, column)
+    totals = counted.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect()
+    n = sum(t.n for t in totals)
     if n == 0:
         return 0, None
-    wanted = sorted({(n + 1) // 2, n // 2 + 1})
-    candidates, below = values, 0
-    size = n
-    margin = 3.0 / accuracy
-    while size > max_candidates and margin < 0.5:
-        lo_q = max(0.0, (wanted[0] - below) / size - margin)
-        hi_q = min(1.0, (wanted[-1] - below) / size + margin)
-        lo, hi = candidates.agg(F.percentile_approx(column, [lo_q, hi_q], accuracy)).first()[0]
-        stats = candidates.agg(
-            F.sum(F.when(col < lo, 1).otherwise(0)).alias("below"),
-            F.sum(F.when((col >= lo) & (col <= hi), 1).otherwise(0)).alias("inside")).first()
-        new_below = below + (stats["below"] or 0)
-        inside = stats["inside"] or 0
-        if not (new_below < wanted[0] and wanted[-1] <= new_below + inside):
-            margin *= 4
-            continue
-        if inside >= size:
-            break
-        candidates = candidates.filter((col >= lo) & (col <= hi))
-        below, size = new_below, inside
-    picked = _kth_smallest(candidates, column, [r - below for r in wanted])
-    return n, sum(picked) / len(picked)
+    upto = F.sum("n").over(Window.partitionBy("part").orderBy(column))
+    middle = []
+    for rank in ((n + 1) // 2, n // 2 + 1):
+        for total in totals:
+            if rank <= total.n:
+                break
+            rank -= total.n
+        inside = counted.where(F.col("part") == total.part).withColumn("upto", upto)
+        middle.append(inside.where(F.col("upto") >= rank).agg(F.min(column)).first()[0])
+    return n, sum(middle) / 2

@@ -8,7 +8,6 @@ returns the table it wrote.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 from contextlib import contextmanager
 
@@ -16,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plugwatch.functions.timestamps import collect_instants, ts_literal
-from plugwatch.operators.energy import minute_power
-from plugwatch.operators.readings import drop_negative_power
+from plugwatch.functions.timestamps import utc_date
+from plugwatch.operators import energy_store as store
+from plugwatch.plans.energy import gateway_gap_energy
 from plugwatch.plans.model import saved_model
 from plugwatch.plans.readings import devices, rooms, valid
-from plugwatch.schemas import MINUTE_ENERGY, STATE_ROWS
-from plugwatch.session import new_work_dir
+from plugwatch.schemas import ENERGY_KEY, MINUTE_ENERGY, STATE_ROWS
+from plugwatch.session import new_work_dir, reliable_checkpoint
 from plugwatch.sources.broker import read_record_stream
 from plugwatch.sources.tables import read_table, table_path
 from plugwatch.streaming import energy_job, state_job
@@ -82,55 +81,89 @@ def band_state_job(spark: SparkSession, tables_dir: str, work_dir: str | None =
     return read_batch_table(spark, f"{work}/states", schema)
 
 
-def minute_energy_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream records into closed per-plug minutes, appended once each."""
+def minute_energy_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Stream records into closed per-plug minutes, appended once each.
+
+    Logs how many readings came after their minute had closed.
+    """
     work = work_dir or new_work_dir(spark, "minute-energy")
     with _cached_registry(spark, tables_dir) as (plugs, names):
         query = energy_job.start_energy_job(
-            _records_stream(spark, tables_dir), plugs, names,
+            _records_stream(spark, tables_dir, files_per_batch), plugs, names,
             f"{work}/energy", f"{work}/checkpoint",
             spread_to=spark.sparkContext.defaultParallelism)
         query.awaitTermination()
-    LOG.info("minute energy stream %s: %d late rows dropped by the watermark",
-             query.id, energy_job.dropped_by_watermark(query))
-    return read_batch_table(spark, f"{work}/energy", MINUTE_ENERGY)
+    minutes = read_batch_table(spark, f"{work}/energy", MINUTE_ENERGY)
+    # A new run of one batch meets no earlier watermark, so nothing can be late.
+    late = 0
+    if work_dir or sum(p["numInputRows"] > 0 for p in query.recentProgress) > 1:
+        late = energy_job.reading_outcomes(valid(spark, tables_dir), minutes)["late"]
+    LOG.info("minute energy stream %s: %d readings dropped as late", query.id, late)
+    return minutes
 
 
-def late_reading_drops(spark: SparkSession, tables_dir: str, n_slices: int = 8,
-                       work_dir: str | None = None) -> DataFrame:
-    """Replay the records in broker order and count readings dropped as late.
+def _stream_in_slices(spark: SparkSession, tables_dir: str, n_slices: int, work: str) -> tuple[str, int, int]:
+    """Run the energy stream over the records, arriving in broker order in ``n_slices`` parts.
 
-    The exact count is the number of billable readings whose minute closed
-    under the final watermark, less the samples of the minutes emitted; the
-    state store's own figure (rows after partial aggregation) is reported
-    next to it.
+    Returns the table's path, the micro-batches and the rows the state store dropped.
     """
-    work = work_dir or new_work_dir(spark, "late-drops")
-    source, table, checkpoint = f"{work}/topic", f"{work}/energy", f"{work}/checkpoint"
+    source, table = f"{work}/topic", f"{work}/energy"
     records = read_table(spark, tables_dir, "plug_messages")
     n_batches, state_rows = 0, 0
     with _cached_registry(spark, tables_dir) as (plugs, names):
         for _ in replay_in_broker_order(records, source, n_slices):
             query = energy_job.start_energy_job(read_record_stream(spark, source), plugs, names,
-                                                table, checkpoint,
+                                                table, f"{work}/checkpoint",
                                                 spread_to=spark.sparkContext.defaultParallelism)
             query.awaitTermination()
             n_batches += sum(1 for p in query.recentProgress if p["numInputRows"] > 0)
             state_rows += energy_job.dropped_by_watermark(query)
+    return table, n_batches, state_rows
+
+
+def late_reading_drops(spark: SparkSession, tables_dir: str, n_slices: int = 8,
+                       work_dir: str | None = None) -> DataFrame:
+    """Replay the records in broker order and count readings dropped as late.
 
-    readings = valid(spark, tables_dir)
-    final_watermark = collect_instants(readings, F.max("ts"))[0]
-    billable = minute_power(drop_negative_power(readings))
+    The state store's own figure (rows after partial aggregation) is reported
+    next to the exact count.
+    """
+    table, n_batches, state_rows = _stream_in_slices(
+        spark, tables_dir, n_slices, work_dir or new_work_dir(spark, "late-drops"))
     emitted = read_batch_table(spark, table, MINUTE_ENERGY)
-    if final_watermark is None:
-        closed = billable.limit(0)
-    else:
-        cutoff = final_watermark - dt.timedelta(minutes=1)
-        closed = billable.filter(F.col("window_end") <= ts_literal(cutoff))
-    closed_sum = closed.agg(F.coalesce(F.sum("n_samples"), F.lit(0)).alias("n")).first()["n"]
-    totals = emitted.agg(F.count(F.lit(1)).alias("m"), F.coalesce(F.sum("n_samples"), F.lit(0)).alias("n")).first()
-    open_sum = billable.agg(F.coalesce(F.sum("n_samples"), F.lit(0)).alias("n")).first()["n"] - closed_sum
+    count = energy_job.reading_outcomes(valid(spark, tables_dir), emitted)
     return spark.createDataFrame(
-        [(n_slices, n_batches, totals["m"], totals["n"], open_sum, closed_sum - totals["n"], state_rows)],
+        [(n_slices, n_batches, emitted.count(), count["emitted"], count["open"], count["late"], state_rows)],
         "n_slices int, n_micro_batches int, n_minutes_emitted bigint, n_readings_emitted bigint, "
         "n_readings_open bigint, n_readings_dropped_late bigint, n_state_rows_dropped bigint")
+
+
+def energy_table_repair_job(spark: SparkSession, tables_dir: str, n_slices: int = 8,
+                            work_dir: str | None = None) -> DataFrame:
+    """Repair the energy table that the stream wrote, and report each day's changes.
+
+    The stream misses the hours of the broker outage, late readings and the
+    minutes still open at its end.  Only minutes that are absent or hold another
+    number of readings are merged into its table; the others stay as stored.
+    """
+    table, _, _ = _stream_in_slices(spark, tables_dir, n_slices, work_dir or new_work_dir(spark, "energy-repair"))
+    return repair_energy(spark, table, gateway_gap_energy(spark, tables_dir))
+
+
+def repair_energy(spark: SparkSession, table: str, complete: DataFrame) -> DataFrame:
+    """Merge ``complete`` minutes into the stored ``table``; one row per UTC day of what changed."""
+    stored = store.read_energy(spark, table).select(
+        *[F.col(c).alias(f"_{c}") for c in ENERGY_KEY], F.col("n_samples").alias("_samples"),
+        F.col("energy_wh").alias("_energy"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ENERGY_KEY]
+    compared = reliable_checkpoint(complete.join(stored, same, "left"))
+    added, corrected = F.col("_samples").isNull(), F.col("_samples") != F.col("n_samples")
+    store.write_energy(compared.where(added | corrected).select(complete.columns), table)
+    day = utc_date(F.col("window_start")).alias("day")
+    changes = compared.groupBy(day).agg(
+        F.count(F.lit(1)).alias("n_minutes"), F.count_if(added).alias("n_added"),
+        F.count_if(corrected).alias("n_corrected"),
+        F.coalesce(F.sum("_energy"), F.lit(0.0)).alias("energy_before_wh"))
+    after = store.read_energy(spark, table).groupBy(day).agg(F.sum("energy_wh").alias("energy_after_wh"))
+    return changes.join(after, "day")

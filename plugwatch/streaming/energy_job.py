@@ -9,14 +9,17 @@ minutes are joined to the registry and written per micro-batch.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plugwatch.functions.power import ENERGY_FACTOR_PER_MINUTE
-from plugwatch.operators.energy import attach_energy_registry
+from plugwatch.functions.timestamps import collect_instants, ts_literal
+from plugwatch.operators.energy import attach_energy_registry, minute_power
 from plugwatch.operators.joins import sized_for_broadcast
-from plugwatch.operators.readings import decode_readings, valid_readings
+from plugwatch.operators.readings import decode_readings, drop_negative_power, valid_readings
 from plugwatch.streaming.sinks import write_energy_batch
 
 LATENESS = "1 minute"
@@ -66,14 +69,33 @@ def start_energy_job(records: DataFrame, devices: DataFrame, rooms: DataFrame, e
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the state store dropped as late, summed over the query's progress.
+    """Rows the state store dropped as late, summed over the query's recent progress.
 
     These are rows after partial aggregation, so several late readings of one
-    plug-minute in one micro-batch count once; ``late_reading_count`` gives
-    the exact number of readings.
+    plug-minute in one micro-batch count once; ``reading_outcomes`` gives the
+    exact number of readings.
     """
     total = 0
     for progress in query.recentProgress:
         for op in progress.get("stateOperators", []):
             total += op.get("numRowsDroppedByWatermark", 0) or 0
     return total
+
+
+def reading_outcomes(readings: DataFrame, emitted: DataFrame,
+                     lateness: dt.timedelta = dt.timedelta(minutes=1)) -> dict[str, int]:
+    """What became of the valid ``readings`` that a finished stream saw.
+
+    Counts those of at least 0 W that are in the ``emitted`` minutes, in
+    minutes still ``open`` under the final watermark, and dropped as ``late``:
+    their minute has closed, but they are in no emitted one.
+    """
+    latest = collect_instants(readings, F.max("ts"))[0]
+    if latest is None:
+        return {"emitted": 0, "open": 0, "late": 0}
+    closed = F.col("window_end") <= ts_literal(latest - lateness)
+    seen = minute_power(drop_negative_power(readings)).agg(
+        F.sum(F.when(closed, F.col("n_samples"))).alias("closed"),
+        F.sum(F.when(~closed, F.col("n_samples"))).alias("open")).first()
+    counted = emitted.agg(F.sum("n_samples")).first()[0] or 0
+    return {"emitted": counted, "open": seen.open or 0, "late": (seen.closed or 0) - counted}

@@ -7,16 +7,15 @@ import statistics
 
 import pytest
 
-from plugwatch.operators.stats import exact_median
+from plugwatch.operators.stats import exact_median, value_counts
 
 
-@pytest.mark.parametrize("n, distinct, limit", [(1, 1, 10), (2, 2, 10), (1001, 1001, 50),
-                                               (2000, 37, 50), (5000, 5000, 100)])
-def test_exact_median_matches_brute_force(spark, n, distinct, limit):
+@pytest.mark.parametrize("n, distinct", [(1, 1), (2, 2), (1001, 1001), (2000, 37), (5000, 5000)])
+def test_exact_median_matches_brute_force(spark, n, distinct):
     rng = random.Random(n)
     values = [float(rng.randrange(distinct)) + rng.random() * (distinct > 100) for _ in range(n)]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "p double").repartition(5)
-    count, median = exact_median(df, "p", max_candidates=limit, accuracy=100)
+    count, median = exact_median(df, "p")
     assert count == n
     assert median == pytest.approx(statistics.median(values))
 
@@ -24,3 +23,9 @@ def test_exact_median_matches_brute_force(spark, n, distinct, limit):
 def test_empty_median(spark):
     df = spark.createDataFrame([(None,)], "p double")
     assert exact_median(df, "p") == (0, None)
+
+
+def test_equal_values_are_one_row(spark):
+    df = spark.range(5000).selectExpr("if(id < 4990, 1.5D, double(id)) AS p")
+    assert exact_median(df, "p") == (5000, 1.5)
+    assert value_counts(df, "p").count() == 11

@@ -12,7 +12,9 @@ from plugwatch.operators.state_logs import read_state_log_files
 from plugwatch.schemas import MINUTE_ENERGY, STATE_ROWS
 from plugwatch.sources.broker import read_record_stream
 from plugwatch.streaming import energy_job, state_job
+from plugwatch.operators.energy import minute_energy
 from plugwatch.operators.enrich import enrich_readings
+from plugwatch.plans.streams import repair_energy
 from plugwatch.streaming.sinks import (fan_out, read_batch_table, read_series_window,
                                        write_batch_partitions, write_states)
 from tests.builders import devices, reading, records, rooms
@@ -129,3 +131,24 @@ def test_series_window_prunes_by_day(spark, scratch):
     assert window.count() == 2
     plan = window._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "partition" in plan.lower()
+
+
+def test_late_readings_of_one_minute_are_counted_singly(spark, scratch):
+    source, table, checkpoint = f"{scratch}/topic", f"{scratch}/energy", f"{scratch}/ck"
+    plugs, names = _registry(spark)
+    # The last file's two readings belong to a minute that closed two files before.
+    for offset, readings in enumerate([[(10, 10)], [(200, 30)], [(210, 30)], [(20, 60), (30, 70)]]):
+        _file(spark, source, readings, 10 * offset)
+        energy_job.start_energy_job(read_record_stream(spark, source), plugs, names,
+                                    table, checkpoint).awaitTermination()
+    readings = rd.valid_readings(rd.decode_readings(spark.read.parquet(source)))
+    emitted = read_batch_table(spark, table, MINUTE_ENERGY)
+    assert energy_job.reading_outcomes(readings, emitted) == {"emitted": 1, "open": 2, "late": 2}
+
+    # A repair puts them into the table that the stream wrote, once.
+    complete = minute_energy(readings, plugs, names)
+    for changed in ((1, 1), (0, 0)):
+        (day,) = repair_energy(spark, table, complete).collect()
+        assert (day.n_minutes, day.n_added, day.n_corrected) == (2, *changed)
+    assert sorted(map(tuple, read_batch_table(spark, table, MINUTE_ENERGY).collect())) == sorted(
+        map(tuple, complete.collect()))
