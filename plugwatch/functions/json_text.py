@@ -40,8 +40,10 @@ def member_text(json_text: Column, parsed: Column, key: str) -> Column:
     # Integers keep their spelling in Spark's reader; only a text with a
     # fraction or an exponent may have been re-spelled, so only such values
     # look at the raw text.
-    maybe_respelled = parsed.contains(".") | parsed.contains("E") | parsed.contains("e")
+    # A number beyond the range of doubles is read as infinity, in quotes.
+    beyond_range = parsed.isin('"Infinity"', '"-Infinity"')
+    maybe_respelled = parsed.contains(".") | parsed.contains("E") | parsed.contains("e") | beyond_range
     token = member_number_token(json_text, key)
-    same_number = token.try_cast("double") == parsed.try_cast("double")
+    same_number = (token.try_cast("double") == parsed.try_cast("double")) | beyond_range
     use_token = maybe_respelled & token.isNotNull() & same_number
     return F.when(F.coalesce(use_token, F.lit(False)), token).otherwise(parsed)

@@ -2,7 +2,8 @@
 
 While the broker was down the gateway kept each request it received.  A
 POST with a body becomes one record: a JSON object body is forwarded with
-every key except the shared secret ``secr`` (values unchanged); any other
+every key except the shared secret ``secr``, which goes from nested objects
+too (other values keep their spelling); any other
 body is forwarded as ``{"message": <text>, "tags": ["_jsonparsefailure"]}``.
 Envelope fields (receive time, version, url, http, user agent, host) never
 enter the payload.
@@ -16,12 +17,17 @@ from pyspark.sql import functions as F
 SECRET_KEY = "secr"
 PARSE_FAILURE_TAG = "_jsonparsefailure"
 
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A member's value: text, a number, true, false, null, or objects and arrays
+# within one another up to four deep.
+_JSON_VALUE = _JSON_STRING + r'|[^\s"\[\]{},]++'
+for _ in range(4):
+    _JSON_VALUE = _JSON_STRING + r'|[^\s"\[\]{},]++|[\[{](?:[\s,]|' + _JSON_VALUE + r')*+[\]}]'
+# Quotes inside a JSON text value are escaped, so this only matches a member.
+_SECRET_NAME = r'(?<!\\)"' + SECRET_KEY + r'"\s*:'
 # The secret member with the comma that separates it from its neighbour.
-_SECRET_MEMBER = (r',\s*"' + SECRET_KEY + r'"\s*:\s*' + _JSON_STRING
-                  + r'|"' + SECRET_KEY + r'"\s*:\s*' + _JSON_STRING + r'\s*,?')
-
-_AS_OBJECT = "map<string,variant>"
+_SECRET_MEMBER = (r',\s*' + _SECRET_NAME + r'\s*(?:' + _JSON_VALUE + r')'
+                  + r'|' + _SECRET_NAME + r'\s*(?:' + _JSON_VALUE + r')\s*,?')
 
 
 def _method() -> Column:
@@ -37,7 +43,10 @@ def _has_body() -> Column:
 
 
 def _object(text: Column) -> Column:
-    return F.from_json(text, _AS_OBJECT)
+    """The members of a text that is one whole JSON object, else null."""
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,variant>>",
+                        {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, found[0])
 
 
 def replay_payload(message: Column) -> Column:
@@ -45,9 +54,9 @@ def replay_payload(message: Column) -> Column:
     parsed = _object(message)
     without_secret = F.to_json(F.map_filter(parsed, lambda k, v: k != F.lit(SECRET_KEY)))
     edited = F.regexp_replace(message, _SECRET_MEMBER, "")
-    # The text edit keeps the body's own spelling; it is used only when it
-    # parses to exactly the body without its secret.
-    edited_ok = F.coalesce(F.to_json(_object(edited)) == without_secret, F.lit(False))
+    # The text edit keeps the body's own spelling; it fails only for a secret
+    # nested deeper, or whose name is written with escapes.
+    edited_ok = F.coalesce(~F.map_contains_key(_object(edited), F.lit(SECRET_KEY)), F.lit(False))
     tagged = F.to_json(F.struct(message.alias("message"),
                                 F.array(F.lit(PARSE_FAILURE_TAG)).alias("tags")))
     return (F.when(parsed.isNull(), tagged)

@@ -62,3 +62,33 @@ def test_decoding_replay_equals_decoding_bodies(spark):
 def test_skip_causes(spark):
     got = {r.cause: r.n_events for r in gw.skip_causes(_events(spark, BODIES)).collect()}
     assert got == {"ok": 1, "secret_removed": 3, "not_json": 1, "empty_body": 1, "not_post": 1}
+
+
+def test_only_whole_objects_are_forwarded_and_secrets_of_any_kind_go(spark):
+    # made-up bodies and secrets for the test
+    bodies = {
+        '{"value": 5} junk': None, "{'value': 5}": None, '[{"value": 5}]': None,
+        '{"value": 120.0, "secr": 77}': '{"value": 120.0}',
+        '{"secr": true, "value": 1e-06}': '{"value": 1e-06}',
+        '{"secr": {"k": ["}", 7]}, "value": 1.50}': ' "value": 1.50}',
+        '{"extra": {"secr": "abc", "n": 1.50}, "value": 2}': '{"extra": { "n": 1.50}, "value": 2}',
+        '{"note": "\\"secr\\": 5, kept"}': '{"note": "\\"secr\\": 5, kept"}',
+    }
+    events = _events(spark, [("POST", body) for body in bodies])
+    out = [r.payload for r in gw.replay_posts(events).orderBy("received_at").collect()]
+    for payload, (body, left) in zip(out, bodies.items(), strict=True):
+        if left is None:
+            assert json.loads(payload) == {"message": body, "tags": ["_jsonparsefailure"]}
+        else:
+            assert payload.replace(" ", "").lstrip("{") == left.replace(" ", "").lstrip("{")
+            json.loads(payload)
+    causes = {r.cause: r.n_events for r in gw.skip_causes(events).collect()}
+    assert causes["not_json"] == 3
+
+
+def test_number_beyond_range_is_not_finite(spark):
+    rows = spark.createDataFrame(
+        [(0, 1, T, bytearray(b'{"zona":"1","prodotto_id":"1","value":1e400,"timestamp":"2025-10-23T08:00:49Z"}'))],
+        "broker_partition int, record_offset bigint, broker_ts timestamp, payload binary")
+    row = rd.with_rejection_reason(rd.decode_readings(rows)).first()
+    assert (row.value, row.reason) == ("1e400", "non_finite_power")
