@@ -134,8 +134,7 @@ def plug_summary(states: DataFrame, as_of: dt.datetime | None = None) -> DataFra
         F.max(F.struct("ts", "broker_partition", "record_offset", "zone_name", "appliance",
                        "role", "state", "power_w")).alias("last"),
         F.max(F.when(F.col("state") == F.lit("Idle"), F.col("ts"))).alias("last_idle_ts"),
-        F.max(F.when(essential, F.struct("ts", "state", "zone_name", "appliance"))).alias("essential"),
-        F.min("ts").alias("first_ts"))
+        F.max(F.when(essential, F.struct("ts", "state", "zone_name", "appliance"))).alias("essential"))
     return reliable_checkpoint(summary)
 
 

@@ -163,3 +163,49 @@ def test_filter_terms(golden):
     assert db.filter_terms(states, "role", include=["essential"], exclude=None).count() == 6
     assert db.filter_terms(states, "zone_name", exists=True).count() == 10
     assert db.filter_terms(states, "state", exclude=["Active", "Idle"]).count() == 3
+
+
+def test_rooms_beyond_the_top_are_one_remainder_row(golden):
+    states, _, _ = golden
+    rows = [(r["rank"], r.zone_name, r.is_other, r.power_w, round(r.share_pct, 2))
+            for r in db.zone_power_share(states, AS_OF, k=1).orderBy("rank").collect()]
+    assert rows == [(1, "Kitchen", False, 300.5, 98.69), (2, None, True, 4.0, 1.31)]
+
+
+def test_panels_that_count_each_plug_once(golden):
+    states, _, _ = golden
+    summary = db.plug_summary(states, AS_OF)
+    power = [(r["rank"], r.zone_name, r.power_w)
+             for r in db.current_zone_power_latest(summary, AS_OF).orderBy("rank").collect()]
+    assert power == [(1, "Kitchen", 100.5), (2, "Study", 4.0)]
+    assert db.idle_device_count(summary, AS_OF).first().idle_plugs == 1
+
+
+def test_minutes_with_enough_samples_and_daily_energy(golden):
+    _, minutes, room_rows = golden
+    enough = sorted((r.zone_id, r.window_end.strftime("%H:%M")) for r in eg.require_min_samples(minutes, 2).collect())
+    assert enough == [("1", "21:00"), ("1", "21:01"), ("2", "21:00")]
+    daily = {r.zone_name: (r.day, round(r.energy_kwh, 8), r.n_minutes)
+             for r in eg.daily_room_energy(minutes, room_rows).collect()}
+    day = dt.date(2025, 1, 21)
+    assert daily == {"Kitchen": (day, 0.00501835, 3), "Study": (day, 0.00030895, 2)}
+
+
+def test_plug_availability(golden):
+    states, _, _ = golden
+    rows = {(r.zone_id, r.device_id): (r.n_readings, r.n_off, r.n_disconnected, r.disconnected_share)
+            for r in db.plug_availability(states).collect()}
+    assert rows == {("1", "1"): (5, 0, 1, 0.2), ("1", "2"): (1, 1, 0, 0.0), ("2", "1"): (3, 0, 0, 0.0),
+                    ("2", "2"): (1, 0, 1, 1.0), ("9", "9"): (1, 0, 0, 0.0)}
+
+
+def test_daily_rejections(spark):
+    # made-up faulty records for the test
+    payloads = ["no json", reading("1", "1", 5, "yesterday"), reading("1", "1", "abc", f"{DAY}T10:00:00Z"),
+                reading("1", "1", None, f"{DAY}T10:00:00Z"), reading("1", "1", "NaN", f"{DAY}T10:00:00Z"),
+                reading("1", "1", 5, f"{DAY}T10:00:00Z")]
+    rows = {(r.day, r.reason): r.n_records
+            for r in rd.daily_rejections(rd.decode_readings(records(spark, payloads))).collect()}
+    day = dt.date(2025, 10, 20)
+    assert rows == {(day, "bad_payload"): 1, (day, "no_time"): 1, (day, "no_power"): 2,
+                    (day, "non_finite_power"): 1}
