@@ -1,8 +1,7 @@
 """Benchmark passages inside documents.
 
-Runs of words as long as a benchmark item get a 64-bit SimHash; they begin so
-close together that one always lies inside a copied item and covers at least
-nine tenths of it.  Both
+Every run of words as long as a benchmark item gets a 64-bit SimHash, unless
+it shares no shingle with any item and so could not be confirmed.  Both
 sides' fingerprints are cut into four 16-bit blocks.  Two fingerprints that
 differ in at most RADIUS = 11 bits have a block that differs in at most two,
 so looking up each block in a table of the items' blocks with up to two bits
@@ -29,8 +28,8 @@ BLOCKS = 4
 # Runs of words whose bit sums are held at a time; with the longest item they
 # must stay below 2^16.
 STEP = 8192
-# With no more items of a length, a run found in a block table is compared with
-# all of them; with more, only with those that its blocks name.
+# With no more items of a length, a run is compared with all of them; with more,
+# only with those that its blocks name.
 FEW = 64
 # Benchmark text sent to the executors at once; a larger benchmark is searched
 # in several passes over the documents.
@@ -49,9 +48,26 @@ def bit_sums(words: np.ndarray, longest: int) -> np.ndarray:
     return sums.astype(np.uint8) if longest < 256 else sums
 
 
-def fingerprints(sums: np.ndarray, length: int, stride: int = 1) -> np.ndarray:
-    """SimHash of every ``stride``-th run of ``length`` words: bit i is set in most of its words' hashes."""
-    return np.packbits((sums[length::stride] - sums[:-length:stride]) > length // 2).view(np.uint64)
+def fingerprints(sums: np.ndarray, length: int, starts: np.ndarray) -> np.ndarray:
+    """SimHash of the runs of ``length`` words at ``starts``: bit i is set in most of their words' hashes."""
+    return np.packbits((sums[starts + length] - sums[starts]) > length // 2).view(np.uint64)
+
+
+class ShingleSet:
+    """Shingles of one size, with a table of their low bits that rules out most others at once."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = np.unique(values)
+        self.mask = np.uint64((1 << max(16, len(self.values).bit_length() + 4)) - 1)
+        self.low = np.zeros(int(self.mask) + 1, dtype=bool)
+        self.low[self.values & self.mask] = True
+
+    def counts(self, shingles: np.ndarray) -> np.ndarray:
+        """Element i: how many of the first i shingles are in the set."""
+        found = self.low[shingles & self.mask]
+        maybe = np.flatnonzero(found)
+        found[maybe] = np.isin(shingles[maybe], self.values)
+        return np.concatenate([[0], np.cumsum(found)])
 
 
 class ItemIndex:
@@ -60,7 +76,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], shingle_words: int):
         self.size = shingle_words
         self.items: list[tuple[int, np.ndarray, np.ndarray]] = []
-        lengths: dict[tuple[int, int], list[int]] = {}
+        lengths: dict[int, list[int]] = {}
         texts = pa.array([text for _, text in items], pa.string())
         all_words = [words.hashes[a:b] for _, _, words in text_blocks(texts)
                      for a, b in zip(words.bounds[:-1], words.bounds[1:])]
@@ -70,21 +86,20 @@ class ItemIndex:
                 own = np.unique(runs(words, min(self.size, len(words))))
                 for shingle in own.tolist():
                     seen[shingle] = seen.get(shingle, 0) + 1
-                lengths.setdefault(self.window(len(words)), []).append(len(self.items))
+                lengths.setdefault(len(words), []).append(len(self.items))
                 self.items.append((item_id, words, own))
         # A phrase that many items share says little about any of them.
         self.weights = [np.array([1 / seen[s] for s in own.tolist()]) for _, _, own in self.items]
-        self.lengths = {window: self._blocks(window[0], members) for window, members in lengths.items()}
-
-    @staticmethod
-    def window(n: int) -> tuple[int, int]:
-        """(words, stride) of the runs compared with an item of ``n`` words."""
-        stride = min(max(2, n // 12), n)
-        inside = n - stride + 1
-        return (inside if n < 24 else inside - inside % stride), stride
+        self.lengths = {length: self._blocks(length, members) for length, members in lengths.items()}
+        self.shingles = {
+            size: ShingleSet(np.concatenate([own for _, words, own in self.items if min(self.size, len(words)) == size]))
+            for size in {min(self.size, length) for length in lengths}}
 
     def _blocks(self, length: int, members: list[int]):
-        prints = np.array([fingerprints(bit_sums(self.items[m][1], length), length)[0] for m in members])
+        prints = np.array([fingerprints(bit_sums(self.items[m][1], length), length, np.array([0]))[0]
+                           for m in members])
+        if len(members) <= FEW:
+            return prints, np.array(members), []
         flips = [0] + [1 << i for i in range(16)] + [(1 << i) | (1 << j) for i, j in combinations(range(16), 2)]
         flips = np.array(flips, dtype=np.uint16)
         tables = []
@@ -97,32 +112,40 @@ class ItemIndex:
 
     def near(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """(length, starts, items, distances) of the runs of words within the radius of an item."""
-        longest = max((length for length, _ in self.lengths), default=0)
+        longest = max(self.lengths, default=0)
         step = max(STEP, longest)
         for begin in range(0, len(words) if longest else 0, step):
-            sums = bit_sums(np.ascontiguousarray(words[begin:begin + step + longest - 1]), longest)
-            for (length, stride), (prints, members, tables) in self.lengths.items():
-                if len(sums) <= length:
+            part = np.ascontiguousarray(words[begin:begin + step + longest - 1])
+            shared = {size: known.counts(runs(part, size)) for size, known in self.shingles.items() if size <= len(part)}
+            if not any(counts[-1] for counts in shared.values()):
+                continue
+            sums = bit_sums(part, longest)
+            for length, (prints, members, tables) in self.lengths.items():
+                if len(part) < length:
+                    continue
+                size = min(self.size, length)
+                counts, inside = shared[size], length - size + 1
+                ends = counts[inside:inside + step]
+                place = np.flatnonzero(ends > counts[:len(ends)])
+                if not len(place):
                     continue
-                found = fingerprints(sums[:step + length], length, stride)
-                blocks = np.ascontiguousarray(found.view(np.uint16).reshape(-1, BLOCKS).T).astype(np.intp)
-                hit = np.flatnonzero(np.logical_or.reduce([t[0].take(b) for t, b in zip(tables, blocks)]))
+                found = fingerprints(sums, length, place)
                 if len(members) <= FEW:
-                    start, item = np.tile(hit, len(members)), np.repeat(np.arange(len(members)), len(hit))
-                    distance = np.bitwise_count(found[hit] ^ prints[:, None]).ravel()
+                    start, item = np.tile(np.arange(len(place)), len(members)), np.repeat(np.arange(len(members)), len(place))
+                    distance = np.bitwise_count(found ^ prints[:, None]).ravel()
                 else:
                     starts, items = [], []
-                    for block, (_, begins, owners) in zip(blocks, tables):
-                        value = block[hit]
+                    blocks = found.view(np.uint16).reshape(-1, BLOCKS).T.astype(np.intp)
+                    for value, (_, begins, owners) in zip(blocks, tables):
                         first, count = begins[value], begins[value + 1] - begins[value]
-                        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                        starts.append(np.repeat(hit, count))
-                        items.append(owners[np.repeat(first, count) + place])
+                        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                        starts.append(np.repeat(np.arange(len(place)), count))
+                        items.append(owners[np.repeat(first, count) + nth])
                     start, item = np.concatenate(starts), np.concatenate(items)
                     distance = np.bitwise_count(found[start] ^ prints[item])
                 close = distance <= RADIUS
                 if close.any():
-                    yield length, start[close] * stride + begin, members[item[close]], distance[close]
+                    yield length, place[start[close]] + begin, members[item[close]], distance[close]
 
     def share(self, item: int, passage: np.ndarray) -> float:
         """Share of the item's shingle weight that ``passage`` contains."""

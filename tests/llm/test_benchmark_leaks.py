@@ -34,6 +34,12 @@ def test_planted_items_are_found_and_nothing_else(spark):
     assert benchmark_passages(documents(spark, []), benchmark).count() == 0
 
 
+def test_items_that_are_whole_documents_are_all_found(spark):
+    items = [(i, " ".join(prose(2000 + i, 200 if i % 2 else 15 + i % 45))) for i in range(600)]
+    found = benchmark_passages(documents(spark, items), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.start_word, r.distance) for r in found.collect()} == {(i, i, 0, 0) for i, _ in items}
+
+
 def test_block_tables_find_every_fingerprint_within_the_radius():
     draw = np.random.default_rng(1)
     index = ItemIndex([(i, " ".join(prose(i, 30))) for i in range(80)], 5)  # more than are compared directly
