@@ -1,4 +1,4 @@
-"""Removal of lines that many sites share.
+"""Removal of lines that several sites share.
 
 A line's spread is the number of distinct sites that carry it.  One
 HyperLogLog sketch per line hash is built where the lines are read and merged
@@ -25,7 +25,7 @@ def _line_key(line: Column) -> Column:
 
 
 def spread_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 site_col: str = "source", least_sites: int = 3, least_words: int = 3) -> DataFrame:
+                 site_col: str = "source", least_sites: int = 2, least_words: int = 3) -> DataFrame:
     """Lines found on at least ``least_sites`` distinct sites: (line_key, first_id).
 
     ``first_id`` is the smallest document id that has the line.  Lines of
@@ -40,8 +40,9 @@ def spread_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     spread = stored(
         lines.groupBy("line_key").agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
-            F.min("id").alias("first_id"))
-        .where(F.col("sites") >= least_sites - max(1.0, EXACT_BAND * least_sites)), "line-spread")
+            F.min("id").alias("first_id"), F.min("site").alias("low"), F.max("site").alias("high"))
+        .where(F.col("sites") >= least_sites - max(1.0, EXACT_BAND * least_sites))
+        .where(F.lit(least_sites < 2) | (F.col("low") < F.col("high"))).drop("low", "high"), "line-spread")
     band = max(1.0, EXACT_BAND * least_sites)
     near = spread.where(F.col("sites") <= least_sites + band)
     wanted = near.select("line_key")
@@ -57,7 +58,7 @@ def spread_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def remove_spread_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        site_col: str = "source", least_sites: int = 3,
+                        site_col: str = "source", least_sites: int = 2,
                         least_words: int = 3) -> DataFrame:
     """``documents`` with cross-site lines left only in the first document that has them.
 

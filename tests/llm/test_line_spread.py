@@ -11,7 +11,7 @@ def test_shared_lines_stay_in_their_first_document(spark):
             (3, "shared by all sites", "c"), (4, "on two sites only", "a"), (5, "on two sites only", "b"),
             (6, "on two sites only", "a"), (7, None, "a"), (8, "", "b"), (9, "shared by all sites\n\nend of text", None),
             (None, "shared by all sites", "d"), (10, "own\n\n\nlines stay here", "d"), (10, "own\n\n\nlines stay here", "d")]
-    found = remove_spread_lines(documents(spark, rows))
+    found = remove_spread_lines(documents(spark, rows), least_sites=3)
     assert found.columns == ["doc_id", "text", "source", "id", "key", "block", "removed_lines"]
     assert sorted(((r.doc_id, r.text, r.removed_lines) for r in found.collect()), key=str) == sorted([
         (1, "own one two\nshared by all sites\nYes", 0), (2, "own three four\nYes", 1), (3, "", 1),
@@ -20,6 +20,15 @@ def test_shared_lines_stay_in_their_first_document(spark):
         (10, "own\n\n\nlines stay here", 0), (10, "own\n\n\nlines stay here", 0)], key=str)
 
 
+def test_a_line_on_two_sites_is_shared(spark):
+    rows = [(1, "on two sites only", "a"), (2, "on two sites only\nmy own line", "b"), (3, "on two sites only", "a"),
+            (4, "on one site only", "a"), (5, "on one site only", "a"), (6, "on one site only", None)]
+    found = remove_spread_lines(documents(spark, rows))
+    assert {r.doc_id: r.text for r in found.collect()} == {
+        1: "on two sites only", 2: "my own line", 3: "", 4: "on one site only", 5: "on one site only",
+        6: "on one site only"}
+
+
 def test_spread_equals_exact_counts_around_the_threshold(spark):
     rows = [(100 * k + i, f"line number {k}", f"site{i}") for k in range(1, 60) for i in range(k)]
     found = spread_lines(documents(spark, rows), least_sites=30)
