@@ -59,10 +59,11 @@ class Words:
     ``starts`` and ``ends`` are their byte positions in ``data``.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _WHITE):
         self.data = data
         self.offsets = offsets
-        white = _WHITE[data]
+        white = separators[data]
+        self.letters = data[~white]
         before = np.ones(len(data) + 1, dtype=bool)
         before[1:] = white
         after = np.ones(len(data) + 1, dtype=bool)
@@ -81,13 +82,16 @@ class Words:
         lengths = self.ends - self.starts
         first = np.cumsum(lengths) - lengths
         place = np.arange(first[-1] + lengths[-1]) - np.repeat(first, lengths)
-        letters = self.data[~_WHITE[self.data]]
         size = 1 << int(lengths.max()).bit_length()
-        return mix(np.add.reduceat(_byte_values()[letters] * _powers(size)[place], first))
+        return mix(np.add.reduceat(_byte_values()[self.letters] * _powers(size)[place], first))
 
 
-def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, Words]]:
-    """Yield (first row, end row, words) for consecutive runs of ``texts``; null counts as empty."""
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES,
+                separators: np.ndarray = _WHITE) -> Iterator[tuple[int, int, Words]]:
+    """Yield (first row, end row, words) for consecutive runs of ``texts``; null counts as empty.
+
+    ``separators`` says for each byte value whether it separates words.
+    """
     texts = texts.fill_null("") if texts.null_count else texts
     wide = pa.types.is_large_string(texts.type)
     _, index, data = texts.buffers()
@@ -98,7 +102,7 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
     while row < len(texts):
         end = int(np.searchsorted(offsets, offsets[row] + block_bytes, side="right")) - 1
         end = min(max(end, row + 1), len(texts))
-        yield row, end, Words(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
+        yield row, end, Words(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], separators)
         row = end
 
 
