@@ -14,21 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plugwatch.functions.json_text import name_pattern, without_member
+
 SECRET_KEY = "secr"
 PARSE_FAILURE_TAG = "_jsonparsefailure"
 
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# A member's value: text, a number, true, false, null, or objects and arrays
-# within one another up to four deep.
-_JSON_VALUE = _JSON_STRING + r'|[^\s"\[\]{},]++'
-for _ in range(4):
-    _JSON_VALUE = _JSON_STRING + r'|[^\s"\[\]{},]++|[\[{](?:[\s,]|' + _JSON_VALUE + r')*+[\]}]'
-# Quotes inside a JSON text value are escaped, so this only matches a member.
-_SECRET_NAME = r'(?<!\\)"' + SECRET_KEY + r'"\s*:'
-# The secret member with the comma that separates it from its neighbour.
-_SECRET_MEMBER = (r',\s*' + _SECRET_NAME + r'\s*(?:' + _JSON_VALUE + r')'
-                  + r'|' + _SECRET_NAME + r'\s*(?:' + _JSON_VALUE + r')\s*,?')
-
 
 def _method() -> Column:
     return F.col("http.method")
@@ -52,16 +42,11 @@ def _object(text: Column) -> Column:
 def replay_payload(message: Column) -> Column:
     """The forwarded record text of one request body."""
     parsed = _object(message)
-    without_secret = F.to_json(F.map_filter(parsed, lambda k, v: k != F.lit(SECRET_KEY)))
-    edited = F.regexp_replace(message, _SECRET_MEMBER, "")
-    # The text edit keeps the body's own spelling; it fails only for a secret
-    # nested deeper, or whose name is written with escapes.
-    edited_ok = F.coalesce(~F.map_contains_key(_object(edited), F.lit(SECRET_KEY)), F.lit(False))
     tagged = F.to_json(F.struct(message.alias("message"),
                                 F.array(F.lit(PARSE_FAILURE_TAG)).alias("tags")))
     return (F.when(parsed.isNull(), tagged)
-            .when(edited_ok, edited)
-            .otherwise(without_secret))
+            .when(message.rlike(name_pattern(SECRET_KEY)), without_member(message, SECRET_KEY))
+            .otherwise(message))
 
 
 def replay_posts(events: DataFrame) -> DataFrame:

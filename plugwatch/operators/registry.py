@@ -113,7 +113,7 @@ def reject_duplicate_devices(requests: DataFrame, devices: DataFrame) -> DataFra
         .drop("_name", "_exists", "_rn")
 
 
-def _numeric_id(c: Column) -> Column:
+def numeric_id(c: Column) -> Column:
     return F.when(c.rlike(_PLAIN_INTEGER), c.try_cast("decimal(38,0)"))
 
 
@@ -123,7 +123,7 @@ def assign_zone_ids(accepted: DataFrame, rooms: DataFrame) -> DataFrame:
     Accepted requests are numbered by (requested_at, zone_name) with a
     distributed ordered numbering, so a large batch is not numbered in one task.
     """
-    top = rooms.agg(F.max(_numeric_id(F.col("zone_id"))).alias("_max")).first()["_max"]
+    top = rooms.agg(F.max(numeric_id(F.col("zone_id"))).alias("_max")).first()["_max"]
     start = F.lit(str(top or 0)).cast("decimal(38,0)")
     numbered = number_in_order(accepted, ["requested_at", "zone_name"], "_i")
     return numbered.select(
@@ -133,7 +133,7 @@ def assign_zone_ids(accepted: DataFrame, rooms: DataFrame) -> DataFrame:
 
 def assign_device_ids(accepted: DataFrame, devices: DataFrame) -> DataFrame:
     """New plug ids continuing, per room, after that room's largest numeric id."""
-    tops = devices.groupBy("zone_id").agg(F.max(_numeric_id(F.col("device_id"))).alias("_max"))
+    tops = devices.groupBy("zone_id").agg(F.max(numeric_id(F.col("device_id"))).alias("_max"))
     order = Window.partitionBy("zone_id").orderBy("requested_at", "appliance", "device_ip")
     numbered = accepted.withColumn("_i", F.row_number().over(order)).join(tops, "zone_id", "left")
     new_id = (F.coalesce(F.col("_max"), F.lit(0).cast("decimal(38,0)")) + F.col("_i"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugwatch.operators import registry as rg
-from plugwatch.session import new_work_dir
+from plugwatch.operators.registry_log import apply_requests
+from plugwatch.session import new_work_dir, written_once
 from plugwatch.sources.tables import read_table
 
 
@@ -87,32 +88,12 @@ def registry_append(spark: SparkSession, tables_dir: str, snapshot_dir: str | No
 
 
 def registry_update_job(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
-    """Apply one batch of change requests and write a new rooms-and-plugs snapshot.
-
-    New rooms are checked and numbered first, so plugs may be added to rooms
-    created in the same batch; a plug request is valid only if its room is
-    not deleted at or before its time.  Deletes then remove rooms (with all
-    their plugs) and plugs; plugs added after their own delete request stay.
-    """
-    requests, rooms, devices = _tables(spark, tables_dir)
-    new_rooms = rg.assign_zone_ids(_accepted_zones(requests, rooms), rooms)
-    all_rooms = rooms.unionByName(new_rooms.select("zone_id", "zone_name"))
-    zone_deletes = rg.requests_of(requests, "delete_zone").groupBy("zone_id") \
-        .agg(F.min("requested_at").alias("_deleted_at"))
-    adds = _accepted_devices(requests, all_rooms, devices).join(zone_deletes, "zone_id", "left") \
-        .filter(F.col("_deleted_at").isNull() | (F.col("_deleted_at") > F.col("requested_at"))) \
-        .drop("_deleted_at")
-    assigned = rg.assign_device_ids(adds, devices)
-    grown = rg.append_devices(devices, assigned)
-    kept_rooms, kept_devices = rg.remove_zones(all_rooms, grown, zone_deletes)
-    device_deletes = rg.requests_of(requests, "delete_device").select(
-        "zone_id", "device_id", F.col("requested_at").alias("_deleted_at"))
-    added_at = assigned.select("zone_id", "device_id", F.col("requested_at").alias("_added_at"))
-    deletable = device_deletes.join(added_at, ["zone_id", "device_id"], "left") \
-        .filter(F.col("_added_at").isNull() | (F.col("_added_at") < F.col("_deleted_at")))
-    kept_devices = rg.remove_devices(kept_devices, deletable)
-    rg.write_registry(kept_rooms, kept_devices, snapshot_dir or new_work_dir(spark, "registry"))
-    return rg.registry_snapshot(kept_rooms, kept_devices)
+    """Apply all change requests in time order and write a new rooms-and-plugs snapshot."""
+    rooms, devices = apply_requests(*_tables(spark, tables_dir))
+    snapshot = written_once(rg.registry_snapshot(rooms, devices), "registry-snapshot")
+    rg.write_registry(snapshot.where("registry = 'rooms'"), snapshot.where("registry = 'plugs'"),
+                      snapshot_dir or new_work_dir(spark, "registry"))
+    return snapshot
 
 
 # DuckDB statements of the same queries, used by the tests as an independent check.

@@ -72,6 +72,8 @@ def test_only_whole_objects_are_forwarded_and_secrets_of_any_kind_go(spark):
         '{"secr": true, "value": 1e-06}': '{"value": 1e-06}',
         '{"secr": {"k": ["}", 7]}, "value": 1.50}': ' "value": 1.50}',
         '{"extra": {"secr": "abc", "n": 1.50}, "value": 2}': '{"extra": { "n": 1.50}, "value": 2}',
+        '{"b": {"\\u0073ecr": "S2"}, "value": 1.50}': '{"b": {}, "value": 1.50}',
+        '{"value": 7, "b": [{"secr": [[[[[["S3", {"x": "}"}]]]]]]}]}': '{"value": 7, "b": [{}]}',
         '{"note": "\\"secr\\": 5, kept"}': '{"note": "\\"secr\\": 5, kept"}',
     }
     events = _events(spark, [("POST", body) for body in bodies])

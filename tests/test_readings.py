@@ -60,6 +60,12 @@ def test_value_text_as_written(spark, value, text, power):
         assert r.power_w == power
 
 
+def test_value_text_of_the_outermost_member(spark):
+    rows = _decode(spark, ['{"extra":{"value":1.50},"value":1.5}', '{"value":2.50,"extra":{"value":2.5}}',
+                           '{"extra":[{"value":3.50}]}', '{"message":"{\\"value\\": 4.50}","value":4.5}'])
+    assert [r.value for r in rows] == ["1.5", "2.50", None, "4.5"]
+
+
 def test_ids_as_numbers_and_missing_zone(spark):
     body = {"prodotto_id": 3, "value": 1, "timestamp": "2025-10-20T21:00:01Z"}
     [numeric, missing] = _decode(spark, [reading(4, 3, 1, "2025-10-20T21:00:01Z"),
