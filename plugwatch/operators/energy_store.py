@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plugwatch.functions.timestamps import utc_date
 from plugwatch.schemas import ENERGY_KEY, MINUTE_ENERGY
 from plugwatch.session import reliable_checkpoint
 from plugwatch.sources.tables import path_exists
-from plugwatch.streaming.sinks import BATCH_COLUMN, DATE_COLUMN, read_batch_table, write_energy_batch
+from plugwatch.streaming.sinks import (
+    BATCH_COLUMN, DATE_COLUMN, WRITER_COLUMN, read_batch_table, stored_schema, write_energy_batch)
 
 # The batch of minutes that no micro-batch wrote.
 BACKFILL_BATCH = -1
@@ -58,10 +58,8 @@ def upsert_energy(spark: SparkSession, table_path: str, new: DataFrame) -> None:
     dates = [row[0] for row in new.select(DATE_COLUMN).distinct().collect()]  # one a day
     if not dates:
         return
-    schema = T.StructType(list(MINUTE_ENERGY.fields) + [T.StructField(DATE_COLUMN, T.DateType()),
-                                                        T.StructField(BATCH_COLUMN, T.LongType())])
-    stored = spark.read.schema(schema).parquet(table_path).filter(F.col(DATE_COLUMN).isin(dates))
-    place = stored.select(*[F.col(c).alias(f"_{c}") for c in key], BATCH_COLUMN)
+    stored = spark.read.schema(stored_schema(MINUTE_ENERGY)).parquet(table_path).filter(F.col(DATE_COLUMN).isin(dates))
+    place = stored.select(*[F.col(c).alias(f"_{c}") for c in key], BATCH_COLUMN, WRITER_COLUMN)
     placed = (new.join(place, [new[c].eqNullSafe(F.col(f"_{c}")) for c in key], "left")
               .withColumn(BATCH_COLUMN, F.coalesce(BATCH_COLUMN, F.lit(BACKFILL_BATCH).cast("bigint"))))
     merged = reliable_checkpoint(merge_by_key(stored, placed, key))

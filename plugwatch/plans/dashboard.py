@@ -12,13 +12,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugwatch.functions.timestamps import ts_literal
+from plugwatch.functions.timestamps import seconds_before, ts_literal
 from plugwatch.operators import dashboard as db
+from plugwatch.operators import energy as eg
+from plugwatch.operators.enrich import band_served_states
 from plugwatch.operators.state_logs import STATE_COLUMNS, parse_state_log_lines
 from plugwatch.plans import sql_views as _v
-from plugwatch.plans.readings import band_states
+from plugwatch.plans.readings import band_states, devices, enriched, rooms
+from plugwatch.schemas import STATE_ROWS
 from plugwatch.session import new_work_dir, written_once
 from plugwatch.sources.tables import read_table
+from plugwatch.streaming.sinks import latest_stored, read_series_window, stored_days, write_states
 
 
 def logged_states(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,39 +235,67 @@ def plug_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return db.plug_availability(band_states(spark, tables_dir))
 
 
+# Panels over state rows: the seconds up to as_of that each needs (None: everything stored).
+STATE_PANELS = {
+    "current_total_power": (db.CURRENT_SECONDS, db.current_total_power),
+    "zone_power_share": (db.CURRENT_SECONDS, db.zone_power_share),
+    "current_zone_power": (None, db.current_zone_power),
+    "idle_median_power": (db.STANDBY_SECONDS, db.idle_median_power),
+    "idle_appliance_count": (db.CURRENT_SECONDS, db.idle_appliance_count),
+    "essential_state_share": (db.CURRENT_SECONDS, db.essential_state_share),
+    "essential_last_state": (None, db.essential_last_state),
+}
+
+
+def stored_state_panels(spark: SparkSession, state_table: str, as_of: dt.datetime | None = None,
+                        since: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """The state panels over a table that the state jobs wrote (``STATE_ROWS`` by day).
+
+    The default ``as_of`` comes from the newest day alone, and each panel reads
+    only the days in its look-back.  Panels over everything stored begin at
+    ``since``, by default the first stored day.
+    """
+    as_of = as_of or latest_stored(spark, state_table, STATE_ROWS, "ts")
+    if as_of is None:
+        empty = spark.createDataFrame([], STATE_ROWS)
+        return {name: panel(empty, None) for name, (_, panel) in STATE_PANELS.items()}
+    first = since or dt.datetime.combine(stored_days(spark, state_table)[0], dt.time(), dt.timezone.utc)
+
+    def rows(seconds: int | None) -> DataFrame:
+        start = first if seconds is None else seconds_before(as_of, seconds)
+        return read_series_window(spark, state_table, STATE_ROWS, "ts", start, as_of)
+
+    return {name: panel(rows(seconds), as_of) for name, (seconds, panel) in STATE_PANELS.items()}
+
+
 def dashboard_refresh_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
                           out_dir: str | None = None) -> DataFrame:
     """Compute every monitoring panel for one as_of and write them as one snapshot.
 
-    All panels answer for ``as_of`` (default: the latest reading).  Reading
-    panels use one series, the logged states followed by the served band
-    states of the broker records, which is written once and read by each of
-    them.  Per-plug panels use the broker records' states, and energy panels
-    the minutes that had ended by then.  Each panel is written as Parquet
-    under ``out_dir/<panel>``; the result lists the panels with their row
-    counts and folders.
+    All panels answer for ``as_of`` (default: the latest reading).  The broker
+    records are decoded once; their states are stored by day, and the panels
+    over states read from there.  Logged states, which were made from earlier
+    records, fill the time before the first record, so no reading counts twice.
+    Energy panels use the minutes that had ended by ``as_of``.  Each panel is
+    written as Parquet under ``out_dir/<panel>``; the result lists the panels
+    with their row counts and folders.
     """
-    from plugwatch.operators import energy as eg
-    from plugwatch.plans.energy import minutes as minute_rows
-
     out = out_dir or new_work_dir(spark, "dashboard")
-    served = band_states(spark, tables_dir).withColumn("confidence_pct", F.lit(None).cast("double"))
-    series = written_once(logged_states(spark, tables_dir).select(*STATE_COLUMNS)
-                          .unionByName(served.select(*STATE_COLUMNS)), "dashboard-series")
-    as_of = _as_of(series, as_of)
-    summary, _ = plug_summary(spark, tables_dir, as_of)
-    ended = minute_rows(spark, tables_dir)
+    readings = written_once(enriched(spark, tables_dir), "dashboard-readings")
+    served = band_served_states(readings)
+    begin = db.least_ts(served)
+    logged = logged_states(spark, tables_dir).select(*STATE_COLUMNS)
+    series = served.unionByName(logged if begin is None else logged.where(F.col("ts") < ts_literal(begin)), allowMissingColumns=True)
+    states = new_work_dir(spark, "dashboard-series")
+    write_states(series.select(*[F.col(c).cast(t) if c in series.columns else F.lit(None).cast(t).alias(c)
+                                 for c, t in ((f.name, f.dataType) for f in STATE_ROWS)]), states, 0)
+    as_of = as_of or latest_stored(spark, states, STATE_ROWS, "ts")
+    summary = db.plug_summary(served, as_of)
+    ended = eg.minute_energy(readings, devices(spark, tables_dir), rooms(spark, tables_dir))
     if as_of is not None:
         ended = ended.filter(F.col("window_end") <= ts_literal(as_of))
     based = eg.hourly_base(ended)
-    panels = {
-        "current_total_power": db.current_total_power(series, as_of),
-        "zone_power_share": db.zone_power_share(series, as_of),
-        "current_zone_power": db.current_zone_power(series, as_of),
-        "idle_median_power": db.idle_median_power(series, as_of),
-        "idle_appliance_count": db.idle_appliance_count(series, as_of),
-        "essential_state_share": db.essential_state_share(series, as_of),
-        "essential_last_state": db.essential_last_state(series, as_of),
+    panels = stored_state_panels(spark, states, as_of) | {
         "current_total_power_latest": db.current_total_power_latest(summary, as_of),
         "zone_power_share_latest": db.zone_power_share_latest(summary, as_of),
         "current_zone_power_latest": db.current_zone_power_latest(summary, as_of),

@@ -23,8 +23,9 @@ from plugwatch.plans.readings import devices, rooms, valid
 from plugwatch.schemas import ENERGY_KEY, MINUTE_ENERGY, STATE_ROWS
 from plugwatch.session import new_work_dir, reliable_checkpoint
 from plugwatch.sources.broker import read_record_stream
-from plugwatch.sources.tables import read_table, table_path
+from plugwatch.sources.tables import path_exists, read_table, table_path
 from plugwatch.streaming import energy_job, state_job
+from plugwatch.streaming.compaction import TARGET_BYTES, merge_small_files
 from plugwatch.streaming.replay import replay_in_broker_order
 from plugwatch.streaming.sinks import read_batch_table
 
@@ -85,22 +86,25 @@ def minute_energy_job(spark: SparkSession, tables_dir: str, work_dir: str | None
                       files_per_batch: int | None = None) -> DataFrame:
     """Stream records into closed per-plug minutes, appended once each.
 
-    Logs how many readings came after their minute had closed.
+    Logs how many readings came after their minute had closed: those that the
+    stream saw, less those in new minutes and those in minutes still open.
     """
     work = work_dir or new_work_dir(spark, "minute-energy")
+
+    def kept() -> int:
+        stored = read_batch_table(spark, f"{work}/energy", MINUTE_ENERGY).agg(F.sum("n_samples")).first()[0] or 0
+        return stored + energy_job.open_readings(spark, f"{work}/checkpoint")
+
+    before = kept() if work_dir else 0
     with _cached_registry(spark, tables_dir) as (plugs, names):
         query = energy_job.start_energy_job(
             _records_stream(spark, tables_dir, files_per_batch), plugs, names,
             f"{work}/energy", f"{work}/checkpoint",
             spread_to=spark.sparkContext.defaultParallelism)
         query.awaitTermination()
-    minutes = read_batch_table(spark, f"{work}/energy", MINUTE_ENERGY)
-    # A new run of one batch meets no earlier watermark, so nothing can be late.
-    late = 0
-    if work_dir or sum(p["numInputRows"] > 0 for p in query.recentProgress) > 1:
-        late = energy_job.reading_outcomes(valid(spark, tables_dir), minutes)["late"]
+    late = energy_job.seen_readings(query) - (kept() - before)
     LOG.info("minute energy stream %s: %d readings dropped as late", query.id, late)
-    return minutes
+    return read_batch_table(spark, f"{work}/energy", MINUTE_ENERGY)
 
 
 def _stream_in_slices(spark: SparkSession, tables_dir: str, n_slices: int, work: str) -> tuple[str, int, int]:
@@ -139,6 +143,47 @@ def late_reading_drops(spark: SparkSession, tables_dir: str, n_slices: int = 8,
         "n_readings_open bigint, n_readings_dropped_late bigint, n_state_rows_dropped bigint")
 
 
+def series_compaction_job(spark: SparkSession, tables_dir: str, slice_hours: int = 6,
+                          target_bytes: int = TARGET_BYTES, work_dir: str | None = None) -> DataFrame:
+    """Merge the small files of the stored state and energy tables, day by day.
+
+    Both tables are first filled by their streams, which get the records in
+    slices of broker time; one row per table and day tells what was merged.
+    """
+    work = work_dir or new_work_dir(spark, "series")
+    source = f"{work}/topic"
+    records = read_table(spark, tables_dir, "plug_messages")
+    states = T.StructType([f for f in STATE_ROWS.fields if f.name != "confidence_pct"])
+    often = {"processingTime": "0 seconds"}
+    queries: list = []
+    with _cached_registry(spark, tables_dir) as (plugs, names):
+        try:
+            for _ in replay_in_broker_order(records, source, slice_hours=slice_hours):
+                if not queries:
+                    queries = [
+                        state_job.start_state_job(
+                            read_record_stream(spark, source), plugs, names, state_job.band_scorer(), f"{work}/states",
+                            f"{work}/quarantine", f"{work}/checkpoint-states", columns=state_job.BAND_STATE_COLUMNS, trigger=often),
+                        energy_job.start_energy_job(
+                            read_record_stream(spark, source), plugs, names, f"{work}/energy", f"{work}/checkpoint-energy",
+                            trigger=often, spread_to=spark.sparkContext.defaultParallelism)]
+                for query in queries:
+                    query.processAllAvailable()
+        finally:
+            for query in queries:
+                query.stop()
+    merged = None
+    for name, schema, value in (("states", states, "power_w"), ("energy", MINUTE_ENERGY, "energy_wh")):
+        if not path_exists(spark, f"{work}/{name}"):  # no batch had rows
+            continue
+        days = merge_small_files(spark, f"{work}/{name}", schema, value, target_bytes).select(F.lit(name).alias("table_name"), "*")
+        merged = days if merged is None else merged.union(days)
+    if merged is None:
+        return spark.createDataFrame([], "table_name string, day date, n_rows long, total double, "
+                                         "n_files_before long, n_files_after long")
+    return merged
+
+
 def energy_table_repair_job(spark: SparkSession, tables_dir: str, n_slices: int = 8,
                             work_dir: str | None = None) -> DataFrame:
     """Repair the energy table that the stream wrote, and report each day's changes.

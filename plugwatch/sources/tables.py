@@ -18,8 +18,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in whatever store ``path`` names."""
+    where, files = _folder(spark, path)
+    return files.exists(where)
+
+
+def _folder(spark: SparkSession, path: str):
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+    return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def bytes_under(spark: SparkSession, path: str) -> int:
+    """Size of all files below a folder."""
+    where, files = _folder(spark, path)
+    return files.getContentSummary(where).getLength()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of files and folders that match a glob pattern, in order."""
+    where, files = _folder(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(where) or [])
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,9 +20,12 @@ from plugwatch.functions.timestamps import collect_instants, ts_literal
 from plugwatch.operators.energy import attach_energy_registry, minute_power
 from plugwatch.operators.joins import sized_for_broadcast
 from plugwatch.operators.readings import decode_readings, drop_negative_power, valid_readings
+from plugwatch.sources.tables import path_exists
 from plugwatch.streaming.sinks import write_energy_batch
 
 LATENESS = "1 minute"
+# The stream's own count of readings that reach the minutes, late ones included.
+SEEN = "billable_readings"
 WINDOW = "1 minute"
 
 
@@ -40,7 +43,7 @@ def closed_minutes(records: DataFrame, lateness: str = LATENESS, window: str = W
     # power filter references ts so the optimizer keeps it above the watermark.
     readings = valid_readings(decode_readings(records)).withWatermark("ts", lateness)
     billable = readings.filter(F.when(F.col("ts").isNotNull(), F.col("power_w") >= 0))
-    return (billable
+    return (billable.observe(SEEN, F.count(F.lit(1)).alias("n"))
             .groupBy("zone_id", "device_id", F.window("ts", window).alias("w"))
             .agg(F.avg("power_w").alias("avg_power_w"), F.count(F.lit(1)).alias("n_samples"))
             .select("zone_id", "device_id", F.col("w.start").alias("window_start"),
@@ -82,6 +85,20 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
     return total
 
 
+def seen_readings(query: StreamingQuery) -> int:
+    """Readings of at least 0 W that the query's micro-batches brought, late ones included."""
+    return sum(p["observedMetrics"][SEEN]["n"] for p in query.recentProgress if SEEN in (p["observedMetrics"] or {}))
+
+
+def open_readings(spark: SparkSession, checkpoint: str) -> int:
+    """Readings in minutes that are still open, from the stream's stored state."""
+    if not path_exists(spark, f"{checkpoint}/commits/0"):
+        return 0
+    # The state of a mean (sum and number) and of a count; two fields have one name.
+    value = F.col("value").cast("struct<total: double, n: long, samples: long>")
+    return spark.read.format("statestore").load(checkpoint).agg(F.sum(value["samples"])).first()[0] or 0
+
+
 def reading_outcomes(readings: DataFrame, emitted: DataFrame,
                      lateness: dt.timedelta = dt.timedelta(minutes=1)) -> dict[str, int]:
     """What became of the valid ``readings`` that a finished stream saw.

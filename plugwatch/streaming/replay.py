@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugwatch.functions.timestamps import collect_instants, ts_literal
+from plugwatch.functions.timestamps import EPOCH, collect_instants, ts_literal
 
 
 def broker_time_slices(records: DataFrame, n_slices: int) -> list[tuple[dt.datetime, dt.datetime]]:
@@ -27,9 +27,21 @@ def broker_time_slices(records: DataFrame, n_slices: int) -> list[tuple[dt.datet
     return list(zip(edges[:-1], edges[1:]))
 
 
-def replay_in_broker_order(records: DataFrame, source_folder: str, n_slices: int) -> Iterator[int]:
+def broker_hour_slices(records: DataFrame, hours: int) -> list[tuple[dt.datetime, dt.datetime]]:
+    """The UTC intervals of ``hours`` hours from the first record's to the last one's."""
+    lo, hi = collect_instants(records, F.min("broker_ts"), F.max("broker_ts"))
+    if lo is None:
+        return []
+    step = dt.timedelta(hours=hours)
+    first = lo - (lo - EPOCH) % step
+    return [(first + i * step, first + (i + 1) * step) for i in range((hi - first) // step + 1)]
+
+
+def replay_in_broker_order(records: DataFrame, source_folder: str, n_slices: int = 1,
+                           slice_hours: int | None = None) -> Iterator[int]:
     """Append slice after slice to ``source_folder``; yields after each append."""
-    for i, (lo, hi) in enumerate(broker_time_slices(records, n_slices)):
+    slices = broker_hour_slices(records, slice_hours) if slice_hours else broker_time_slices(records, n_slices)
+    for i, (lo, hi) in enumerate(slices):
         part = records.filter((F.col("broker_ts") >= ts_literal(lo)) & (F.col("broker_ts") < ts_literal(hi)))
         part.write.mode("append").parquet(source_folder)
         yield i
