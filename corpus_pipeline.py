@@ -24,7 +24,7 @@ from plugwatch.llm.toxicity import toxicity
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in ``rejected`` (doc_id)."""
+    """``docs`` without the rows whose id is in ``rejected`` (doc_id); rows without an id stay."""
     rejected = stored(rejected.select("doc_id").distinct(), "rejected-documents")
     if rejected.count() <= BROADCAST_ROWS:
         rejected = F.broadcast(rejected)
@@ -51,8 +51,11 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """One document of each group of near copies: the one with the smallest id.
+
+    Shingles have two words, since a few changed words spoil most longer ones.
+    """
+    return _without(docs, near_duplicates(docs, shingle_words=2).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -61,9 +64,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that enter the mix, with the number of ``copies`` of each."""
-    drawn = mix_sources(docs).where("copies > 0").select("doc_id", "copies").distinct()
-    return docs.drop("copies").join(drawn, "doc_id")
+    """Documents that enter the mix, each row once, with the number of its ``copies``.
+
+    Rows with equal ids and texts are drawn alike; rows without an id take part.
+    """
+    key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")), "source")
+    drawn = mix_sources(docs.withColumn("_row", key), "_row").where("copies > 0").groupBy("_row").agg(F.max("copies").alias("copies"))
+    return docs.drop("copies").withColumn("_row", key).join(drawn, "_row").drop("_row")
 
 
 STAGES = [

@@ -4,8 +4,8 @@ A word is the sum of hashed embeddings of itself and of its first three to
 seven bytes, so inflected and compound forms of a learned word are known
 too.  Filters over one, two and three words slide along the text; the two
 highest responses of each filter over the whole text feed a logistic output.
-Thresholds are set for each language on labelled texts kept out of the
-training; the language is told from the text's own function words.
+Thresholds are set for each language on labelled texts that a first training
+leaves out, and the network then learns from all of them; the language is told from the text's own function words.
 """
 
 from __future__ import annotations
@@ -30,6 +30,11 @@ WIDTHS = (1, 2, 3)
 FILTERS = 6
 PREFIXES = (3, 4, 5, 6, 7)
 EPOCHS = 8
+# One in so many labelled texts is first left out to set the thresholds; the
+# labels of each kind among them that a threshold needs; without them it lies at
+# even odds, or for a language at the threshold of all.
+LEFT_OUT = 4
+LEAST_LABELS = 20
 DECISION = 0.7
 # Frequent function words by which a text's language is told.
 FUNCTION_WORDS = {
@@ -129,25 +134,13 @@ def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts), np.cumsum([0] + [len(t) for t in texts])
 
 
-def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: int = 1) -> Network:
-    """Fit on three quarters of the texts and set the thresholds on the rest."""
-    network = Network(seed)
-    buckets, language = [], []
-    for _, _, words in text_blocks(pa.array(texts, pa.string())):
-        found = features(words)
-        buckets += [found[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:])]
-        language += languages(words).tolist()
-    if not texts or labels.min() == labels.max():
-        network.output[:] = 0
-        network.bias[0] = 5.0 if len(labels) and labels.max() else -5.0
-        return network
-    draw = np.random.default_rng(seed)
-    order = draw.permutation(len(texts))
-    kept_out, fitted = np.split(order, [max(1, len(order) // 4)])
+def _fitted(buckets: list[np.ndarray], labels: np.ndarray, rows: np.ndarray, seed: int) -> Network:
+    """A network fitted to the texts at ``rows``."""
+    network, draw = Network(seed), np.random.default_rng(seed)
     parameters = [network.embedding, *network.filters, network.output, network.bias]
     squares = [np.full(p.shape, 1e-6, dtype=np.float32) for p in parameters]
     for epoch in range(EPOCHS):
-        for batch in np.array_split(draw.permutation(fitted), max(1, len(fitted) // 64)):
+        for batch in np.array_split(draw.permutation(rows), max(1, len(rows) // 64)):
             flat, bounds = _joined([buckets[i] for i in batch])
             values, places, words = network.pooled(flat, bounds)
             pooled = values.reshape(len(batch), -1)
@@ -156,7 +149,7 @@ def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: int =
             slopes = [None] * len(parameters)
             slopes[-1], slopes[-2] = error.sum(keepdims=True), pooled.T @ error + 1e-5 * network.output
             back = (error[:, None] * network.output).reshape(values.shape) * (values > 0)
-            rows, amounts = [], []
+            touching, amounts = [], []
             for k, width in enumerate(WIDTHS):
                 text, top, unit = np.nonzero((back[:, :, k] != 0) & (places[:, :, k] >= 0))
                 word, amount = places[text, top, k, unit], back[text, top, k, unit]
@@ -166,10 +159,10 @@ def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: int =
                     at, own, part = word[inside] + j, unit[inside], amount[inside, None]
                     block = slice(j * DIMENSIONS, (j + 1) * DIMENSIONS)
                     np.add.at(slope[block].T, own, part * words[at])
-                    rows.append(flat[at].ravel())
+                    touching.append(flat[at].ravel())
                     amounts.append(np.repeat(part * network.filters[k][block].T[own], flat.shape[1], axis=0))
                 slopes[1 + k] = slope
-            touched, where = np.unique(np.concatenate(rows), return_inverse=True)
+            touched, where = np.unique(np.concatenate(touching), return_inverse=True)
             slope = np.zeros((len(touched), DIMENSIONS), dtype=np.float32)
             np.add.at(slope, where, np.concatenate(amounts))
             squares[0][touched] += slope ** 2
@@ -177,15 +170,32 @@ def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: int =
             for p, s, g in zip(parameters[1:], squares[1:], slopes[1:]):
                 s += g ** 2
                 p -= 0.05 * g / np.sqrt(s)
+    return network
 
-    logits = np.concatenate([network.logits(*_joined([buckets[i] for i in part]))
-                             for part in np.array_split(kept_out, max(1, len(kept_out) // 64))])
-    language = np.array(language)[kept_out]
-    network.shift[:] = _threshold(logits, labels[kept_out], weights[kept_out])
-    for k in range(len(FUNCTION_WORDS)):
-        own = language == k
-        if min(labels[kept_out][own].sum(), (1 - labels[kept_out][own]).sum()) >= 20:
-            network.shift[k] = _threshold(logits[own], labels[kept_out][own], weights[kept_out][own])
+
+def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: int = 1) -> Network:
+    """Fit on all texts, with thresholds from a network that had not seen the texts it judges."""
+    buckets, language = [], []
+    for _, _, words in text_blocks(pa.array(texts, pa.string())):
+        found = features(words)
+        buckets += [found[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:])]
+        language += languages(words).tolist()
+    if not texts or labels.min() == labels.max():
+        network = Network(seed)
+        network.output[:] = 0
+        network.bias[0] = 5.0 if len(labels) and labels.max() else -5.0
+        return network
+    every = np.random.default_rng(seed).permutation(len(texts))
+    judged, rest = np.split(every, [max(1, len(every) // LEFT_OUT)])
+    judge = _fitted(buckets, labels, rest, seed)
+    logits = np.concatenate([judge.logits(*_joined([buckets[i] for i in rows]))
+                             for rows in np.array_split(judged, max(1, len(judged) // 64))])
+    network = _fitted(buckets, labels, every, seed)
+    language, labels, weights = np.array(language)[judged], labels[judged], weights[judged]
+    for k in (slice(None), *range(len(FUNCTION_WORDS))):  # all languages first, then each by itself
+        own = language == k if isinstance(k, int) else np.ones(len(labels), dtype=bool)
+        if min(labels[own].sum(), (1 - labels[own]).sum()) >= LEAST_LABELS:
+            network.shift[k] = _threshold(logits[own], labels[own], weights[own])
     return network
 
 

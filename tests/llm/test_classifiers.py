@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from plugwatch.llm.quality import document_quality, quality
-from plugwatch.llm.toxicity import document_toxicity, toxicity
+from plugwatch.llm.toxicity import DECISION, FUNCTION_WORDS, document_toxicity, toxicity, train
+from plugwatch.llm.words import text_blocks
 from tests.llm.texts import documents
 
 
@@ -41,3 +44,19 @@ def test_odd_rows_and_few_labels(spark, score, label):
         assert len(found) == len(rows)
         assert all(0 <= r.score <= 1 for r in found)
     assert score(documents(spark, []), labels).count() == 0
+
+
+def test_each_language_has_its_own_threshold():
+    """Made-up texts: the insult "grumpf" is sure in English, but in German half of its uses are harmless."""
+    draw = np.random.default_rng(2)
+    texts, labels = [], []
+    for k in range(1200):
+        filler = " ".join(f"w{draw.integers(400)}" for _ in range(12))
+        english, rude = k % 2 == 0, draw.random() < 0.4
+        texts.append(f"{'the of and' if english else 'der die und'} {filler} {'grumpf' if rude else ''}")
+        labels.append(int(rude and (english or "w1" in filler)))
+    network = train(texts, np.array(labels), np.ones(len(texts)))
+    names = list(FUNCTION_WORDS)
+    assert network.shift[names.index("en")] != network.shift[names.index("de")]
+    [(_, _, words)] = text_blocks(pa.array(texts))
+    assert ((network.scores(words) >= DECISION) == np.array(labels))[::2].mean() > 0.97

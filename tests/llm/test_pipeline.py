@@ -29,3 +29,17 @@ def test_stages_take_empty_and_odd_tables(spark, tables_small):
     for part in (docs.limit(0), odd):
         for _, stage in pipeline.STAGES:
             assert stage(spark, part, tables_small).count() <= part.count()
+
+
+def test_rows_without_id_stay(spark, tables_small):
+    """Made-up documents: clean rows without an id, and one id with two texts."""
+    pipeline = importlib.import_module("corpus_pipeline")
+    docs = table(spark, tables_small, "documents")
+    texts = [" ".join(f"{start}{k}" for k in range(40)) for start in ("ab", "cd", "ef", "gh", "ij")]
+    rows = [(i, text, "en", "a", len(text)) for i, text in zip((1, 2, None, None, 2), texts)]
+    kept = spark.createDataFrame(rows, docs.schema)
+    for _, stage in pipeline.STAGES[:-1]:
+        kept = stored(stage(spark, kept, tables_small), "stage")
+        assert sorted(r.text for r in kept.collect()) == texts
+    mixed = pipeline.STAGES[-1][1](spark, kept, tables_small).collect()
+    assert sorted((r.text, r.copies) for r in mixed) == [(text, 1) for text in texts]
