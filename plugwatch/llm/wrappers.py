@@ -8,8 +8,9 @@ repeated group, and differing texts become a slot.  Tasks build wrappers of
 their own pages, which are then aligned with each other, so a host with a
 third of all pages is spread over all tasks.
 
-The wrapper tells which region holds the host's article and which texts are
-the same on all its pages; every page is then read by those rules.
+The wrapper tells which texts are the same on all of the host's pages.  A page
+that marks its article is read there; of any other, what is not template stays.
+Pages may be nested to any depth; only wrappers stop at a fixed one.
 """
 
 from __future__ import annotations
@@ -42,6 +43,12 @@ APART = set("head nav footer aside form menu button select dialog".split())
 APART_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                   "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo "
                   "related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that only complete such a name (``share-buttons``).  Inside an article a
+# name must consist of these and the ones above, so ``social-studies`` stays.
+COMPLETING = set("area bar block bottom box button buttons container content form icons inner item left links "
+                 "list main panel right section site top wrap wrapper".split())
+# Elements nested deeper belong to their ancestor at this depth in a wrapper.
+DEEPEST = 60
 # A start tag ends an open element of these kinds.
 ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "body": {"head"}}
@@ -61,13 +68,19 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     path: list[str] = []
     apart: list[bool] = []
     parts: list[str] = []
+    articles: list[int] = []  # depths of the open articles
 
     def close(depth: int) -> None:
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
         parts.clear()
         if text and not (apart and apart[-1]):
-            found.append((tuple(path), text))
+            outline = path[:DEEPEST]
+            if len(path) > DEEPEST and len(articles) and articles[-1] >= DEEPEST:
+                outline[-1] = path[articles[-1]]
+            found.append((tuple(outline), text))
         del names[depth:], path[depth:], apart[depth:]
+        while articles and articles[-1] >= depth:
+            articles.pop()
 
     at = 0
     for tag in _MARKUP.finditer(html):
@@ -88,10 +101,12 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         while names and names[-1] in ended:
             close(len(names) - 1)
         own = [a or b or c for a, b, c in _NAMES.findall(tag["attributes"])] if tag["attributes"] else []
-        words = {w for text in own for w in _WORD.findall(text.lower())}
-        header = name == "header" and not ARTICLE & set(names)
-        apart.append(bool(apart and apart[-1]) or name in APART or header
-                     or (name not in ("html", "body", "article", "main") and bool(words & APART_NAMES)))
+        labels = [set(_WORD.findall(label)) for text in own for label in text.lower().split()]
+        named = any(words & APART_NAMES and (not articles or words <= APART_NAMES | COMPLETING) for words in labels)
+        apart.append(bool(apart and apart[-1]) or name in APART or (name == "header" and not articles)
+                     or (name not in ("html", "body", "article", "main") and named))
+        if name in ARTICLE:
+            articles.append(len(names))
         names.append(name)
         path.append(name + ("." + own[0].split()[0] if own and own[0].split() else ""))
     if at < len(html):
@@ -158,7 +173,7 @@ def expression(node: list, pages: int | None = None) -> str:
 
 
 def reading_rule(wrapper: list) -> dict:
-    """Where a host's article lies: its region's path, and template texts outside articles."""
+    """The texts outside articles that are the same on all of a host's pages that have them."""
     template = []
 
     def weigh(node: list) -> int:
@@ -169,47 +184,37 @@ def reading_rule(wrapper: list) -> dict:
         return own + sum(weigh(c) for c in node[5] if c[0].split(".")[0] not in ARTICLE)
 
     weigh(wrapper)
-
-    def size(node: list) -> int:
-        return node[3] + sum(size(c) for c in node[5])
-
-    region, node = [], wrapper
-    while True:  # go down while one element holds nearly all the text and is on nearly all pages
-        inner = max(node[5], key=size, default=None)
-        if inner is None or inner[2] or size(inner) < 0.7 * size(node) or inner[1] < 0.7 * node[1]:
-            break
-        if inner[0].split(".")[0] in ("p", "h1", "h2", "h3", "ul", "ol", "table", "blockquote", "pre"):
-            break
-        region.append(inner[0])
-        node = inner
-    return {"region": region, "template": template}
+    return {"template": template}
 
 
 def main_text(html: str | None, rule: dict) -> str:
-    """The article of one page: its ``article`` or ``main`` element, else the host's region."""
+    """The article of one page: its ``article`` or ``main`` element, else all that is not the host's template."""
     found = blocks(html or "")
     named = [text for path, text in found if any(e.split(".")[0] in ARTICLE for e in path)]
-    if named:
-        return " ".join(named)
-    template, region = set(rule["template"]), tuple(rule["region"])
-    varying = [(path, text) for path, text in found if text not in template]
-    inside = [text for path, text in varying if path[:len(region)] == region]
-    return " ".join(inside or [text for _, text in varying])
+    template = set(rule["template"])
+    return " ".join(named or [text for _, text in found if text not in template])
 
 
 def _page_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    seen: set[int] = set()
     for batch in batches:
         hosts: dict[str, list] = {}
         for host, html in zip(batch["host"], batch["html"]):
+            if hash((host, html)) in seen:  # copies say nothing about what is template
+                continue
+            seen.add(hash((host, html)))
             page = page_wrapper(blocks(html or ""))
             hosts[host] = align(hosts[host], page) if host in hosts else page
         yield pd.DataFrame({"host": list(hosts), "wrapper": [json.dumps(w) for w in hosts.values()]})
 
 
 def _aligned(part: pd.DataFrame) -> pd.DataFrame:
-    wrapper = None
+    wrapper, last = None, None
     for text in sorted(part["wrapper"]):
-        wrapper = align(wrapper, json.loads(text)) if wrapper else json.loads(text)
+        found = json.loads(text)
+        if text != last or found[1] > 1:  # copies of one page, seen by several tasks, count once
+            wrapper = align(wrapper, found) if wrapper else found
+        last = text
     return pd.DataFrame({"host": part["host"].iloc[:1], "wrapper": [json.dumps(wrapper)]})
 
 

@@ -38,3 +38,23 @@ def test_mismatches_become_optional_and_repeated_groups():
     left = page_wrapper(blocks("<div><h1>A</h1><p>1</p></div>"))
     right = page_wrapper(blocks("<div><h1>A</h1><h2>s</h2><p>2</p><p>3</p></div>"))
     assert expression(align(left, right)) == '<div><h1>"A"</>(<h2>"s"</>)?(<p>#</>)+</>'
+
+
+def test_deep_and_alternating_pages(spark):
+    """Made-up pages: elements nested thousands deep, with and without an article below, and very many blocks."""
+    deep = "<div><section>" * 2500 + "deep text" + "</section></div>" * 2500
+    below = "<div>" * 200 + "<nav>menu</nav><article>inner</article>" + "</div>" * 200 + "<p>outside</p>"
+    many = "".join(f"<p>p{k}</p><blockquote>q{k}</blockquote>" for k in range(10_000))
+    rows = [(1, "http://a.org/1", deep), (2, "http://a.org/2", below), (3, "http://b.org/1", many), (4, "http://b.org/2", "<p>p1</p>")]
+    found = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == "deep text" and found[2] == "inner" and found[4] == "p1"
+    assert found[3] == " ".join(f"p{k} q{k}" for k in range(10_000))
+
+
+def test_pages_without_article(spark):
+    """Made-up pages: titles beside the text stay, what all pages share goes, and copies are no template."""
+    pages = [(k, "http://a.org/", f"<body><div>Daily News</div><h1>Title {k}</h1><div class=body><p>Text {k}</p></div></body>") for k in range(6)]
+    pages += [(10 + k, "http://b.org/", "<body><h1>One</h1><p>page</p></body>") for k in range(6)]
+    pages += [(20, "http://c.org/", "<article><div class='social-studies'>school</div><div class='share-buttons'>x</div></article>")]
+    found = {r.page_id: r.text for r in page_texts(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)).collect()}
+    assert found == {k: f"Title {k} Text {k}" for k in range(6)} | {10 + k: "One page" for k in range(6)} | {20: "school"}
