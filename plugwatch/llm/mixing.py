@@ -50,9 +50,9 @@ def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 source_col: str = "source", max_repeats: int = 3) -> DataFrame:
     """How often each document enters the mix.
 
-    Returns one row per input row: ``id_col``, ``source``, ``size`` (words),
-    ``source_size``, ``target`` (its source's budget), ``copies`` and ``taken``
-    (size times copies).  A source whose budget exceeds its size repeats every
+    Returns one row per input row: ``id_col``, ``size`` (words),
+    ``source_size``, ``target`` (its source's budget), ``taken`` (size times
+    copies), ``source`` and ``copies``.  A source whose budget exceeds its size repeats every
     document, plus part of them once more.  The words taken from a source
     differ from its target by at most half of one document (rows that repeat an
     id and text move together).  Null and empty texts have size 0.  The same
@@ -101,8 +101,8 @@ def mix_sources(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.coalesce("limit", everything).alias("limit"))
     copies = F.col("whole") + (F.col("place") < F.col("limit")).cast("long")
     return (sized.join(thresholds, F.col("source").eqNullSafe(F.col("budget_source")))
-            .select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
-                    copies.alias("copies"), (copies * F.col("size")).alias("taken")))
+            .select(F.col("id").alias(id_col), "size", "source_size", "target",
+                    (copies * F.col("size")).alias("taken"), "source", copies.alias("copies")))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
