@@ -31,6 +31,7 @@ from plugwatch.llm.toxicity import held_out
 from plugwatch.llm.words import constants, mix, text_blocks
 
 CHUNK_BYTES = 8 << 20
+TEXT_LEVEL = 6
 LEAST_OWNERS = 16
 # Owners among which the pairs after one very frequent word are dealt.
 SHARES = 8
@@ -39,9 +40,9 @@ RELIABLE = 5
 END = constants(1, 99)[0]
 
 
-def pack(values: np.ndarray) -> bytes:
+def pack(values: np.ndarray, level: int = 1) -> bytes:
     raw = np.ascontiguousarray(values).tobytes()
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True) if raw else b""
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", level).compress(raw, asbytes=True) if raw else b""
 
 
 def unpack(code: bytes, kind: type) -> np.ndarray:
@@ -89,7 +90,8 @@ class Chunk:
     """Tokens of a chunk's texts: distinct ``words`` (sorted), and each token as an index into them."""
 
     def __init__(self, row):
-        texts = pa.array(unpack(row.text, np.uint8).tobytes().decode("utf-8", "surrogatepass").split("\0"))
+        ends = np.cumsum([0, *row.sizes]).astype(np.int32)
+        texts = pa.StringArray.from_buffers(len(row.sizes), pa.py_buffer(ends), pa.py_buffer(unpack(row.text, np.uint8)))
         tokens, self.lengths = [], []
         for _, _, words in text_blocks(texts):
             hashes, bounds = words.hashes, words.bounds
@@ -119,15 +121,20 @@ class Chunk:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack texts, joined by NUL, into rows of about CHUNK_BYTES."""
+    """Pack texts, one after another, into rows of about CHUNK_BYTES.
+
+    The texts are written and sent more than once, so they are compressed well.
+    """
     task, number = TaskContext.get().partitionId(), 0
     rows, size = [], 0
 
     def packed() -> pa.RecordBatch:
         ids, texts, trained = zip(*rows)
-        text = np.frombuffer("\0".join(texts).encode("utf-8", "surrogatepass"), np.uint8)
+        coded = [text.encode("utf-8", "surrogatepass") for text in texts]
         return pa.record_batch({"chunk": pa.array([(task << 32) + number]), "ids": pa.array([ids], pa.list_(pa.int64())),
-                                "trained": pa.array([trained], pa.list_(pa.bool_())), "text": pa.array([pack(text)])})
+                                "trained": pa.array([trained], pa.list_(pa.bool_())),
+                                "sizes": pa.array([[len(text) for text in coded]], pa.list_(pa.int32())),
+                                "text": pa.array([pack(np.frombuffer(b"".join(coded), np.uint8), TEXT_LEVEL)])})
 
     for batch in batches:
         for row in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "trained"))):
@@ -269,14 +276,13 @@ def text_log_probability(documents: DataFrame, trained, id_col: str = "doc_id",
     ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (add-0.1
     unigrams) and ``score``, both as log10 probabilities.  Tokens are words and
     one end for each text, so null and empty texts have one token.  Words never
-    seen in training are one unknown word.  NUL characters count as part of no
-    word.  Without training texts, or for an empty table, the query still runs.
+    seen in training are one unknown word.  Without training texts, or for an empty table, the query still runs.
     """
-    text = F.translate(F.coalesce(F.col(text_col), F.lit("")), "\0", " ")
+    text = F.coalesce(F.col(text_col), F.lit(""))
     source = documents.select(F.col(id_col).cast("long").alias("id"), text.alias("text"),
                               F.coalesce(trained, F.lit(False)).alias("trained"))
     chunks = stored(source.mapInArrow(
-        _chunks, "chunk long, ids array<long>, trained array<boolean>, text binary"), "text-chunks")
+        _chunks, "chunk long, ids array<long>, trained array<boolean>, sizes array<int>, text binary"), "text-chunks")
     owners = max(LEAST_OWNERS, chunks.count())
     answer = "chunk long, kind int, owner int, counts binary, seen binary, covered binary"
 
