@@ -1,4 +1,4 @@
-"""What a plug's readings tell over time: outages, energy by state, a wrong clock.
+"""What a plug's readings tell over time: outages, silences, energy by state, a wrong clock.
 
 One plug may send a large share of all readings, so readings are combined per
 plug and short span first; only those totals are ordered per plug.
@@ -6,11 +6,13 @@ plug and short span first; only those totals are ordered per plug.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugwatch.functions.power import power_to_energy
-from plugwatch.functions.timestamps import utc_date
+from plugwatch.functions.timestamps import ts_literal, utc_date
 from plugwatch.operators.enrich import band_served_states
 from plugwatch.operators.readings import drop_negative_power
 
@@ -49,6 +51,40 @@ def outages(states: DataFrame) -> DataFrame:
                     "n_readings", "unreachable"))
 
 
+def _seconds(start: Column, end: Column) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(MICROS)
+
+
+def silences(readings: DataFrame, plugs: DataFrame, as_of: dt.datetime | None, silence_s: float = 60) -> DataFrame:
+    """When each of ``plugs`` sent nothing for more than ``silence_s`` seconds up to ``as_of``.
+
+    A silence that still lasts has no ``silent_until``; a plug that never sent
+    anything has one row without times.  Gaps are found hour by hour, then
+    between one hour's last reading and the next one's first.  Without
+    ``as_of`` all readings count and no silence lasts.
+    """
+    now = F.lit(None).cast("timestamp") if as_of is None else ts_literal(as_of)
+    if as_of is not None:
+        readings = readings.where(F.col("ts") <= now)
+    keys = plugs.select(*PLUG).dropna()
+    moments = readings.select(*PLUG, "ts").join(keys, PLUG, "left_semi").distinct() \
+        .withColumn("_hour", F.date_trunc("hour", "ts"))
+    following = F.lead("ts").over(Window.partitionBy(*PLUG, "_hour").orderBy("ts"))
+    gap = F.struct(F.col("ts").alias("silent_from"), F.col("_next").alias("silent_until"))
+    hours = moments.withColumn("_next", following).groupBy(*PLUG, "_hour").agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+        F.collect_list(F.when(_seconds(F.col("ts"), F.col("_next")) > silence_s, gap)).alias("_gaps"))
+    next_hour = F.lead("_first").over(Window.partitionBy(*PLUG).orderBy("_hour"))
+    between = F.struct(F.col("_last").alias("silent_from"), next_hour.alias("silent_until"))
+    gaps = hours.select(*PLUG, F.concat("_gaps", F.array(between)).alias("_gaps"))
+    never = F.array(F.struct(F.lit(None).cast("timestamp").alias("silent_from"),
+                             F.lit(None).cast("timestamp").alias("silent_until")))
+    found = plugs.join(gaps, PLUG, "left").select(
+        *PLUG_FACTS, F.explode(F.coalesce("_gaps", never)).alias("_gap")).select(*PLUG_FACTS, "_gap.*")
+    lasted = found.withColumn("duration_s", _seconds(F.col("silent_from"), F.coalesce("silent_until", now)))
+    return lasted.where(F.col("silent_from").isNull() | (F.col("duration_s") > silence_s))
+
+
 def state_energy(enriched: DataFrame) -> DataFrame:
     """Each plug's energy per UTC day, split by the state it was in.
 

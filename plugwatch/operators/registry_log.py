@@ -104,15 +104,8 @@ def _filled(c: str) -> Column:
     return F.col(c).isNotNull() & ~F.col(c).rlike(BLANK_TEXT)
 
 
-def apply_requests(requests: DataFrame, rooms: DataFrame, devices: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rooms and plugs after all requests, each applied to what the earlier ones left.
-
-    Requests at the same time are ordered by their content.  Refused are new
-    rooms without a name or with that of a living room, and new plugs that
-    fail the form's checks, whose room does not exist at that time or has a
-    plug of that name (ignoring case).  Deleting a room deletes its plugs.
-    Rows without a ``zone_id`` stay as they are.
-    """
+def _settled_registry(requests: DataFrame, rooms: DataFrame, devices: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The numbered log, and the accepted rooms and plugs with their places of birth and death in it."""
     log = written_once(number_in_order(requests, ["requested_at", *[c for c in requests.columns if c != "requested_at"]], "at"), "request-log")
     everywhere = F.lit(ALL_ROOMS).alias("group")
     room_deletes = log.where("action = 'delete_zone' and zone_id is not null")
@@ -137,7 +130,75 @@ def apply_requests(requests: DataFrame, rooms: DataFrame, devices: DataFrame) ->
         log.where("action = 'delete_device' and zone_id is not null and device_id is not null").select(
             zone, F.col("device_id").alias("id"), "at"),
         room_deletes.select(zone, "at")).where("accepted")
+    return log, settled_rooms, settled_plugs
+
+
+def apply_requests(requests: DataFrame, rooms: DataFrame, devices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rooms and plugs after all requests, each applied to what the earlier ones left.
+
+    Requests at the same time are ordered by their content.  Refused are new
+    rooms without a name or with that of a living room, and new plugs that
+    fail the form's checks, whose room does not exist at that time or has a
+    plug of that name (ignoring case).  Deleting a room deletes its plugs.
+    Rows without a ``zone_id`` stay as they are.
+    """
+    _, settled_rooms, settled_plugs = _settled_registry(requests, rooms, devices)
     left_rooms = settled_rooms.where(F.col("died") == NEVER).select(F.col("id").alias("zone_id"), "item.zone_name")
     left_plugs = settled_plugs.where(F.col("died") == NEVER).select(
         F.col("group").alias("zone_id"), F.col("id").alias("device_id"), "item.*").select(*DEVICE_FIELDS)
     return left_rooms, left_plugs
+
+
+def _sole_spans(entries: DataFrame, log: DataFrame, key: list[str], name: str) -> DataFrame:
+    """``key``, ``name``, ``since`` and ``until`` of the spans in which one entry alone had that key.
+
+    Entries of a key are numbered, so that where a single one lives, the sum
+    of the living ones' numbers tells which it is.
+    """
+    times = log.select("at", F.unix_micros("requested_at").alias("time"))
+    born, died = times.toDF("at", "since"), times.toDF("died", "until")
+    lives = (entries.select(*key, name, "at", "died").dropna(subset=key).join(born, "at", "left").join(died, "died", "left")
+             .withColumn("since", F.coalesce("since", F.lit(-NEVER))).withColumn("until", F.coalesce("until", F.lit(NEVER)))
+             .withColumn("number", F.row_number().over(Window.partitionBy(*key).orderBy("at", name)).cast("long")))
+    lives = written_once(lives, "registry-lives")
+    change = F.explode(F.array(F.struct(F.col("since").alias("moment"), F.lit(1).alias("n"), "number"),
+                               F.struct(F.col("until").alias("moment"), F.lit(-1).alias("n"), (-F.col("number")).alias("number"))))
+    changes = lives.select(*key, change.alias("change")).groupBy(*key, F.col("change.moment").alias("since")).agg(
+        F.sum("change.n").alias("n"), F.sum("change.number").alias("number"))
+    order = Window.partitionBy(*key).orderBy("since")
+    alone = changes.select(*key, "since", F.lead("since").over(order).alias("until"),
+                           F.sum("n").over(order).alias("n"), F.sum("number").over(order).alias("number")).where("n = 1")
+    return alone.join(lives.select(*key, "number", name), [*key, "number"]).select(*key, name, "since", "until")
+
+
+def registry_spans(requests: DataFrame, rooms: DataFrame, devices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which name each room id and plug id stood for, and when.
+
+    ``since`` (included) and ``until`` (excluded) are microseconds since the
+    epoch.  An id that several entries share at a time has no name then.
+    """
+    log, settled_rooms, settled_plugs = _settled_registry(requests, rooms, devices)
+    return (_sole_spans(settled_rooms.select(F.col("id").alias("zone_id"), "item.zone_name", "at", "died"), log, ["zone_id"], "zone_name"),
+            _sole_spans(settled_plugs.select(F.col("group").alias("zone_id"), F.col("id").alias("device_id"), "item.appliance", "at", "died"),
+                        log, ["zone_id", "device_id"], "appliance"))
+
+
+def _named_at(rows: DataFrame, spans: DataFrame, key: list[str], name: str, time: Column) -> DataFrame:
+    spans = spans.select(*[F.col(c).alias(f"_{c}") for c in key], F.col(name).alias(f"{name}_then"), "since", "until")
+    same = [F.col(c) == F.col(f"_{c}") for c in key]
+    return rows.join(spans, [*same, time >= F.col("since"), time < F.col("until")], "left") \
+        .drop("since", "until", *[f"_{c}" for c in key])
+
+
+def credit_by_history(minutes: DataFrame, room_spans: DataFrame, plug_spans: DataFrame) -> DataFrame:
+    """Minute energy under the room name and appliance registered when each minute began.
+
+    Ids of deleted plugs are given out again, so today's registry may name
+    another plug; ``relabelled`` marks the minutes where it does.
+    """
+    began = F.unix_micros("window_start")
+    named = _named_at(_named_at(minutes, plug_spans, ["zone_id", "device_id"], "appliance", began),
+                      room_spans, ["zone_id"], "zone_name", began)
+    kept = F.col("zone_name").eqNullSafe(F.col("zone_name_then")) & F.col("appliance").eqNullSafe(F.col("appliance_then"))
+    return named.select("zone_id", "device_id", "window_start", F.col("zone_name_then").alias("zone_name"),
+                        F.col("appliance_then").alias("appliance"), "energy_wh", (~kept).alias("relabelled"))

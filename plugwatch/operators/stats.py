@@ -49,3 +49,31 @@ def exact_median(values: DataFrame, column: str) -> tuple[int, float | None]:
         inside = counted.where(F.col("part") == total.part).withColumn("upto", upto)
         middle.append(inside.where(F.col("upto") >= rank).agg(F.min(column)).first()[0])
     return n, sum(middle) / 2
+
+
+# Ranks this share of a group away from the middle bound the values that can be
+# its median; the approximate ranks are 20 times as accurate.
+MEDIAN_MARGIN = 20 / APPROX_ACCURACY
+
+
+def grouped_median(values: DataFrame, keys: list[str], column: str, out: str) -> DataFrame:
+    """``keys``, ``n`` and the exact median ``out`` of each group's non-null values.
+
+    Approximate percentiles on either side of the middle leave few values to
+    put in order; those below are only counted.  ``values`` is read twice and
+    ``keys`` must not be null.
+    """
+    values = values.where(F.col(column).isNotNull()).select(*keys, column)
+    bounds = values.groupBy(*keys).agg(F.percentile_approx(
+        column, [0.5 - MEDIAN_MARGIN, 0.5 + MEDIAN_MARGIN], APPROX_ACCURACY).alias("_bounds"), F.count(F.lit(1)).alias("n"))
+    # Values outside the bounds count as one lowest or one highest value.
+    inside = F.when(F.col(column).between(F.col("_bounds")[0], F.col("_bounds")[1]), F.col(column))
+    side = F.when(inside.isNotNull(), 0).when(F.col(column) < F.col("_bounds")[0], -1).otherwise(1)
+    counted = values.join(bounds, keys).groupBy(*keys, "n", side.alias("_side"), inside.alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_side", "_value"))
+
+    def at_rank(rank):
+        return F.min(F.when(F.col("_upto") >= rank, F.col("_value")))
+
+    return counted.withColumn("_upto", upto).groupBy(*keys, "n").agg(
+        ((at_rank(F.floor((F.col("n") + 1) / 2)) + at_rank(F.floor(F.col("n") / 2) + 1)) / 2).alias(out))

@@ -64,20 +64,20 @@ def hourly_appliance_energy(spark: SparkSession, tables_dir: str, k: int = 100,
                                 start, end)
 
 
-def _replayed_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replayed_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = read_table(spark, tables_dir, "gateway_events")
     return rd.valid_readings(rd.decode_readings(gw.replayed_records(events)))
 
 
 def gateway_gap_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute energy over broker records plus the gateway's replayed posts."""
-    readings = valid(spark, tables_dir).unionByName(_replayed_valid(spark, tables_dir))
+    readings = valid(spark, tables_dir).unionByName(replayed_valid(spark, tables_dir))
     return eg.minute_energy(readings, devices(spark, tables_dir), rooms(spark, tables_dir))
 
 
 def replayed_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recomputed minutes of every key that holds at least one replayed reading."""
-    replayed = rd.drop_negative_power(_replayed_valid(spark, tables_dir))
+    replayed = rd.drop_negative_power(replayed_valid(spark, tables_dir))
     touched = eg.minute_power(replayed).select(*ENERGY_KEY).distinct()
     recomputed = gateway_gap_energy(spark, tables_dir)
     cond = [recomputed[c].eqNullSafe(touched[c]) for c in ENERGY_KEY]

@@ -63,6 +63,9 @@ CASES = {
     "essential_outage_job": (history.essential_outage_job, history.ESSENTIAL_OUTAGES_SQL),
     "state_energy_job": (history.state_energy_job, history.STATE_ENERGY_SQL),
     "plug_clock_report": (history.plug_clock_report, history.PLUG_CLOCKS_SQL),
+    "essential_silence_job": (history.essential_silence_job, history.ESSENTIAL_SILENCES_SQL),
+    "appliance_efficiency_job": (history.appliance_efficiency_job, history.APPLIANCE_EFFICIENCY_SQL),
+    "appliance_band_learning_job": (history.appliance_band_learning_job, history.LEARNED_BANDS_SQL),
     "plug_availability": (dashboard.plug_availability, dashboard.PLUG_AVAILABILITY_SQL),
 }
 
@@ -75,7 +78,8 @@ def test_query_matches_sql(spark, tables_small, name):
 
 @pytest.mark.parametrize("name", ["decode_plug_messages", "minute_energy", "room_hourly_energy_job",
                                   "zone_power_share", "device_current_status", "registry_key_conflicts",
-                                  "essential_outage_job", "state_energy_job", "plug_clock_report"])
+                                  "essential_outage_job", "state_energy_job", "plug_clock_report",
+                                  "essential_silence_job", "appliance_efficiency_job", "appliance_band_learning_job"])
 def test_query_matches_sql_odd_tables(spark, name):
     from tests.conftest import data_root
     query, sql = CASES[name]

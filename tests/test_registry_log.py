@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from plugwatch.operators.registry_log import apply_requests
+from plugwatch.operators.registry_log import apply_requests, credit_by_history, registry_spans
 from plugwatch.schemas import DEVICE_FIELDS, TABLES
 
 START = dt.datetime(2025, 10, 13, tzinfo=dt.timezone.utc)
@@ -35,7 +35,7 @@ def _replay(requests, rooms, devices):
     return sorted(rooms), sorted(devices)
 
 
-def _apply(spark, requests, rooms, devices):
+def _frames(spark, requests, rooms, devices):
     schema = TABLES["registry_requests"]
     form = {"role": "other", "connection": "tapo", "device_ip": "10.0.0.9"}
     rows = [{"requested_at": START + dt.timedelta(seconds=k)} | form | r for k, r in enumerate(requests)]
@@ -43,7 +43,11 @@ def _apply(spark, requests, rooms, devices):
     room_rows = spark.createDataFrame(rooms, "zone_id string, zone_name string")
     plug_rows = spark.createDataFrame(
         [(z, d, a, "other", "tapo", "10.0.0.1", None) for z, d, a in devices], ", ".join(f"{c} string" for c in DEVICE_FIELDS))
-    left_rooms, left_plugs = apply_requests(log, room_rows, plug_rows)
+    return log, room_rows, plug_rows
+
+
+def _apply(spark, requests, rooms, devices):
+    left_rooms, left_plugs = apply_requests(*_frames(spark, requests, rooms, devices))
     return (sorted(map(tuple, left_rooms.collect())),
             sorted(tuple(r)[:3] for r in left_plugs.select("zone_id", "device_id", "appliance").collect()))
 
@@ -63,8 +67,7 @@ def test_each_request_sees_what_earlier_ones_left(spark):
         [("1", "Kitchen"), ("2", "Study"), ("3", "Attic")], [("1", "1", "TV")])
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_equals_plain_replay(spark, seed):
+def _drawn_requests(seed):
     draw = random.Random(seed)
     requests = []
     for _ in range(60):  # made-up form posts over few names and ids, so that they build on one another
@@ -75,9 +78,38 @@ def test_equals_plain_replay(spark, seed):
             "add_device": {"zone_id": zone, "appliance": draw.choice(["TV", "tv", "Lamp", ""]), "role": draw.choice(["other", "other", "x"])},
             "delete_zone": {"zone_id": zone},
             "delete_device": {"zone_id": zone, "device_id": str(draw.randrange(1, 4))}}[action])
+    return requests
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_equals_plain_replay(spark, seed):
+    requests = _drawn_requests(seed)
     rooms, plugs = [*ROOMS, ("x", "Odd")], [*PLUGS, ("1", "7", "Lamp"), ("9", "1", "TV")]
     assert _apply(spark, requests, rooms, plugs) == _replay(requests, rooms, plugs)
 
 
 def test_no_requests(spark):
     assert _apply(spark, [], ROOMS, PLUGS) == (ROOMS, PLUGS)
+
+
+def test_minutes_get_the_names_of_their_time(spark):
+    requests = _drawn_requests(3)
+    rooms, plugs = [*ROOMS, ("4", "Twice"), ("4", "Again")], [*PLUGS, ("2", "1", "Lamp"), ("2", "1", "Lamp")]
+    minutes = [(zone, device, START + dt.timedelta(seconds=k), "Kitchen", "TV", 1.0)
+               for k in range(-1, len(requests) + 1) for zone in ["1", "2", "3", "4", None] for device in ["1", "2"]]
+    spans = registry_spans(*_frames(spark, requests, rooms, plugs))
+    rows = spark.createDataFrame(minutes, "zone_id string, device_id string, window_start timestamp, zone_name string, appliance string, energy_wh double")
+    second = f"unix_seconds(window_start) - {int(START.timestamp())}"
+    got = credit_by_history(rows, *spans).selectExpr("zone_id", "device_id", second, "zone_name", "appliance", "relabelled").collect()
+
+    def sole(names):
+        return names[0] if len(names) == 1 else None
+
+    expected = []
+    for k in range(-1, len(requests) + 1):
+        then_rooms, then_plugs = _replay(requests[:k + 1], rooms, plugs)
+        for zone in ["1", "2", "3", "4", None]:
+            for device in ["1", "2"]:
+                names = sole([n for z, n in then_rooms if z == zone]), sole([n for z, d, n in then_plugs if (z, d) == (zone, device)])
+                expected.append((zone, device, k, *names, names != ("Kitchen", "TV")))
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
