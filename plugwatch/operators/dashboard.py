@@ -179,25 +179,34 @@ def zone_power_share_latest(summary: DataFrame, as_of: dt.datetime | None, k: in
     return _zone_share(_recent_latest(summary, as_of).select("zone_name", "power_w"), k)
 
 
+def _rank_zones(power: DataFrame, k: int) -> DataFrame:
+    """The k room names with the most ``power_w``, where null counts as 0."""
+    known = power.withColumn("power_w", F.coalesce(F.col("power_w"), F.lit(0.0)))
+    return rank_top(known, ["zone_name"], "power_w", k).select(F.col("rank").cast("int"), "zone_name", "power_w")
+
+
 def _top_zones(candidates: DataFrame, current: DataFrame, k: int) -> DataFrame:
-    names = candidates.select("zone_name").distinct()
-    sums = current.groupBy("zone_name").agg(F.sum("power_w").alias("_p"))
-    joined = names.join(sums, "zone_name", "left") \
-        .withColumn("power_w", F.coalesce(F.col("_p"), F.lit(0.0)))
-    return rank_top(joined, ["zone_name"], "power_w", k) \
-        .select(F.col("rank").cast("int"), "zone_name", "power_w")
+    sums = current.groupBy("zone_name").agg(F.sum("power_w").alias("power_w"))
+    return _rank_zones(candidates.select("zone_name").distinct().join(sums, "zone_name", "left"), k)
 
 
 def current_zone_power(states: DataFrame, as_of: dt.datetime | None,
                        range_start: dt.datetime | None = None, k: int = 6) -> DataFrame:
-    """The k room names drawing most in the last 12 s, no remainder; empty sums are 0."""
+    """The k room names drawing most in the last 12 s, no remainder; empty sums are 0.
+
+    Rooms without a reading since ``range_start`` are left out.
+    """
     if as_of is None:
         return _top_zones(states.limit(0), states.limit(0), k)
-    start = range_start or least_ts(states)
-    named = states.filter(F.col("zone_name").isNotNull())
-    candidates = named.filter(F.col("ts").between(ts_literal(start), ts_literal(as_of)))
-    current = named.filter(within(F.col("ts"), as_of, CURRENT_SECONDS))
-    return _top_zones(candidates, current, k)
+    named = states.filter(F.col("zone_name").isNotNull() & not_after(F.col("ts"), as_of))
+    in_range = F.lit(True)
+    if range_start is not None:
+        in_range = F.col("ts") >= ts_literal(range_start)
+        named = named.filter(F.col("ts") >= ts_literal(min(as_utc(range_start), as_utc(seconds_before(as_of, CURRENT_SECONDS)))))
+    per_zone = named.groupBy("zone_name").agg(
+        F.max(in_range).alias("_in_range"),
+        F.sum(F.when(within(F.col("ts"), as_of, CURRENT_SECONDS), F.col("power_w"))).alias("power_w"))
+    return _rank_zones(per_zone.filter("_in_range").drop("_in_range"), k)
 
 
 def current_zone_power_latest(summary: DataFrame, as_of: dt.datetime | None,
@@ -270,11 +279,9 @@ def essential_last_state(states: DataFrame, as_of: dt.datetime | None, k: int =
     if as_of is None:
         return states.select("appliance", "state", F.col("ts").alias("last_ts")).limit(0)
     upto = states.filter(not_after(F.col("ts"), as_of))
-    names = first_keys(upto, "appliance", k)
-    essential = upto.filter((F.col("role") == F.lit("essential")) & F.col("state").isNotNull())
-    last = essential.groupBy("appliance").agg(F.max(F.struct("ts", "state")).alias("_l"))
-    # names holds at most k rows, so it is always small enough to broadcast.
-    return last.join(F.broadcast(names), "appliance", "left_semi").select(
+    essential = (F.col("role") == F.lit("essential")) & F.col("state").isNotNull()
+    first = first_keys(upto, "appliance", k, F.max(F.when(essential, F.struct("ts", "state"))).alias("_l"))
+    return first.filter(F.col("_l").isNotNull()).select(
         "appliance", F.col("_l.state").alias("state"), F.col("_l.ts").alias("last_ts"))
 
 

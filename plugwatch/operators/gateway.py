@@ -55,15 +55,20 @@ def replay_posts(events: DataFrame) -> DataFrame:
     return posts.select("received_at", replay_payload(F.col("message")).alias("payload"))
 
 
-def replayed_records(events: DataFrame) -> DataFrame:
+def as_records(posts: DataFrame) -> DataFrame:
     """Replayed posts shaped like broker records (no partition or offset)."""
-    return replay_posts(events).select(
+    return posts.select(
         F.lit(None).cast("int").alias("broker_partition"),
         F.lit(None).cast("bigint").alias("record_offset"),
         F.col("received_at").alias("broker_ts"),
         F.col("payload").cast("binary").alias("payload"))
 
 
+def replayed_records(events: DataFrame) -> DataFrame:
+    """Broker records of the logged events."""
+    return as_records(replay_posts(events))
+
+
 def skip_causes(events: DataFrame) -> DataFrame:
     """How the replay treats each logged event, counted per cause."""
     parsed = _object(F.col("message"))

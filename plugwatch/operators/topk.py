@@ -8,7 +8,7 @@ are numbered and summed in a window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,6 +39,6 @@ def percent_of_total(rows: DataFrame, metric: str, out: str = "share_pct") -> Da
     return rows.withColumn(out, F.when(total != 0, F.lit(100.0) * F.col(metric) / total))
 
 
-def first_keys(rows: DataFrame, key: str, k: int) -> DataFrame:
-    """The k smallest distinct non-null keys."""
-    return rows.select(key).dropna().distinct().orderBy(key).limit(k)
+def first_keys(rows: DataFrame, key: str, k: int, *facts: Column) -> DataFrame:
+    """The k smallest distinct non-null keys, each with aggregates ``facts`` of its rows."""
+    return rows.dropna(subset=[key]).groupBy(key).agg(*facts).orderBy(key).limit(k)

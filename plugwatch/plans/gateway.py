@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plugwatch.operators import gateway as gw
-from plugwatch.session import new_work_dir
+from plugwatch.session import new_work_dir, written_once
 from plugwatch.sources.tables import read_table
 
 
 def gateway_replay_job(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
     """Replay logged POST bodies as reading records and append them to the topic folder."""
-    records = gw.replayed_records(read_table(spark, tables_dir, "gateway_events"))
+    posts = written_once(gw.replay_posts(read_table(spark, tables_dir, "gateway_events")), "replayed-posts")
     target = topic_dir or new_work_dir(spark, "replayed-topic")
-    records.write.mode("append").parquet(target)
-    return gw.replay_posts(read_table(spark, tables_dir, "gateway_events"))
+    gw.as_records(posts).write.mode("append").parquet(target)
+    return posts
 
 
 def gateway_skip_report(spark: SparkSession, tables_dir: str) -> DataFrame:

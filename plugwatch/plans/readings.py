@@ -10,7 +10,7 @@ from plugwatch.operators import enrich as en
 from plugwatch.operators import readings as rd
 from plugwatch.operators import registry as rg
 from plugwatch.plans import sql_views as _v
-from plugwatch.session import new_work_dir
+from plugwatch.session import new_work_dir, written_once
 from plugwatch.sources.broker import write_records
 from plugwatch.sources.tables import read_table, spread_over_cores
 
@@ -90,7 +90,7 @@ def numeric_value_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_readings(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Valid readings as unkeyed wire-format JSON records, also written to a file sink."""
-    records = rd.wire_payload(valid(spark, tables_dir))
+    records = written_once(rd.wire_payload(valid(spark, tables_dir)), "wire-records")
     write_records(records, folder or new_work_dir(spark, "published") + "/records")
     return records
 

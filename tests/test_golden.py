@@ -209,3 +209,10 @@ def test_daily_rejections(spark):
     day = dt.date(2025, 10, 20)
     assert rows == {(day, "bad_payload"): 1, (day, "no_time"): 1, (day, "no_power"): 2,
                     (day, "non_finite_power"): 1}
+
+
+def test_room_power_from_a_later_start(golden):
+    states, _, _ = golden
+    everything = sorted(tuple(r) for r in db.current_zone_power(states, AS_OF, dt.datetime(2000, 1, 1)).collect())
+    assert everything == sorted(tuple(r) for r in db.current_zone_power(states, AS_OF).collect())
+    assert db.current_zone_power(states, AS_OF, AS_OF + dt.timedelta(seconds=1)).isEmpty()
