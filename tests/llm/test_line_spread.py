@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from plugwatch.llm.line_spread import remove_spread_lines, spread_lines
 from tests.llm.texts import documents
 
@@ -37,3 +39,18 @@ def test_spread_equals_exact_counts_around_the_threshold(spark):
 
 def test_empty_table(spark):
     assert remove_spread_lines(documents(spark, [])).count() == 0
+
+
+def test_removal_equals_plain_removal(spark):
+    draw = random.Random(7)
+    pool = [f"{a} {b} {c}" for a in "pq" for b in "rst" for c in "uvwxyz"] + ["", "two words", " p r u "]
+    rows = [(i, "\n".join(draw.choices(pool, k=draw.randrange(1, 5))), draw.choice(["a", "a", "a", "b", "c", None])) for i in range(80)]
+
+    holders = {}
+    for i, text, site in rows:
+        for line in {x.strip() for x in text.split("\n") if len(x.split()) >= 3}:
+            holders.setdefault(line, []).append((i, site))
+    first = {line: min(i for i, _ in found) for line, found in holders.items() if len({s for _, s in found if s}) >= 3}
+    assert 0 < len(first) < len(holders)
+    expected = {i: "\n".join(x for x in text.split("\n") if first.get(x.strip(), i) == i) for i, text, _ in rows}
+    assert {r.doc_id: r.text for r in remove_spread_lines(documents(spark, rows), least_sites=3).collect()} == expected
