@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from plugwatch.llm.store import BROADCAST_ROWS, stored, table
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
-# Suffixes of two labels under which names are registered.
-TWO_LABEL_SUFFIXES = ["co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.nz", "co.za"]
+# Suffixes of two labels under which names are registered: a usual second level below a country's code.
+TWO_LABEL_SUFFIX = r"^(ac|co|com|edu|go|gob|gov|mil|ne|net|nom|or|org|sch)\.[a-z]{2}\z"
 # Block a host when at least half of its pages are bad with a probability of
 # 95 % (1.645 standard deviations of the posterior).
 BAD_SHARE = 0.5
@@ -48,14 +48,15 @@ def _spread(groups: DataFrame, parent: str) -> float:
     return 1 / correlation - 1
 
 
-def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
+def host_reputation(hosts: DataFrame, outcomes: DataFrame, two_label_suffix: str = TWO_LABEL_SUFFIX) -> DataFrame:
     """Posterior share of bad pages for each host: (host, labelled, bad_share, bad_share_low).
 
     ``hosts`` has distinct ``host`` values, ``outcomes`` one row per labelled
     page with ``host`` and ``bad`` (boolean; null is ignored).  Hosts without
-    labels take their domain's share.
+    labels take their domain's share.  ``two_label_suffix`` is a pattern of the
+    suffixes that have two labels; all others have one.
     """
-    suffix = F.when(F.substring_index("host", ".", -2).isin(TWO_LABEL_SUFFIXES),
+    suffix = F.when(F.substring_index("host", ".", -2).rlike(two_label_suffix),
                     F.substring_index("host", ".", -2)).otherwise(F.substring_index("host", ".", -1))
     domain = F.when(F.substring_index("host", ".", -2) == suffix, F.substring_index("host", ".", -3)
                     ).otherwise(F.substring_index("host", ".", -2))

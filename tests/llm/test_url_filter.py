@@ -37,3 +37,11 @@ def test_hosts_are_shrunk_to_their_domain(spark):
     pages = hosts.select(F.lit(1).alias("page_id"), F.concat(F.lit("http://"), "host", F.lit("/")).alias("url"))
     verdicts = {r.host: r.verdict for r in judge_urls(pages, outcomes).collect()}
     assert verdicts["bad.spam.com"] == "block" and verdicts["ok.news.com"] == "allow"
+
+
+def test_domains_below_a_country_suffix_are_told_apart(spark):
+    rows = [(f"h{i}.{name}.co.in", name == "spam") for name in ("spam", "news") for i in range(40)]
+    outcomes = spark.createDataFrame(rows, "host string, bad boolean")
+    hosts = outcomes.select("host").union(spark.createDataFrame([("new.spam.co.in",), ("new.news.co.in",)], "host string"))
+    found = {r.host: r.bad_share for r in host_reputation(hosts, outcomes).collect()}
+    assert found["new.spam.co.in"] > 0.8 and found["new.news.co.in"] < 0.2
