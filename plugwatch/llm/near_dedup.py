@@ -16,9 +16,10 @@ joined by then, so its many other candidates need no work.
 Many edited copies can be near one original but not near each other, and most
 of them do not stand next to it in any tree.  Where more documents share a
 prefix than are compared as neighbours, the most linked one is their hub, and
-each document is compared with the hub of its most crowded region.  Documents
-that remain outside the hub's component go on to their next region as long as
-that adds links.  A document takes part in one comparison a step.
+each document is first compared with the hub of its most crowded region.  In
+every region that then still holds several components, all pairs of documents
+of different components are compared, in blocks of bounded size.  So every
+pair that shares a prefix is compared or already in one component.
 """
 
 from __future__ import annotations
@@ -45,6 +46,12 @@ LEAST_PREFIX = 4
 NEIGHBOURS = 4
 # Links that the hub of a larger region has at least.
 LEAST_LINKS = 2
+# Documents of a crowded region that one task compares with as many others, and
+# how many of them at a time.
+BLOCK_DOCUMENTS = 1024
+COMPARED_AT_ONCE = 256
+# Compared pairs of one document that are put into one task.
+PAIRS_TOGETHER = 256
 # Signature agreement below the threshold that still leads to a full check:
 # 3.5 standard errors of the estimate.
 SLACK_ERRORS = 3.5
@@ -146,14 +153,19 @@ def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> It
 
 
 def _linked(pairs: DataFrame, source: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that are near on their full texts; the text of an id in many pairs goes to several tasks."""
     pairs = stored(pairs.select("a", "b"), "compared-pairs")
-    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-documents")
-    if ends.count() <= BROADCAST_ROWS:
-        ends = F.broadcast(ends)
-    texts = source.join(ends, "id", "left_semi").dropDuplicates(["id"])
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
+    shares = F.ceil(F.count(F.lit(1)) / PAIRS_TOGETHER).cast("int").alias("shares")
+    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(shares), "compared-documents")
+    texts = source.join(_small(ends), "id").dropDuplicates(["id"])
+    texts = texts.select("id", "text", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    shared = _small(ends.where("shares > 1"))
+    for end, other in ("ab", "ba"):
+        pairs = pairs.join(shared.select(F.col("id").alias(end), "shares"), end, "left").withColumn(
+            f"share_{end}", F.coalesce(F.pmod(F.hash(other), "shares"), F.lit(0))).drop("shares")
+    for end in "ab":
+        pairs = pairs.join(texts.toDF(end, f"text_{end}", f"share_{end}"), [end, f"share_{end}"])
+    return stored(pairs.select("a", "b", "text_a", "text_b").mapInArrow(
         partial(_confirmed, size=size, percent=percent), "a long, b long"), "confirmed-links")
 
 
@@ -176,17 +188,119 @@ def _small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def _hub_pairs(members: DataFrame, rank: int, links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each document a and the hub b of its region of that rank, if it is in another component."""
+def _hub_pairs(members: DataFrame, links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each document a and the hub b of its most crowded region, if it is in another component."""
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
     hubs = (members.join(degrees.where(F.col("degree") >= LEAST_LINKS), "id").groupBy("region")
             .agg(F.max(F.struct("degree", (-F.col("id")).alias("lead"))).alias("hub"))
             .select("region", (-F.col("hub.lead")).alias("b")))
     hubs = stored(hubs.join(labels.select(F.col("id").alias("b"), F.col("component").alias("hub_component")), "b"), "hubs")
-    return (members.where(F.col("rank") == rank).join(_small(hubs), "region").join(labels, "id", "left")
+    return (members.where("rank = 1").join(_small(hubs), "region").join(labels, "id", "left")
             .where(F.coalesce("component", "id") != F.col("hub_component")).select(F.col("id").alias("a"), "b"))
 
 
+def _block_pairs(block: pa.Table, least: float) -> pa.Table:
+    """Agreeing pairs of different components between the outsiders and the members of one block."""
+    name = block.column("block")[0].as_py()
+    ids, components = (block.column(c).to_numpy() for c in ("id", "component"))
+    minima = np.frombuffer(b"".join(block.column("minima").to_pylist()), np.uint16).reshape(len(ids), -1)
+    outside = block.column("outsider").to_numpy()
+    rows, columns = np.flatnonzero(outside), np.flatnonzero(~outside)
+    across = np.ascontiguousarray(minima[columns].T)
+    found = []
+    for at in range(0, len(rows), COMPARED_AT_ONCE):
+        some = rows[at:at + COMPARED_AT_ONCE]
+        equal = np.zeros((len(some), len(columns)), np.uint8)
+        for own, other in zip(minima[some].T, across):
+            equal += own[:, None] == other
+        i, j = np.nonzero((equal >= least * len(across)) & (components[some][:, None] != components[columns]))
+        found.append((ids[some[i]], ids[columns[j]]))
+    left, right = (np.concatenate(part) for part in zip(*found)) if found else (ids[:0], ids[:0])
+    return pa.table({"a": np.minimum(left, right), "b": np.maximum(left, right), "block": np.full(len(left), name)})
+
+
+def _block_links(pairs: pa.Table, texts: pa.Table, size: int, percent: int) -> pa.Table:
+    """The pairs of one block that are near on their full sets, each of which is made once."""
+    sets = [shingles(words.hashes[a:b], size)
+            for chunk in texts.column("text").chunks for _, _, words in text_blocks(chunk)
+            for a, b in zip(words.bounds[:-1], words.bounds[1:])]
+    ids = texts.column("id").to_numpy()
+    order = np.argsort(ids)
+    left, right = (order[np.searchsorted(ids, pairs.column(c).to_numpy(), sorter=order)] for c in "ab")
+    lengths = np.array([len(s) for s in sets])
+    linked = np.zeros(len(left), dtype=bool)
+    by_left = np.argsort(left, kind="stable")
+    for rows in np.split(by_left, np.flatnonzero(np.diff(left[by_left])) + 1):
+        own = sets[left[rows[0]]]
+        for some in np.array_split(rows, 1 + len(rows) // COMPARED_AT_ONCE):
+            others = lengths[right[some]]
+            flat = np.concatenate([sets[k] for k in right[some]])
+            known = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
+            shared = np.add.reduceat(known, np.cumsum(others) - others, dtype=np.int64)
+            linked[some] = 100 * shared >= percent * (len(own) + others - shared)
+    return pairs.select(["a", "b"]).filter(pa.array(linked))
+
+
+def _region_pairs(members: DataFrame, minima: DataFrame, labels: DataFrame, least: float) -> DataFrame:
+    """(a, b, block) of all agreeing pairs that share a crowded region but no component.
+
+    Members outside a region's largest component are compared with all of its
+    members.  Both are dealt into blocks, so a task holds a bounded number.
+    """
+    placed = stored(members.join(labels, "id", "left").select(
+        "id", "region", F.coalesce("component", "id").alias("component")), "placed-members")
+    sizes = placed.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
+    regions = sizes.groupBy("region").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+
+    def blocks(n):
+        return F.ceil(n / BLOCK_DOCUMENTS).cast("int")
+
+    regions = stored(regions.where("parts > 1").select(
+        "region", F.col("largest.component").alias("largest"), blocks(F.col("n") - F.col("largest.n")).alias("rows"),
+        blocks(F.col("n")).alias("columns")), "open-regions")
+    placed = placed.join(_small(regions), "region")
+    def compared(block: pa.Table) -> pa.Table:
+        return _block_pairs(block, least)
+
+    sides = []
+    for outsider, own, other in ((True, "rows", "columns"), (False, "columns", "rows")):
+        side = placed.where("component <> largest") if outsider else placed
+        sides.append(side.select(
+            "region", "id", "component", F.lit(outsider).alias("outsider"), F.pmod(F.hash("id"), own).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)))
+    dealt = sides[0].unionByName(sides[1]).withColumn("block", F.xxhash64("region", "rows", "columns"))
+    found = dealt.select("block", "id", "component", "outsider").join(minima, "id").groupBy("block").applyInArrow(
+        compared, "a long, b long, block long")
+    return stored(found.groupBy("a", "b").agg(F.min("block").alias("block")), "region-pairs")
+
+
+def _region_links(pairs: DataFrame, source: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b, block) that are near on their full texts; each block gets a text once."""
+    def confirmed(some: pa.Table, texts: pa.Table) -> pa.Table:
+        return _block_links(some, texts, size, percent) if len(some) else some.select(["a", "b"])
+
+    ends = stored(pairs.select("block", F.explode(F.array("a", "b")).alias("id")).distinct(), "block-documents")
+    texts = source.join(_small(ends.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"]).join(ends, "id")
+    return stored(pairs.groupBy("block").cogroup(texts.select("block", "id", "text").groupBy("block")).applyInArrow(
+        confirmed, "a long, b long"), "region-links")
+
+
+def _best(near: DataFrame) -> DataFrame:
+    """The pair of each document with the closest of its partners."""
+    either = near.select("a", "b", "agreement").union(near.select("b", "a", "agreement"))
+    best = either.groupBy("a").agg(F.max(F.struct("agreement", (-F.col("b")).alias("b"))).alias("best"))
+    return best.select(F.least("a", -F.col("best.b")).alias("a"),
+                       F.greatest("a", -F.col("best.b")).alias("b")).distinct()
+
+
+def _between(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different components."""
+    for end in "ab":
+        pairs = pairs.join(labels.select(F.col("id").alias(end), F.col("component").alias(f"c{end}")), end, "left")
+    return pairs.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).drop("ca", "cb")
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents linked by shingle similarity of at least ``percent`` / 100.
@@ -230,32 +344,27 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                 .mapInArrow(partial(_agreeing, least=least), "a long, b long, agreement double"))
 
     near = stored(agreeing(pairs.where("step = 1")), "near-pairs")
-    either = near.select("a", "b", "agreement").union(near.select("b", "a", "agreement"))
-    best = either.groupBy("a").agg(F.max(F.struct("agreement", (-F.col("b")).alias("b"))).alias("best"))
-    first = stored(best.select(F.least("a", -F.col("best.b")).alias("a"),
-                               F.greatest("a", -F.col("best.b")).alias("b")).distinct(), "best-pairs")
+    first = stored(_best(near), "best-pairs")
     links = _linked(first, source, shingle_words, percent)
     labels = connected_components(links)
 
-    members = _crowded(sets)
-    for last in (False, True):
-        for rank in range(1, TREES + 1):
-            added = _linked(agreeing(_hub_pairs(members, rank, links, labels)), source, shingle_words, percent)
-            if added.isEmpty():
-                break
-            links = links.union(added)
-            labels = connected_components(links)
-        if last:
-            break
-        label = [labels.select(F.col("id").alias(c), F.col("component").alias(f"c{c}")) for c in "ab"]
-        open_pairs = (pairs.join(first, ["a", "b"], "left_anti")
-                      .join(label[0], "a", "left").join(label[1], "b", "left")
-                      .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")))
-        added = _linked(agreeing(open_pairs), source, shingle_words, percent)
+    def joined(more: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Links and components with those of ``more`` pairs that are near."""
+        added = _linked(more, source, shingle_words, percent)
         if added.isEmpty():
-            break
+            return links, labels
+        return links.union(added), connected_components(links.union(added))
+
+    members = _crowded(sets)
+    links, labels = joined(agreeing(_hub_pairs(members, links, labels)))
+    # All other pairs between components: those of crowded regions, then those of the others.
+    compared = _region_pairs(members, minima, labels, least)
+    added = _region_links(compared, source, shingle_words, percent)
+    if not added.isEmpty():
         links = links.union(added)
         labels = connected_components(links)
+    links, labels = joined(agreeing(_between(
+        pairs.join(first, ["a", "b"], "left_anti").join(compared, ["a", "b"], "left_anti"), labels)))
 
     named = sets.select("set_name", F.col("id").alias("set_id")).join(
         labels.select(F.col("id").alias("set_id"), "component"), "set_id", "left")

@@ -9,7 +9,7 @@ UTF-8 buffers, so no Python object is made per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +75,7 @@ class Words:
         self.ends = np.flatnonzero(inside & after[1:]) + 1
         self.bounds = np.searchsorted(self.starts, offsets)
 
-    @property
+    @cached_property
     def hashes(self) -> np.ndarray:
         if not len(self.starts):
             return np.zeros(0, dtype=np.uint64)

@@ -79,6 +79,24 @@ def test_many_copies_linked_only_through_their_original(spark):
     assert {tuple(r) for r in found} == want
 
 
+def test_copies_of_several_originals_that_are_almost_near(spark):
+    """Six originals share most regions, and each of their copies is near its own original alone."""
+    base, rows = [f"w{k}" for k in range(300)], []
+    for group in range(6):
+        original = list(base)
+        for place in range(5 + 3 * group, 300, 33):
+            original[place] = f"own{group}x{place}"
+        rows.append((len(rows), " ".join(original)))
+        for _ in range(60 + 20 * group):
+            words = list(original)
+            for place in random.Random(len(rows)).sample(range(300), 15):
+                words[place] = f"new{len(rows)}x{place}"
+            rows.append((len(rows), " ".join(words)))
+    want = _brute(rows, 2)
+    found = near_duplicates(documents(spark, rows).repartition(4), shingle_words=2).collect()
+    assert {tuple(r) for r in found} == want
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f")]
     found = near_duplicates(documents(spark, rows)).collect()
