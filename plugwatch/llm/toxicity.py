@@ -10,7 +10,9 @@ leaves out, and the network then learns from all of them; the language is told f
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from plugwatch.llm.store import table
 from plugwatch.llm.words import Words, mix, text_blocks
 
 # Labelled rows of each class used for training and calibration, and the
-# longest such text.  They bound what the driver holds.
+# longest such text.  They bound what the training task holds.
 SAMPLE_ROWS = 5_000
 SAMPLE_CHARS = 50_000
 BUCKETS = 1 << 16
@@ -212,13 +214,9 @@ def _threshold(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> f
     return float(logits[best] + logits[min(best + 1, len(logits) - 1)]) / 2
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str,
-                    rows: int, chars: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Texts, labels and weights of up to ``rows`` labelled documents of each class.
-
-    Which rows are drawn depends on their ids' hash alone.  A row's weight is
-    the number of labelled rows that it stands for.
-    """
+def _drawn(documents: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str,
+           rows: int, chars: int) -> tuple[DataFrame, dict[int, int]]:
+    """(id, text, label) of up to ``rows`` labelled documents of each class, and the number of all labels by class."""
     known = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     totals = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
@@ -227,12 +225,43 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label_col: str, id_
         part = known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(rows)
         drawn = part if drawn is None else drawn.union(part)
     found = (documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-             .where(F.length("text") <= chars).join(F.broadcast(drawn), "id").collect())
-    found.sort(key=lambda r: (r.id, r.label, r.text))
-    label = np.array([r.label for r in found], dtype=np.int64)
+             .where(F.length("text") <= chars).join(F.broadcast(drawn), "id"))
+    return found, totals
+
+
+def _weights(label: np.ndarray, totals: dict[int, int]) -> np.ndarray:
     counts = np.bincount(label, minlength=2)
-    weight = np.array([totals[k] / counts[k] for k in label.tolist()])
-    return [r.text for r in found], label, weight
+    return np.array([totals[k] / counts[k] for k in label.tolist()])
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str,
+                    rows: int, chars: int) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Texts, labels and weights of up to ``rows`` labelled documents of each class.
+
+    Which rows are drawn depends on their ids' hash alone.  A row's weight is
+    the number of labelled rows that it stands for.
+    """
+    drawn, totals = _drawn(documents, labels, label_col, id_col, text_col, rows, chars)
+    found = sorted(drawn.collect(), key=lambda r: (r.id, r.label, r.text))
+    label = np.array([r.label for r in found], dtype=np.int64)
+    return [r.text for r in found], label, _weights(label, totals)
+
+
+def _fit(batches: Iterator[pa.RecordBatch], totals: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    texts, labels = [], []
+    for batch in batches:
+        texts += batch.column("text").to_pylist()
+        labels += batch.column("label").to_pylist()
+    label = np.array(labels, dtype=np.int64)
+    yield pa.record_batch({"network": pa.array([pickle.dumps(train(texts, label, _weights(label, totals)))])})
+
+
+def _learned(documents: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> Network:
+    """The network fitted by a task to the labelled sample; the driver receives its weights alone."""
+    drawn, totals = _drawn(documents, labels, "toxic", id_col, text_col, SAMPLE_ROWS, SAMPLE_CHARS)
+    sample = drawn.repartition(1).sortWithinPartitions("id", "label", "text").select("text", "label")
+    fitted = sample.mapInArrow(partial(_fit, totals=totals), "network binary").collect()
+    return pickle.loads(fitted[0].network) if fitted else train([], np.zeros(0, np.int64), np.zeros(0))
 
 
 def toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id",
@@ -243,8 +272,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     classifier.  Null and empty texts get the score of a text without words.
     Without labels of both kinds every score is near the one label seen, or 0.
     """
-    network = train(*labelled_sample(documents, labels, "toxic", id_col, text_col, SAMPLE_ROWS, SAMPLE_CHARS))
-    shared = documents.sparkSession.sparkContext.broadcast(network)
+    shared = documents.sparkSession.sparkContext.broadcast(_learned(documents, labels, id_col, text_col))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -46,6 +46,15 @@ def test_odd_rows_and_few_labels(spark, score, label):
     assert score(documents(spark, []), labels).count() == 0
 
 
+def test_the_driver_trains_nothing(spark, monkeypatch):
+    """Made-up insult "grumpf"; the labelled texts stay in the tasks."""
+    rows = [(i, f"plain text {i} {'grumpf' if i % 2 else 'kind'}") for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    monkeypatch.setattr("plugwatch.llm.toxicity.train", None)
+    assert {(r.doc_id, r.predicted) for r in toxicity(documents(spark, rows), labels).collect()} == {
+        (i, i % 2) for i in range(200)}
+
+
 def test_each_language_has_its_own_threshold():
     """Made-up texts: the insult "grumpf" is sure in English, but in German half of its uses are harmless."""
     draw = np.random.default_rng(2)
