@@ -27,15 +27,14 @@ from pyspark.sql import functions as F
 
 from plugwatch.llm.skew import join_with_hot_keys
 from plugwatch.llm.store import stored, table
-from plugwatch.llm.words import mix, runs, text_blocks
+from plugwatch.llm.words import constants, mix, runs, text_blocks
 
 LONGEST = 4
 NO_LANGUAGE = "und"
 # Two-word prefixes in one group (eight bytes each in every task).
 GROUP_PREFIXES = 4 << 20
 # Suffixes or prefixes that a task counts together.
-COUNTED_AT_ONCE = 4 << 20
-BLOCK_BYTES = 8 << 20
+COUNTED_AT_ONCE = 1 << 20
 # Parts in which a language's best phrases are first looked for.
 SHARES = 64
 
@@ -49,7 +48,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """(batch, first row, words, their keys, the piece number of each) for each block of texts."""
     for batch in batches:
         languages = batch.column("language").to_numpy(zero_copy_only=False).view(np.uint64)
-        for begin, end, words in text_blocks(batch.column("text"), BLOCK_BYTES, _SEPARATORS):
+        for begin, end, words in text_blocks(batch.column("text"), separators=_SEPARATORS):
             if not len(words.starts):
                 continue
             owners = np.repeat(np.arange(begin, end), np.diff(words.bounds))
@@ -100,7 +99,8 @@ def _leaves(batches: Iterator[pa.RecordBatch], prefixes, group: int, bits: int)
     def totals() -> pa.RecordBatch:
         rows = np.concatenate(waiting)
         waiting.clear()
-        _, first, counts = np.unique(runs(rows.ravel(), LONGEST)[::LONGEST], return_index=True, return_counts=True)
+        names = mix((rows * constants(LONGEST, 5)).sum(1))
+        _, first, counts = np.unique(names, return_index=True, return_counts=True)
         columns = {f"w{k + 1}": rows[first, k].view(np.int64) for k in range(LONGEST)}
         return pa.record_batch(columns | {"n": counts})
 

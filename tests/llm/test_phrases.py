@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from plugwatch.llm import phrases
@@ -64,3 +68,17 @@ def test_no_phrases(spark):
     documents = spark.createDataFrame([("en", "a b")], "lang string, text string")
     assert collocations(documents).count() == 0
     assert collocations(documents.limit(0)).count() == 0
+
+
+def test_memory_of_a_counting_task():
+    """A task that counts millions of positions holds them in small parts."""
+    text = " ".join(f"w{k * k % 4999}" for k in range(50_000))
+    batch = pa.record_batch({"text": [text] * 100, "language": pa.array([7] * 100, pa.int64())})
+    [pairs, *_] = phrases._prefix_counts(iter([batch.slice(0, 1)]))
+    frequent = SimpleNamespace(value=np.sort(pairs.column("prefix").to_numpy().view(np.uint64)))
+    tracemalloc.start()
+    total = sum(np.sum(part.column("n").to_numpy()) for part in phrases._leaves(iter([batch]), frequent, 0, 0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == 100 * 49_999
+    assert peak < 250 << 20, peak
