@@ -18,8 +18,9 @@ of them do not stand next to it in any tree.  Where more documents share a
 prefix than are compared as neighbours, the most linked one is their hub, and
 each document is first compared with the hub of its most crowded region.  In
 every region that then still holds several components, all pairs of documents
-of different components are compared, in blocks of bounded size.  So every
-pair that shares a prefix is compared or already in one component.
+of different components are compared, in blocks of bounded size; a block
+returns only as many links as join its components.  So every pair that shares
+a prefix is compared or already in one component.
 """
 
 from __future__ import annotations
@@ -170,18 +171,18 @@ def _linked(pairs: DataFrame, source: DataFrame, size: int, percent: int) -> Dat
 
 
 def _crowded(sets: DataFrame) -> DataFrame:
-    """(id, region, rank): prefixes that more documents share than are compared as neighbours.
+    """(id, tree, region, rank): prefixes that more documents share than are compared as neighbours.
 
     ``rank`` orders a document's regions, the most crowded one first.
     """
     width = TREE_DEPTH * _MINIMUM_BYTES
-    members = stored(sets.select("id", F.explode(F.array(*[
+    members = stored(sets.select("id", F.posexplode(F.array(*[
         F.xxhash64(F.lit(t), F.substring("minima", 1 + t * width, LEAST_PREFIX * _MINIMUM_BYTES))
-        for t in range(TREES)])).alias("region")), "regions")
+        for t in range(TREES)])).alias("tree", "region")), "regions")
     crowded = stored(members.groupBy("region").count().where(F.col("count") > NEIGHBOURS + 1), "crowded-regions")
     order = Window.partitionBy("id").orderBy(F.col("count").desc(), "region")
     return stored(members.join(_small(crowded), "region").select(
-        "id", "region", F.row_number().over(order).alias("rank")), "crowded-members")
+        "id", "tree", "region", F.row_number().over(order).alias("rank")), "crowded-members")
 
 
 def _small(rows: DataFrame) -> DataFrame:
@@ -199,56 +200,79 @@ def _hub_pairs(members: DataFrame, links: DataFrame, labels: DataFrame) -> DataF
             .where(F.coalesce("component", "id") != F.col("hub_component")).select(F.col("id").alias("a"), "b"))
 
 
-def _block_pairs(block: pa.Table, least: float) -> pa.Table:
-    """Agreeing pairs of different components between the outsiders and the members of one block."""
-    name = block.column("block")[0].as_py()
-    ids, components = (block.column(c).to_numpy() for c in ("id", "component"))
-    minima = np.frombuffer(b"".join(block.column("minima").to_pylist()), np.uint16).reshape(len(ids), -1)
-    outside = block.column("outsider").to_numpy()
-    rows, columns = np.flatnonzero(outside), np.flatnonzero(~outside)
+def _candidates(block: pa.Table, columns: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Agreeing pairs of different components, as positions of outsiders and of some of the ``columns``.
+
+    A pair that already shares a prefix in an earlier tree is compared there.
+    """
+    components, tree = block.column("component").to_numpy(), block.column("tree")[0].as_py()
+    minima = np.frombuffer(b"".join(block.column("minima").to_pylist()), np.uint16).reshape(len(block), -1)
+    earlier = minima.reshape(len(block), TREES, TREE_DEPTH)[:, :tree, :LEAST_PREFIX]
+    rows = np.flatnonzero(block.column("outsider").to_numpy())
     across = np.ascontiguousarray(minima[columns].T)
-    found = []
     for at in range(0, len(rows), COMPARED_AT_ONCE):
         some = rows[at:at + COMPARED_AT_ONCE]
         equal = np.zeros((len(some), len(columns)), np.uint8)
         for own, other in zip(minima[some].T, across):
             equal += own[:, None] == other
         i, j = np.nonzero((equal >= least * len(across)) & (components[some][:, None] != components[columns]))
-        found.append((ids[some[i]], ids[columns[j]]))
-    left, right = (np.concatenate(part) for part in zip(*found)) if found else (ids[:0], ids[:0])
-    return pa.table({"a": np.minimum(left, right), "b": np.maximum(left, right), "block": np.full(len(left), name)})
+        i, j = some[i], columns[j]
+        new = ~(earlier[i] == earlier[j]).all(2).any(1)
+        yield i[new], j[new]
+
+
+def _with_partners(block: pa.Table, least: float) -> pa.Table:
+    """The documents of one block that are in a candidate pair, each once."""
+    ids, outside = block.column("id").to_numpy(), block.column("outsider").to_numpy()
+    found = np.zeros(len(block), dtype=bool)
+    for i, j in _candidates(block, np.flatnonzero(~outside), least):
+        found[i] = found[j] = True
+    found &= outside | ~np.isin(ids, ids[found & outside])
+    return block.filter(pa.array(found))
+
+
+def _near(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether the set ``own`` is near each of the ``others``."""
+    near = np.zeros(len(others), dtype=bool)
+    for some in np.array_split(np.arange(len(others)), 1 + len(others) // COMPARED_AT_ONCE):
+        if len(some):
+            lengths = np.array([len(others[k]) for k in some])
+            flat = np.concatenate([others[k] for k in some])
+            known = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
+            shared = np.add.reduceat(known, np.cumsum(lengths) - lengths, dtype=np.int64)
+            near[some] = 100 * shared >= percent * (len(own) + lengths - shared)
+    return near
 
 
-def _block_links(pairs: pa.Table, texts: pa.Table, size: int, percent: int) -> pa.Table:
-    """The pairs of one block that are near on their full sets, each of which is made once."""
+def _block_links(block: pa.Table, least: float, size: int, percent: int) -> pa.Table:
+    """Pairs of one block that are near on their full sets: as many as join its components, not all."""
     sets = [shingles(words.hashes[a:b], size)
-            for chunk in texts.column("text").chunks for _, _, words in text_blocks(chunk)
+            for chunk in block.column("text").chunks for _, _, words in text_blocks(chunk)
             for a, b in zip(words.bounds[:-1], words.bounds[1:])]
-    ids = texts.column("id").to_numpy()
-    order = np.argsort(ids)
-    left, right = (order[np.searchsorted(ids, pairs.column(c).to_numpy(), sorter=order)] for c in "ab")
-    lengths = np.array([len(s) for s in sets])
-    linked = np.zeros(len(left), dtype=bool)
-    by_left = np.argsort(left, kind="stable")
-    for rows in np.split(by_left, np.flatnonzero(np.diff(left[by_left])) + 1):
-        own = sets[left[rows[0]]]
-        for some in np.array_split(rows, 1 + len(rows) // COMPARED_AT_ONCE):
-            others = lengths[right[some]]
-            flat = np.concatenate([sets[k] for k in right[some]])
-            known = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
-            shared = np.add.reduceat(known, np.cumsum(others) - others, dtype=np.int64)
-            linked[some] = 100 * shared >= percent * (len(own) + others - shared)
-    return pairs.select(["a", "b"]).filter(pa.array(linked))
-
-
-def _region_pairs(members: DataFrame, minima: DataFrame, labels: DataFrame, least: float) -> DataFrame:
-    """(a, b, block) of all agreeing pairs that share a crowded region but no component.
+    ids, components = block.column("id").to_numpy(), block.column("component").to_numpy().copy()
+    links = []
+    for rows, columns in _candidates(block, np.arange(len(block)), least):
+        for some in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(rows)) + 1) if len(rows) else ():
+            row, others = rows[some[0]], columns[some]
+            others = others[components[others] != components[row]]
+            others = others[_near(sets[row], [sets[k] for k in others], percent)]
+            joined, first = np.unique(components[others], return_index=True)
+            links += [(ids[row], ids[k]) for k in others[first]]
+            components[np.isin(components, joined)] = components[row]
+    ends = np.array(links, dtype=np.int64).reshape(-1, 2)
+    return pa.table({"a": ends.min(1), "b": ends.max(1)})
+
+
+def _region_links(members: DataFrame, minima: DataFrame, labels: DataFrame, source: DataFrame,
+                  least: float, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all components with near documents in a crowded region.
 
     Members outside a region's largest component are compared with all of its
     members.  Both are dealt into blocks, so a task holds a bounded number.
+    Pairs stay inside the task; what leaves it grows with the documents.
     """
     placed = stored(members.join(labels, "id", "left").select(
-        "id", "region", F.coalesce("component", "id").alias("component")), "placed-members")
+        "id", "tree", "region", F.coalesce("component", "id").alias("component")), "placed-members")
     sizes = placed.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
     regions = sizes.groupBy("region").agg(
         F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
@@ -260,30 +284,24 @@ def _region_pairs(members: DataFrame, minima: DataFrame, labels: DataFrame, leas
         "region", F.col("largest.component").alias("largest"), blocks(F.col("n") - F.col("largest.n")).alias("rows"),
         blocks(F.col("n")).alias("columns")), "open-regions")
     placed = placed.join(_small(regions), "region")
+
     def compared(block: pa.Table) -> pa.Table:
-        return _block_pairs(block, least)
+        return _with_partners(block, least)
+
+    def confirmed(block: pa.Table) -> pa.Table:
+        return _block_links(block, least, size, percent)
 
     sides = []
     for outsider, own, other in ((True, "rows", "columns"), (False, "columns", "rows")):
         side = placed.where("component <> largest") if outsider else placed
         sides.append(side.select(
-            "region", "id", "component", F.lit(outsider).alias("outsider"), F.pmod(F.hash("id"), own).alias(own),
+            "tree", "region", "id", "component", F.lit(outsider).alias("outsider"), F.pmod(F.hash("id"), own).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)))
     dealt = sides[0].unionByName(sides[1]).withColumn("block", F.xxhash64("region", "rows", "columns"))
-    found = dealt.select("block", "id", "component", "outsider").join(minima, "id").groupBy("block").applyInArrow(
-        compared, "a long, b long, block long")
-    return stored(found.groupBy("a", "b").agg(F.min("block").alias("block")), "region-pairs")
-
-
-def _region_links(pairs: DataFrame, source: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b, block) that are near on their full texts; each block gets a text once."""
-    def confirmed(some: pa.Table, texts: pa.Table) -> pa.Table:
-        return _block_links(some, texts, size, percent) if len(some) else some.select(["a", "b"])
-
-    ends = stored(pairs.select("block", F.explode(F.array("a", "b")).alias("id")).distinct(), "block-documents")
-    texts = source.join(_small(ends.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"]).join(ends, "id")
-    return stored(pairs.groupBy("block").cogroup(texts.select("block", "id", "text").groupBy("block")).applyInArrow(
-        confirmed, "a long, b long"), "region-links")
+    dealt = dealt.select("block", "tree", "id", "component", "outsider").join(minima, "id")
+    found = stored(dealt.groupBy("block").applyInArrow(compared, dealt.schema), "block-documents")
+    texts = source.join(_small(found.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"])
+    return stored(found.join(texts, "id").groupBy("block").applyInArrow(confirmed, "a long, b long"), "region-links")
 
 
 def _best(near: DataFrame) -> DataFrame:
@@ -358,13 +376,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     members = _crowded(sets)
     links, labels = joined(agreeing(_hub_pairs(members, links, labels)))
     # All other pairs between components: those of crowded regions, then those of the others.
-    compared = _region_pairs(members, minima, labels, least)
-    added = _region_links(compared, source, shingle_words, percent)
+    added = _region_links(members, minima, labels, source, least, shingle_words, percent)
     if not added.isEmpty():
         links = links.union(added)
         labels = connected_components(links)
-    links, labels = joined(agreeing(_between(
-        pairs.join(first, ["a", "b"], "left_anti").join(compared, ["a", "b"], "left_anti"), labels)))
+    links, labels = joined(agreeing(_between(pairs.join(first, ["a", "b"], "left_anti"), labels)))
 
     named = sets.select("set_name", F.col("id").alias("set_id")).join(
         labels.select(F.col("id").alias("set_id"), "component"), "set_id", "left")

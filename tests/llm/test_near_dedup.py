@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+from plugwatch.llm import near_dedup
 from plugwatch.llm.components import connected_components
 from plugwatch.llm.near_dedup import near_duplicates
 from tests.llm.texts import documents, prose
@@ -97,6 +98,26 @@ def test_copies_of_several_originals_that_are_almost_near(spark):
     assert {tuple(r) for r in found} == want
 
 
+def test_links_of_a_large_group_grow_with_its_documents(spark, monkeypatch):
+    """Thousands of pairs are near; only as many as join the group become links."""
+    numbers = []
+
+    def counted(links):
+        numbers.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(near_dedup, "connected_components", counted)
+    rows = []
+    for i in range(400):
+        words = [f"w{k}" for k in range(300)]
+        for place in random.Random(i).sample(range(300), 9):
+            words[place] = f"new{i}x{place}"
+        rows.append((i, " ".join(words)))
+    found = near_duplicates(documents(spark, rows).repartition(4), shingle_words=2)
+    assert {r.component_id for r in found.collect()} == {0}
+    assert max(numbers) < 4 * len(rows), numbers
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f")]
     found = near_duplicates(documents(spark, rows)).collect()
