@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plugwatch.operators.joins import sized_for_broadcast
+from plugwatch.session import written_once
+
 INDEX_SCHEMA = "doc_id string, document string, series string, batch_id bigint"
 
 
@@ -47,9 +50,17 @@ def append_documents(documents: DataFrame, index_dir: str, batch_id: int) -> Non
 
 
 def read_documents(spark: SparkSession, index_dir: str) -> DataFrame:
-    """The newest version of every document."""
+    """The newest version of every document.
+
+    Only documents that were loaded more than once are grouped with their
+    texts; they are found by a short digest of their ids.
+    """
+    loaded = spark.read.schema(INDEX_SCHEMA).parquet(index_dir).withColumn("_key", F.xxhash64("series", "doc_id"))
+    repeated = loaded.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_key")
+    repeated = sized_for_broadcast(written_once(repeated, "repeated-documents"))
     newest = F.max(F.struct("batch_id", "document"))["document"]
-    return spark.read.schema(INDEX_SCHEMA).parquet(index_dir).groupBy("series", "doc_id").agg(newest.alias("document"))
+    again = loaded.join(repeated, "_key", "left_semi").groupBy("series", "doc_id").agg(newest.alias("document"))
+    return loaded.join(repeated, "_key", "left_anti").select("series", "doc_id", "document").unionByName(again)
 
 
 def write_bulk_files(documents: DataFrame, folder: str) -> None:

@@ -52,6 +52,16 @@ def test_loading_again_replaces(spark, scratch):
     assert stored() == [1.0, 1.0, 3.0, 3.0]
 
 
+def test_documents_loaded_once_are_not_grouped_with_their_texts(spark, scratch):
+    documents = spark.range(100).selectExpr("'states' series", "cast(id as string) doc_id", "'{}' document")
+    si.append_documents(documents, f"{scratch}/index", 1)
+    si.append_documents(documents.where("doc_id < 3"), f"{scratch}/index", 2)
+    found = si.read_documents(spark, f"{scratch}/index")
+    assert found.count() == found.select("doc_id").distinct().count() == 100
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and plan.index("LeftAnti") < plan.index("Aggregate"), plan
+
+
 def test_bulk_files_hold_an_action_before_each_document(spark, scratch):
     documents = spark.createDataFrame([("states", "0-1", '{"state":"Idle"}'), ("energy", "x", "{}")], "series string, doc_id string, document string")
     si.write_bulk_files(documents.coalesce(1), f"{scratch}/bulk")
