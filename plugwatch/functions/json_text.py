@@ -77,12 +77,15 @@ def as_elements(json_text: Column, schema: T.StructType) -> Column:
                        {"allowSingleQuotes": "false"})
 
 
+def _named_twice(json_text: Column, key: str) -> Column:
+    return F.octet_length(F.substring_index(json_text, f'"{key}"', 2)) < F.octet_length(json_text)
+
+
 def member_number_token(json_text: Column, key: str) -> Column:
     """The number written for member ``key`` of the outermost object, or null."""
     # Only a name that occurs twice needs the text taken apart.
-    twice = F.octet_length(F.substring_index(json_text, f'"{key}"', 2)) < F.octet_length(json_text)
     pattern = r'[{,]\s*"' + key + r'"\s*:\s*(' + JSON_NUMBER + r')\s*[,}]'
-    return F.when(twice, _top_level_value(json_text, key)).otherwise(
+    return F.when(_named_twice(json_text, key), _top_level_value(json_text, key)).otherwise(
         F.nullif(F.regexp_extract(json_text, pattern, 1), F.lit("")))
 
 
@@ -97,7 +100,11 @@ def member_text(json_text: Column, parsed: Column, key: str) -> Column:
     # A number beyond the range of doubles is read as infinity, in quotes.
     beyond_range = parsed.isin('"Infinity"', '"-Infinity"')
     maybe_respelled = parsed.contains(".") | parsed.contains("E") | parsed.contains("e") | beyond_range
+    # Most are spelled alike; a plain search for the member finds them without taking out the number.
+    member = F.concat(F.lit(f'"{key}": '), parsed)
+    alike = ~_named_twice(json_text, key) & (
+        json_text.contains(F.concat(member, F.lit(","))) | json_text.contains(F.concat(member, F.lit("}"))))
     token = member_number_token(json_text, key)
     same_number = (token.try_cast("double") == parsed.try_cast("double")) | beyond_range
-    use_token = maybe_respelled & token.isNotNull() & same_number
-    return F.when(F.coalesce(use_token, F.lit(False)), token).otherwise(parsed)
+    written = F.when(F.coalesce(token.isNotNull() & same_number, F.lit(False)), token).otherwise(parsed)
+    return F.when(maybe_respelled & ~alike, written).otherwise(parsed)

@@ -15,11 +15,15 @@ from plugwatch.sources.broker import write_records
 from plugwatch.sources.tables import read_table, spread_over_cores
 
 
-def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = read_table(spark, tables_dir, "plug_messages")
+def decode_evenly(records: DataFrame) -> DataFrame:
+    """The records decoded on every core."""
     return rd.decode_readings(spread_over_cores(records))
 
 
+def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decode_evenly(read_table(spark, tables_dir, "plug_messages"))
+
+
 def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rd.valid_readings(decoded(spark, tables_dir))
 

@@ -19,8 +19,8 @@ from plugwatch.functions.timestamps import utc_date
 from plugwatch.operators import energy_store as store
 from plugwatch.plans.energy import gateway_gap_energy
 from plugwatch.plans.model import saved_model
-from plugwatch.plans.readings import devices, rooms, valid
-from plugwatch.schemas import ENERGY_KEY, MINUTE_ENERGY, STATE_ROWS
+from plugwatch.plans.readings import decode_evenly, devices, rooms, valid
+from plugwatch.schemas import ENERGY_KEY, MINUTE_ENERGY, READINGS, STATE_ROWS
 from plugwatch.session import new_work_dir, reliable_checkpoint
 from plugwatch.sources.broker import read_record_stream
 from plugwatch.sources.tables import path_exists, read_table, table_path
@@ -41,8 +41,12 @@ def _records_stream(spark: SparkSession, tables_dir: str, files_per_batch: int |
 
 @contextmanager
 def _cached_registry(spark: SparkSession, tables_dir: str):
-    """The loaded registry, persisted while a streaming query joins it in every batch."""
-    plugs, names = devices(spark, tables_dir).persist(), rooms(spark, tables_dir).persist()
+    """The loaded registry, persisted while a streaming query joins it in every batch.
+
+    Every batch reads all its partitions, so there are no more than cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    plugs, names = (rows.coalesce(cores).persist() for rows in (devices(spark, tables_dir), rooms(spark, tables_dir)))
     try:
         yield plugs, names
     finally:
@@ -114,12 +118,12 @@ def _stream_in_slices(spark: SparkSession, tables_dir: str, n_slices: int, work:
     """
     source, table = f"{work}/topic", f"{work}/energy"
     records = read_table(spark, tables_dir, "plug_messages")
+    cores = spark.sparkContext.defaultParallelism
     n_batches, state_rows = 0, 0
     with _cached_registry(spark, tables_dir) as (plugs, names):
         for _ in replay_in_broker_order(records, source, n_slices):
-            query = energy_job.start_energy_job(read_record_stream(spark, source), plugs, names,
-                                                table, f"{work}/checkpoint",
-                                                spread_to=spark.sparkContext.defaultParallelism)
+            query = energy_job.start_energy_job(read_record_stream(spark, source, subfolders=True), plugs, names,
+                                                table, f"{work}/checkpoint", spread_to=cores, state_partitions=cores)
             query.awaitTermination()
             n_batches += sum(1 for p in query.recentProgress if p["numInputRows"] > 0)
             state_rows += energy_job.dropped_by_watermark(query)
@@ -149,24 +153,27 @@ def series_compaction_job(spark: SparkSession, tables_dir: str, slice_hours: int
 
     Both tables are first filled by their streams, which get the records in
     slices of broker time; one row per table and day tells what was merged.
+    The records are decoded once for both.
     """
     work = work_dir or new_work_dir(spark, "series")
     source = f"{work}/topic"
     records = read_table(spark, tables_dir, "plug_messages")
+    cores = spark.sparkContext.defaultParallelism
     states = T.StructType([f for f in STATE_ROWS.fields if f.name != "confidence_pct"])
     often = {"processingTime": "0 seconds"}
     queries: list = []
     with _cached_registry(spark, tables_dir) as (plugs, names):
         try:
-            for _ in replay_in_broker_order(records, source, slice_hours=slice_hours):
+            for _ in replay_in_broker_order(records, source, slice_hours=slice_hours, prepare=decode_evenly):
                 if not queries:
+                    arriving = read_record_stream(spark, source, schema=READINGS, subfolders=True)
                     queries = [
                         state_job.start_state_job(
-                            read_record_stream(spark, source), plugs, names, state_job.band_scorer(), f"{work}/states",
-                            f"{work}/quarantine", f"{work}/checkpoint-states", columns=state_job.BAND_STATE_COLUMNS, trigger=often),
+                            arriving, plugs, names, state_job.band_scorer(), f"{work}/states", f"{work}/quarantine",
+                            f"{work}/checkpoint-states", columns=state_job.BAND_STATE_COLUMNS, trigger=often, decoded=True),
                         energy_job.start_energy_job(
-                            read_record_stream(spark, source), plugs, names, f"{work}/energy", f"{work}/checkpoint-energy",
-                            trigger=often, spread_to=spark.sparkContext.defaultParallelism)]
+                            arriving, plugs, names, f"{work}/energy", f"{work}/checkpoint-energy",
+                            trigger=often, spread_to=cores, decoded=True, state_partitions=cores)]
                 for query in queries:
                     query.processAllAvailable()
         finally:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plugwatch.schemas import PLUG_MESSAGES
 
@@ -17,9 +18,15 @@ READINGS_TOPIC = "energy-monitor"
 
 def read_record_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None,
-                       fmt: str = "parquet") -> DataFrame:
-    """Stream the records of a folder of files, each file read once."""
-    reader = spark.readStream.schema(PLUG_MESSAGES).format(fmt)
+                       fmt: str = "parquet", schema: T.StructType = PLUG_MESSAGES,
+                       subfolders: bool = False) -> DataFrame:
+    """Stream the records of a folder of files, each file read once.
+
+    ``subfolders`` also takes the files of folders that are added to it.
+    """
+    reader = spark.readStream.schema(schema).format(fmt)
+    if subfolders:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

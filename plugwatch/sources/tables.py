@@ -27,6 +27,18 @@ def _folder(spark: SparkSession, path: str):
     return where, where.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def move_folder(spark: SparkSession, folder: str, target: str) -> None:
+    """Move a folder with its files, at once where the store can; the target's parent must exist."""
+    where, files = _folder(spark, folder)
+    if not files.rename(where, _folder(spark, target)[0]):
+        raise OSError(f"could not move {folder} to {target}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    where, files = _folder(spark, path)
+    files.mkdirs(where)
+
+
 def bytes_under(spark: SparkSession, path: str) -> int:
     """Size of all files below a folder."""
     where, files = _folder(spark, path)

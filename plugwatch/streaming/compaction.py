@@ -9,6 +9,7 @@ batch retried afterwards still replaces its own rows.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from plugwatch.streaming.sinks import (
     BATCH_COLUMN, DATE_COLUMN, MERGED_BATCH, WRITER_COLUMN, stored_days, stored_schema)
 
 TARGET_BYTES = 128 << 20
+# A day's few files keep few cores busy, so several days are merged at once.
+DAYS_AT_ONCE = 4
 
 
 def _day_files(spark: SparkSession, table_path: str, schema: T.StructType, value: str) -> DataFrame:
@@ -38,7 +41,7 @@ def merge_day(spark: SparkSession, table_path: str, schema: T.StructType, day: d
     """
     folder = f"{table_path}/{DATE_COLUMN}={day}"
     n_files = 1 + bytes_under(spark, folder) // target_bytes
-    rows = spark.read.schema(stored_schema(schema)).parquet(table_path).where(F.col(DATE_COLUMN) == F.lit(day))
+    rows = spark.read.schema(stored_schema(schema)).option("basePath", table_path).parquet(folder)  # lists this day only
     writer = F.coalesce(WRITER_COLUMN, BATCH_COLUMN)
     staged = written_once(rows.withColumn(WRITER_COLUMN, writer).drop(DATE_COLUMN, BATCH_COLUMN), "merged-day")
     (staged.repartition(n_files).withColumn(BATCH_COLUMN, F.lit(MERGED_BATCH).cast("bigint"))
@@ -54,9 +57,10 @@ def merge_small_files(spark: SparkSession, table_path: str, schema: T.StructType
     """
     before = written_once(_day_files(spark, table_path, schema, value), "files-before")
     files = {r.day: r.n_files for r in before.select("day", "n_files").collect()}  # one a day
-    for day in stored_days(spark, table_path):
-        if files.get(day, 0) > 1 + bytes_under(spark, f"{table_path}/{DATE_COLUMN}={day}") // target_bytes:
-            merge_day(spark, table_path, schema, day, target_bytes)
+    scattered = [day for day in stored_days(spark, table_path)
+                 if files.get(day, 0) > 1 + bytes_under(spark, f"{table_path}/{DATE_COLUMN}={day}") // target_bytes]
+    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
+        list(pool.map(lambda day: merge_day(spark, table_path, schema, day, target_bytes), scattered))
     after = _day_files(spark, table_path, schema, value)
     return before.select("day", F.col("n_files").alias("n_files_before")).join(after, "day").select(
         "day", "n_rows", "total", "n_files_before", F.col("n_files").alias("n_files_after"))

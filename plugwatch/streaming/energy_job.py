@@ -27,21 +27,23 @@ LATENESS = "1 minute"
 # The stream's own count of readings that reach the minutes, late ones included.
 SEEN = "billable_readings"
 WINDOW = "1 minute"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def closed_minutes(records: DataFrame, lateness: str = LATENESS, window: str = WINDOW,
-                   spread_to: int | None = None) -> DataFrame:
+                   spread_to: int | None = None, decoded: bool = False) -> DataFrame:
     """Streaming per-plug minute means, emitted once the watermark passes the minute.
 
     ``spread_to`` redistributes records round-robin before decoding, for
     sources that deliver a micro-batch in fewer splits than there are cores
     (a broker topic is better split with its own ``minPartitions`` option).
+    With ``decoded``, ``records`` are readings that ``decode_readings`` made before.
     """
     if spread_to:
         records = records.repartition(spread_to)
     # The watermark follows every valid reading, negative ones included; the
     # power filter references ts so the optimizer keeps it above the watermark.
-    readings = valid_readings(decode_readings(records)).withWatermark("ts", lateness)
+    readings = valid_readings(records if decoded else decode_readings(records)).withWatermark("ts", lateness)
     billable = readings.filter(F.when(F.col("ts").isNotNull(), F.col("power_w") >= 0))
     return (billable.observe(SEEN, F.count(F.lit(1)).alias("n"))
             .groupBy("zone_id", "device_id", F.window("ts", window).alias("w"))
@@ -53,8 +55,14 @@ def closed_minutes(records: DataFrame, lateness: str = LATENESS, window: str = W
 def start_energy_job(records: DataFrame, devices: DataFrame, rooms: DataFrame, energy_table: str,
                      checkpoint: str, factor: float = ENERGY_FACTOR_PER_MINUTE,
                      lateness: str = LATENESS, trigger: dict | None = None,
-                     spread_to: int | None = None) -> StreamingQuery:
-    """Start the streaming energy job in append mode with a checkpoint."""
+                     spread_to: int | None = None, decoded: bool = False,
+                     state_partitions: int | None = None) -> StreamingQuery:
+    """Start the streaming energy job in append mode with a checkpoint.
+
+    Every micro-batch opens and commits each partition of the open minutes, and
+    writes a file for it.  ``state_partitions`` sets their number for a new
+    checkpoint, for streams of many batches; an existing one keeps its own.
+    """
     # The registry is joined in every micro-batch: its size is checked once
     # here.  Callers keep the registry frames persisted while the query runs.
     plugs = sized_for_broadcast(devices)
@@ -64,11 +72,20 @@ def start_energy_job(records: DataFrame, devices: DataFrame, rooms: DataFrame, e
         rows = attach_energy_registry(batch, plugs, names, factor)
         write_energy_batch(rows, energy_table, batch_id)
 
-    writer = (closed_minutes(records, lateness, spread_to=spread_to).writeStream.outputMode("append")
+    writer = (closed_minutes(records, lateness, spread_to=spread_to, decoded=decoded).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    # A query keeps the settings that its session has when it starts.
+    settings = records.sparkSession.conf
+    before = settings.get(SHUFFLE_PARTITIONS)
+    settings.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        settings.set(SHUFFLE_PARTITIONS, before)
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:

@@ -1,20 +1,24 @@
 """Replaying a stored broker table as a stream, in broker order.
 
-The records are cut into consecutive broker-time slices; each slice is
-appended to a source folder only after the stream has consumed the previous
-one, so every slice is one micro-batch and late records meet the watermark
-that earlier slices set, as they would on the live topic.
+The records are cut into consecutive broker-time slices in one pass; each
+slice is moved into a source folder only after the stream has consumed the
+previous one, so every slice is one micro-batch and late records meet the
+watermark that earlier slices set, as they would on the live topic.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugwatch.functions.timestamps import EPOCH, collect_instants, ts_literal
+from plugwatch.session import new_work_dir
+from plugwatch.sources.tables import make_folder, move_folder, path_exists
+
+SLICE_COLUMN = "slice"
 
 
 def broker_time_slices(records: DataFrame, n_slices: int) -> list[tuple[dt.datetime, dt.datetime]]:
@@ -37,11 +41,31 @@ def broker_hour_slices(records: DataFrame, hours: int) -> list[tuple[dt.datetime
     return [(first + i * step, first + (i + 1) * step) for i in range((hi - first) // step + 1)]
 
 
+def _slice_number(slices: list[tuple[dt.datetime, dt.datetime]]) -> Column:
+    """Which slice holds a record; all but the last are equally long."""
+    (first, end), last = slices[0], len(slices) - 1
+    if end == first:  # too short to be divided
+        return F.when(F.col("broker_ts").isNotNull(), last)
+    passed = F.unix_micros("broker_ts") - F.unix_micros(ts_literal(first))
+    number = F.floor(passed / F.lit((end - first) // dt.timedelta(microseconds=1)))
+    return F.when(number > last, last).otherwise(number).cast("int")
+
+
 def replay_in_broker_order(records: DataFrame, source_folder: str, n_slices: int = 1,
-                           slice_hours: int | None = None) -> Iterator[int]:
-    """Append slice after slice to ``source_folder``; yields after each append."""
+                           slice_hours: int | None = None,
+                           prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Iterator[int]:
+    """Add slice after slice to ``source_folder``, each as a subfolder; yields after each that has records.
+
+    ``prepare`` is applied once to all records before they are cut; it keeps their ``broker_ts``.
+    """
     slices = broker_hour_slices(records, slice_hours) if slice_hours else broker_time_slices(records, n_slices)
-    for i, (lo, hi) in enumerate(slices):
-        part = records.filter((F.col("broker_ts") >= ts_literal(lo)) & (F.col("broker_ts") < ts_literal(hi)))
-        part.write.mode("append").parquet(source_folder)
-        yield i
+    if not slices:
+        return
+    spark = records.sparkSession
+    waiting = new_work_dir(spark, "slices")
+    prepare(records).withColumn(SLICE_COLUMN, _slice_number(slices)).write.partitionBy(SLICE_COLUMN).parquet(waiting)
+    make_folder(spark, source_folder)
+    for i in range(len(slices)):
+        if path_exists(spark, f"{waiting}/{SLICE_COLUMN}={i}"):
+            move_folder(spark, f"{waiting}/{SLICE_COLUMN}={i}", f"{source_folder}/{i:06d}")
+            yield i

@@ -61,9 +61,9 @@ def served_states(enriched: DataFrame, scorer: Scorer) -> DataFrame:
         resolve_state(F.col("power_w"), F.col("appliance"), F.col("label")).alias("state"))
 
 
-def checked_records(records: DataFrame) -> DataFrame:
+def checked_records(records: DataFrame, decoded: bool = False) -> DataFrame:
     """Decoded records with their rejection reason (null when valid)."""
-    return with_rejection_reason(decode_readings(records))
+    return with_rejection_reason(records if decoded else decode_readings(records))
 
 
 def run_stamp(started: dt.datetime | None = None) -> str:
@@ -76,8 +76,11 @@ def start_state_job(records: DataFrame, devices: DataFrame, rooms: DataFrame, sc
                     state_table: str, quarantine_table: str, checkpoint: str,
                     log_root: str | None = None, run_id: str | None = None,
                     columns: list[str] = STATE_COLUMNS,
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Start the streaming state job; ``records`` is a stream of broker records."""
+                    trigger: dict | None = None, decoded: bool = False) -> StreamingQuery:
+    """Start the streaming state job; ``records`` is a stream of broker records.
+
+    With ``decoded`` they are readings that ``decode_readings`` made before.
+    """
     # The registry is joined in every micro-batch: its size is checked once
     # here.  Callers keep the registry frames persisted while the query runs.
     plugs = sized_for_broadcast(devices)
@@ -102,7 +105,7 @@ def start_state_job(records: DataFrame, devices: DataFrame, rooms: DataFrame, sc
             served.unpersist()
 
     write_batch = fan_out([rejects, states],
-                          prepare=lambda batch: checked_records(spread_over_cores(batch)))
+                          prepare=lambda batch: checked_records(spread_over_cores(batch), decoded))
 
     writer = (records.writeStream
               .option("checkpointLocation", checkpoint)
